@@ -25,7 +25,9 @@ from strata.sources.csv_ingest import stamped_append as _stamped_append
 from strata.sources.feeds import RawFeeds
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.landing import landing_manifest_audit as _landing_manifest_audit
+from strata.session import scratch_root
 from strata.sources.quotes import ingest_quote_payloads, restrict_to_window
+from strata.streaming.merge import financials_merge, movies_merge
 
 
 def _p(spark: SparkSession, folder: str) -> MoviePipeline:
@@ -289,3 +291,14 @@ def stamped_append(spark, folder):
         _stamped_append(lake, feed, "raw", "movie_reviews", loaded_at)
     return lake.read("raw", "movie_reviews")
 
+
+
+# ---------------------------------------------------------------- per-load merges
+def financials_merge_upsert(spark, folder):
+    """Merge the money feed load by load into a per-id best-value table."""
+    return financials_merge(spark, _raw(spark, folder).movies_financials, scratch_root(spark, "financials-merge"))
+
+
+def movies_merge_upsert(spark, folder):
+    """Merge the catalogue feed load by load into the canonical movie table."""
+    return movies_merge(spark, _raw(spark, folder).movies_info, scratch_root(spark, "movies-merge"))
