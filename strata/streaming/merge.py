@@ -51,13 +51,15 @@ def merge_by_load(spark: SparkSession, feed: DataFrame, target: str, prepare: Ca
     return spark.read.parquet(target).drop(BUCKET)
 
 
-FINANCIAL_ORDER = [F.col("receita_usd").desc_nulls_last(), F.col("orcamento_usd").desc_nulls_last(),
-                   F.col(STAMP).desc_nulls_last(), F.col("revenue").asc_nulls_first(), F.col("budget").asc_nulls_first()]
+def financial_order() -> list[Column]:
+    """Best value first: revenue, then budget (NULLs last), then newest load, then raw texts."""
+    return [F.col("receita_usd").desc_nulls_last(), F.col("orcamento_usd").desc_nulls_last(),
+            F.col(STAMP).desc_nulls_last(), F.col("revenue").asc_nulls_first(), F.col("budget").asc_nulls_first()]
 
 
 def financials_merge(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
     """Per raw id, the best-value money row, maintained load by load."""
-    merged = merge_by_load(spark, feed, target, silver.parse_financials, ["id"], FINANCIAL_ORDER)
+    merged = merge_by_load(spark, feed, target, silver.parse_financials, ["id"], financial_order())
     return merged.select("id", "orcamento_usd", "receita_usd", STAMP)
 
 
