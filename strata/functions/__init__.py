@@ -18,21 +18,24 @@ from strata.functions.numbers import (
 )
 from strata.functions.text import (
     SENTINELS,
+    accept_name,
     clean_token,
     default_blank,
     is_canonical,
     normalize_name,
     repair_text,
     sentinel_clean,
+    split_clean,
     split_list,
+    title_case_token,
     translate_status,
     trim_spaces,
 )
 
 __all__ = [
-    "DATE_LAYOUTS", "SENTINELS", "canonical_key", "clean_token", "convert_currency",
+    "DATE_LAYOUTS", "SENTINELS", "accept_name", "canonical_key", "clean_token", "convert_currency",
     "default_blank", "format_money", "is_canonical", "lenient_int", "normalize_name",
     "parse_date", "parse_money", "popularity_unless_shifted", "read_count",
     "read_plain_double", "read_rating", "repair_text", "safe_percentage", "sentinel_clean",
-    "split_list", "translate_status", "trim_spaces",
+    "split_clean", "split_list", "title_case_token", "translate_status", "trim_spaces",
 ]

@@ -3,6 +3,7 @@ and name normalisation."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -82,21 +83,36 @@ def is_canonical(c: Column | str, vocabulary: Iterable[str]) -> Column:
     return _col(c).isin(list(vocabulary))
 
 
-def normalize_name(raw_token: Column | str, sentinels: Iterable[str] = SENTINELS) -> Column:
-    """Clean a credit token into a title-cased name, or NULL when it is junk.
+def title_case_token(raw_token: Column | str) -> Column:
+    """Delete quotes, brackets and braces, trim, then upper-case the first letter of each
+    space-separated word and lower-case the rest."""
+    return F.initcap(clean_token(raw_token))
 
-    Junk: empty, a placeholder, only digits/dots/spaces/hyphens, an image file name,
-    a URL (``http``/``www.`` prefix) or shorter than two characters.
-    """
-    name = F.initcap(clean_token(raw_token))
-    lowered = F.lower(name)
-    junk = (
-        (name == "")
-        | F.upper(name).isin(list(sentinels))
-        | name.rlike("^[0-9. \\-]+$")
-        | lowered.rlike("\\.(jpg|jpeg|png|webp)")
-        | lowered.startswith("http")
-        | lowered.startswith("www.")
-        | (F.length(name) < 2)
-    )
+
+def _junk_name_pattern(sentinels: Iterable[str]) -> str:
+    words = "|".join(re.escape(w.lower()) for w in sentinels if w)
+    return (f"^({words})$"                     # a placeholder word
+            "|^[0-9. \\-]+$"                  # only digits, dots, spaces and hyphens
+            "|\\.(jpg|jpeg|png|webp)"         # an image file name
+            "|^(http|www\\.)")                 # a URL
+
+
+def accept_name(name: Column | str, sentinels: Iterable[str] = SENTINELS) -> Column:
+    """``name`` unless it is junk: shorter than two characters (empty included), a
+    placeholder, only digits/dots/spaces/hyphens, an image file name, or a URL (``http`` or
+    ``www.`` prefix); the tests ignore case. One combined pattern keeps the name expression
+    referenced twice, which matters because filters do not share common subexpressions."""
+    name = _col(name)
+    junk = (F.length(name) < 2) | F.lower(name).rlike(_junk_name_pattern(sentinels))
     return F.when(~junk, name)
+
+
+def normalize_name(raw_token: Column | str, sentinels: Iterable[str] = SENTINELS) -> Column:
+    """Clean a credit token into a title-cased name, or NULL when it is junk."""
+    return accept_name(title_case_token(raw_token), sentinels)
+
+
+def split_clean(c: Column | str, clean=clean_token) -> Column:
+    """Split a delimited list and clean every piece inside the array, so each piece is
+    cleaned once before ``explode`` and later filters read a plain column."""
+    return F.transform(split_list(c), clean)

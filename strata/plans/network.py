@@ -49,7 +49,7 @@ def top_director_actor_pairs(bridge_person: DataFrame, dim_people: DataFrame, k:
     A pair shares at most as many movies as each member has, so pairs reaching a threshold T
     only involve people with at least T movies. Starting from a high T, only those people's
     credits are paired; once k pairs reach T, no unlisted pair can beat them and the answer is
-    exact. Otherwise T is halved (T = 1 pairs everything).
+    exact. Otherwise T drops to a quarter (T = 1 pairs everything).
     """
     people = dim_people.filter(F.col("tipo_pessoa").isin(ACTOR, DIRECTOR)).select("sk_person_id", "nome_pessoa", "tipo_pessoa")
     credits = (bridge_person.select("sk_movie_id", "sk_person_id").join(people, "sk_person_id")
@@ -68,7 +68,7 @@ def top_director_actor_pairs(bridge_person: DataFrame, dim_people: DataFrame, k:
         strong = materialize(pairs.filter(F.col("movies") >= threshold))
         if threshold == 1 or strong.count() >= k:
             return strong.orderBy(F.col("movies").desc(), "director", "actor").limit(k)
-        threshold = max(threshold // 2, 1)
+        threshold = max(threshold // 4, 1)
 
 
 def approx_distinct_reviewers(silver_reviews: DataFrame, relative_error: float = 0.01) -> DataFrame:

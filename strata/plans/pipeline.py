@@ -1,8 +1,10 @@
 """The movie pipeline as one object: raw feeds in, silver and gold DataFrames out.
 
 Every output is a lazily built DataFrame, created once per pipeline object, so a question
-that needs several gold tables shares their plans. Dense surrogate keys are materialised
-in the shared checkpoint folder, which also cuts the lineage below each dimension.
+that needs several gold tables shares their plans. Silver tables with several gold
+consumers (credits, genres, the daily rate) are materialised once in the shared checkpoint
+folder, as the stored silver layer would be, so their explode-and-clean work is not
+repeated per consumer. Dense surrogate keys are materialised the same way.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold, silver
+from strata.session import materialize
 from strata.sources.feeds import RawFeeds
 
 # Fixed clock for reproducible trailing windows in checks and benchmarks.
@@ -35,7 +38,7 @@ class MoviePipeline:
     # ------------------------------------------------------------ silver
     @cached_property
     def silver_fx_daily(self) -> DataFrame:
-        return silver.build_fx_daily(self.raw.usd_quotes)
+        return materialize(silver.build_fx_daily(self.raw.usd_quotes))
 
     @cached_property
     def silver_movies_keyed(self) -> DataFrame:
@@ -59,11 +62,11 @@ class MoviePipeline:
 
     @cached_property
     def silver_genres(self) -> DataFrame:
-        return silver.build_genres(self.raw.credits_tags)
+        return materialize(silver.build_genres(self.raw.credits_tags))
 
     @cached_property
     def silver_entities(self) -> DataFrame:
-        return silver.build_entities(self.raw.credits_tags)
+        return materialize(silver.build_entities(self.raw.credits_tags))
 
     # ------------------------------------------------------------ gold
     @cached_property

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (
+    accept_name,
     canonical_key,
     clean_token,
     convert_currency,
     default_blank,
     lenient_int,
-    normalize_name,
     parse_date,
     parse_money,
     popularity_unless_shifted,
@@ -27,6 +27,7 @@ from strata.functions import (
     safe_percentage,
     sentinel_clean,
     split_list,
+    title_case_token,
     translate_status,
     trim_spaces,
 )
@@ -202,29 +203,33 @@ def build_reviews(reviews: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- genres and credits
 def genre_tokens(credits: DataFrame) -> DataFrame:
-    """(row id, stamp, genres text, clean token) for every piece of every genre list."""
-    return credits.select("id", STAMP, "genres",
-                          F.explode(split_list("genres")).alias("raw_token")).withColumn(
-        "token", clean_token("raw_token"))
+    """(movie id, stamp, clean token) for every piece of every genre list; each piece is
+    cleaned once inside the array, before the explode."""
+    pieces = credits.select(lenient_int("id").alias("id_filme"), STAMP, F.explode(split_list("genres")).alias("piece"))
+    return pieces.withColumn("token", clean_token("piece"))
 
 
 def build_genres(credits: DataFrame) -> DataFrame:
     """Distinct (movie, canonical genre) pairs; complementary credit rows add up."""
     tokens = genre_tokens(credits).filter(F.col("token").isin(list(GENRES)))
-    pairs = tokens.select(lenient_int("id").alias("id_filme"), F.col("token").alias("nome_genero"), STAMP)
+    pairs = tokens.select("id_filme", F.col("token").alias("nome_genero"), STAMP)
     return enforce_schema(collapse_repeats(pairs, ["id_filme", "nome_genero"], STAMP), SILVER["silver_genres"])
 
 
 def credit_tokens(credits: DataFrame) -> DataFrame:
-    """(id, stamp, role, raw token) for every piece of the four credit lists, in one scan."""
-    long = unpivot_tagged(credits, ["id", STAMP], CREDIT_ROLES, value_col="names", tag_col="tipo_entidade")
-    return long.select("id", STAMP, "tipo_entidade", F.explode(split_list("names")).alias("raw_token"))
+    """(movie id, stamp, role, title-cased candidate name) for every piece of the four credit
+    lists, in one scan; the movie id is read once per credit row, and each piece is cleaned
+    once inside the array before the explode."""
+    keyed = credits.withColumn("id_filme", lenient_int("id"))
+    long = unpivot_tagged(keyed, ["id_filme", STAMP], CREDIT_ROLES, value_col="names", tag_col="tipo_entidade")
+    pieces = long.select("id_filme", STAMP, "tipo_entidade", F.explode(split_list("names")).alias("raw_token"))
+    return pieces.withColumn("candidate", title_case_token("raw_token"))
 
 
 def build_entities(credits: DataFrame) -> DataFrame:
     """Distinct (movie, name, role) credits, deduplicated only after splitting."""
-    tokens = credit_tokens(credits).withColumn("nome_entidade", normalize_name("raw_token"))
+    tokens = credit_tokens(credits).withColumn("nome_entidade", accept_name("candidate"))
     named = tokens.filter(F.col("nome_entidade").isNotNull()).select(
-        lenient_int("id").alias("id_filme"), "nome_entidade", "tipo_entidade", STAMP)
+        "id_filme", "nome_entidade", "tipo_entidade", STAMP)
     out = collapse_repeats(named, ["id_filme", "nome_entidade", "tipo_entidade"], STAMP)
     return enforce_schema(out, SILVER["silver_entities"])
