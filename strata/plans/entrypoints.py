@@ -278,6 +278,12 @@ def quote_json_ingest(spark, folder):
     return quotes
 
 
+def quote_quarantine(spark, folder):
+    """Invalid quote-service responses (copies counted once) with the reason each was rejected."""
+    _, rejected = ingest_quote_payloads(_raw(spark, folder).quote_payloads)
+    return rejected
+
+
 def quote_date_range(spark, folder):
     as_of = datetime(2026, 12, 31, 2, 30, tzinfo=timezone.utc)
     return restrict_to_window(_raw(spark, folder).usd_quotes, None, None, as_of)

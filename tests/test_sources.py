@@ -45,7 +45,11 @@ def test_quote_payload_validation(spark):
     quotes, rejected = ingest_quote_payloads(df)
     assert sorted(tuple(r) for r in quotes.collect()) == [(1, 5.1, "2026-01-02 13:00:00.000"),
                                                          (1, 5.2, "2026-01-05 13:00:00.000")]
-    assert sorted(r.payload_id for r in rejected.collect()) == [3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13]
+    reasons = {r.payload_id: r.reason for r in rejected.collect()}
+    assert sorted(reasons) == [3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13]
+    assert reasons[3] == "not valid JSON" and reasons[5] == "not a JSON object"
+    assert reasons[6] == "missing @odata.context" and reasons[8] == "value is not an array"
+    assert reasons[10] == "quote time missing or not text" and reasons[11] == "rate missing or not a number"
 
 
 def test_default_request_window_uses_service_time_zone():
