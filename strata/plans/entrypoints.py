@@ -12,7 +12,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import audits, network, questions, rules
+from strata.operators import timeseries
+from strata.operators.reshape import unpivot_tagged
+from strata.plans import audits, gold, network, questions, rules, silver
 from strata.operators.quality import check_predicate as _check_predicate
 from strata.operators.quality import check_unique as _check_unique
 from strata.plans.jobs import append_quality_log, read_layer, read_quality_log
@@ -20,7 +22,7 @@ from strata.plans.jobs import bronze_to_silver as run_bronze_to_silver
 from strata.plans.jobs import silver_to_gold as run_silver_to_gold
 from strata.plans.pipeline import CHECK_DATE, MoviePipeline
 from strata.plans.suites import silver_quality_suite
-from strata.plans.vocabulary import RAW_TABLES, SILVER_TABLES
+from strata.plans.vocabulary import CREDIT_ROLES, RAW_TABLES, SILVER_TABLES
 from strata.sources.csv_ingest import stamped_append as _stamped_append
 from strata.sources.feeds import RawFeeds
 from strata.sources.lakehouse import Lakehouse
@@ -61,6 +63,53 @@ def distinct_reviews(spark, folder): return rules.distinct_reviews(_raw(spark, f
 def calendar_gap_fill(spark, folder): return rules.calendar_gap_fill(_raw(spark, folder).usd_quotes)
 
 
+# ---------------------------------------------------------------- pipeline steps on their own
+def explode_delimited(spark, folder):
+    """Every raw piece of every credit list, one row each, with its movie id and role."""
+    return silver.credit_tokens(_raw(spark, folder).credits_tags).select("id_filme", "tipo_entidade", "raw_token")
+
+
+def union_tagged(spark, folder):
+    """The four credit-list columns stacked into one (id, role, list) table in a single scan."""
+    credits = _raw(spark, folder).credits_tags
+    return unpivot_tagged(credits, ["id"], CREDIT_ROLES, value_col="names", tag_col="tipo_entidade")
+
+
+def calendar_spine(spark, folder):
+    """One row per calendar day from the first to the last quote day."""
+    return timeseries.calendar_spine(silver.last_quote_per_day(_raw(spark, folder).usd_quotes), "data_cotacao")
+
+
+def spine_left_join(spark, folder):
+    """The day spine with each day's kept rate, NULL on days without a quote."""
+    kept = silver.last_quote_per_day(_raw(spark, folder).usd_quotes).select("data_cotacao", "cotacaoCompra")
+    return timeseries.calendar_spine(kept, "data_cotacao").join(kept, "data_cotacao", "left")
+
+
+def attach_latest_rate(spark, folder):
+    """Each best-value money row with the one latest daily rate (NULL when there are no quotes)."""
+    p = _p(spark, folder)
+    best = silver.keep_best_financials(p.raw.movies_financials).select("id", "orcamento_usd", "receita_usd")
+    return best.withColumn("cotacao_compra", silver.latest_rate(p.silver_fx_daily))
+
+
+def rating_summary(spark, folder):
+    """Per review movie id (NULL included): all distinct reviews, mean rating and latest stamp."""
+    return gold.review_summary(_p(spark, folder).silver_reviews)
+
+
+def list_agg_capped(spark, folder):
+    """Per movie key, its first five actor names in ascending order, comma-joined."""
+    p = _p(spark, folder)
+    return gold.actor_names(p.bridge_movie_person, p.dim_people)
+
+
+def list_agg_all(spark, folder):
+    """Per movie key, all its director names in ascending order, comma-joined."""
+    p = _p(spark, folder)
+    return gold.director_names(p.bridge_movie_person, p.dim_people)
+
+
 # ---------------------------------------------------------------- silver
 def silver_fx_daily(spark, folder): return _p(spark, folder).silver_fx_daily
 def silver_movies(spark, folder): return _p(spark, folder).silver_movies

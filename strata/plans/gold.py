@@ -149,14 +149,28 @@ def _first_names(pairs: DataFrame, n: int) -> DataFrame:
         F.array_join(F.array_sort(F.collect_list("nome_pessoa")), ", ").alias("atores"))
 
 
+def _credited(bridge_person: DataFrame, dim_people: DataFrame, role: str) -> DataFrame:
+    people = dim_people.filter(F.col("tipo_pessoa") == role).select("sk_person_id", "nome_pessoa")
+    return bridge_person.select("sk_movie_id", "sk_person_id").join(people, "sk_person_id") \
+        .select("sk_movie_id", "nome_pessoa").distinct()
+
+
+def actor_names(bridge_person: DataFrame, dim_people: DataFrame, n: int = MAX_DOCUMENT_ACTORS) -> DataFrame:
+    """Per movie key, the first ``n`` distinct actor names ascending, joined by ', '."""
+    return _first_names(_credited(bridge_person, dim_people, ACTOR), n)
+
+
+def director_names(bridge_person: DataFrame, dim_people: DataFrame) -> DataFrame:
+    """Per movie key, all distinct director names ascending, joined by ', '."""
+    return (_credited(bridge_person, dim_people, DIRECTOR).groupBy("sk_movie_id")
+            .agg(F.array_join(F.array_sort(F.collect_set("nome_pessoa")), ", ").alias("diretores")))
+
+
 def build_context_documents(dim_movies: DataFrame, fact: DataFrame, bridge_person: DataFrame,
                             dim_people: DataFrame) -> DataFrame:
     """One never-NULL retrieval paragraph per movie row of the dimension."""
-    people = bridge_person.join(dim_people.select("sk_person_id", "nome_pessoa", "tipo_pessoa"), "sk_person_id")
-    actors = _first_names(people.filter(F.col("tipo_pessoa") == ACTOR)
-                          .select("sk_movie_id", "nome_pessoa").distinct(), MAX_DOCUMENT_ACTORS)
-    directors = (people.filter(F.col("tipo_pessoa") == DIRECTOR).groupBy("sk_movie_id")
-                 .agg(F.array_join(F.array_sort(F.collect_set("nome_pessoa")), ", ").alias("diretores")))
+    actors = actor_names(bridge_person, dim_people)
+    directors = director_names(bridge_person, dim_people)
     one_fact = keep_best(fact.select("sk_movie_id", "receita_usd", "orcamento_usd"), ["sk_movie_id"],
                          [F.col("receita_usd").desc_nulls_last(), F.col("orcamento_usd").desc_nulls_last()])
     joined = (dim_movies.select("sk_movie_id", "id_filme", "titulo", "ano_lancamento", "sinopse", STAMP)
