@@ -129,14 +129,26 @@ ANSWERS = ("total_revenue", "top_popularity", "movies_per_genre", "revenue_ranki
            "top_companies_profit")
 
 
-def silver_to_gold(lake: Lakehouse, as_of: date | None = None, checked_at: datetime | None = None) -> DataFrame:
+# Gold tables that share the movie key are bucketed on it, so the questions' joins between
+# them (fact x bridges x movie dimension) read co-located buckets instead of shuffling.
+MOVIE_KEYED = ("dim_movies", "dim_reviews", "bridge_movie_genre", "bridge_movie_person", "bridge_movie_company",
+               "fact_performance")
+
+
+def silver_to_gold(lake: Lakehouse, as_of: date | None = None, checked_at: datetime | None = None,
+                   movie_buckets: int | None = None) -> DataFrame:
     """Rebuild all gold tables together (so surrogate keys agree), answer the six questions,
-    store the answers, and audit the gold tables."""
+    store the answers, and audit the gold tables.
+
+    ``movie_buckets`` (default: the session's shuffle partition count) sets the number of
+    buckets of the tables keyed by movie."""
     lake.namespace(GOLD)
     s = read_layer(lake, SILVER, SILVER_TABLES)
+    buckets = movie_buckets or int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def store(key: str, df: DataFrame) -> DataFrame:
-        lake.overwrite(df, GOLD, GOLD_TABLES[key])
+        bucket_by = (buckets, "sk_movie_id") if key in MOVIE_KEYED else None
+        lake.overwrite(df, GOLD, GOLD_TABLES[key], bucket_by=bucket_by)
         return lake.read(GOLD, GOLD_TABLES[key])
 
     dim_movies = store("dim_movies", gold.build_dim_movies(s["silver_movies"]))

@@ -43,11 +43,18 @@ class Lakehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
-    def overwrite(self, df: DataFrame, layer: str, table: str, partition_by=None) -> str:
+    def overwrite(self, df: DataFrame, layer: str, table: str, partition_by=None,
+                  bucket_by: tuple[int, str] | None = None) -> str:
+        """Replace the table. ``bucket_by=(n, column)`` hash-buckets and sorts it on the column,
+        so later joins and aggregations on that column between tables bucketed the same way
+        read co-located data without a shuffle."""
         self.namespace(layer)
         writer = df.write.format(self.fmt).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            buckets, column = bucket_by
+            writer = writer.bucketBy(buckets, column).sortBy(column)
         writer.saveAsTable(self.name(layer, table))
         return self.name(layer, table)
 
