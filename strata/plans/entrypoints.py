@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import timeseries
 from strata.operators.reshape import unpivot_tagged
-from strata.plans import audits, gold, network, questions, rules, silver
+from strata.plans import audits, gold, network, questions, retrieval, rules, silver
 from strata.operators.quality import check_predicate as _check_predicate
 from strata.operators.quality import check_unique as _check_unique
 from strata.plans.jobs import append_quality_log, read_layer, read_quality_log
@@ -235,6 +235,16 @@ def approx_frequent_actors(spark, folder):
     return network.frequent_actors(p.bridge_movie_person, p.dim_people)
 
 
+# ---------------------------------------------------------------- retrieval
+# A question a catalogue assistant might ask, used for the runnable search example.
+SAMPLE_QUESTION = "filmes lançados em 2020 estrelado por Jebraxmais Geasnurjejeth com a maior receita"
+
+
+def context_document_search(spark, folder, question: str = SAMPLE_QUESTION, k: int = 5):
+    """The k retrieval paragraphs most relevant to a question, for a language-model prompt."""
+    return retrieval.search(_p(spark, folder).context_documents, question, k)
+
+
 # ---------------------------------------------------------------- audits
 def raw_duplicate_profile(spark, folder):
     raw = _raw(spark, folder)

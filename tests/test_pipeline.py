@@ -264,3 +264,30 @@ def test_anchor_column_is_lazy_scalar(pipe):
     anchor = questions.anchor_date(pipe.dim_movies, dt.date(2026, 12, 31)).collect()[0].anchor
     assert anchor is None or anchor <= dt.date(2026, 12, 31)
     assert F is not None
+
+
+def test_search_matches_brute_force_bm25(pipe):
+    import re
+    from strata.plans.retrieval import search
+    question = "drama lançado em 2020 estrelado por Jebraxmais Geasnurjejeth"
+    docs = [(r.movie_id, r.llm_context_document) for r in pipe.context_documents.collect()]
+    tokenised = {d: [t for t in re.split(r"[^\w]+|_", text.lower()) if t] for d, text in docs}
+    terms = {t for t in re.split(r"[^\w]+|_", question.lower()) if t}
+    n = len(docs)
+    avg = sum(len(t) for t in tokenised.values()) / n
+    df = {t: sum(1 for toks in tokenised.values() if t in toks) for t in terms}
+    scores = {}
+    for d, toks in tokenised.items():
+        s = 0.0
+        for t in terms:
+            tf = toks.count(t)
+            if tf:
+                idf = math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5))
+                s += idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(toks) / avg))
+        if s > 0:
+            scores[d] = s
+    expected = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    got = [(r.movie_id, r.score, r.rank) for r in search(pipe.context_documents, question, 5).collect()]
+    got.sort(key=lambda r: r[2])
+    assert [g[0] for g in got] == [e[0] for e in expected]
+    assert all(abs(g[1] - e[1]) < 1e-9 for g, e in zip(got, expected))
