@@ -25,7 +25,6 @@ from strata.functions.text import (
     normalize_name,
     repair_text,
     sentinel_clean,
-    split_clean,
     split_list,
     title_case_token,
     translate_status,
@@ -37,5 +36,5 @@ __all__ = [
     "default_blank", "format_money", "is_canonical", "lenient_int", "normalize_name",
     "parse_date", "parse_money", "popularity_unless_shifted", "read_count",
     "read_plain_double", "read_rating", "repair_text", "safe_percentage", "sentinel_clean",
-    "split_clean", "split_list", "title_case_token", "translate_status", "trim_spaces",
+    "split_list", "title_case_token", "translate_status", "trim_spaces",
 ]

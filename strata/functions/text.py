@@ -110,9 +110,3 @@ def accept_name(name: Column | str, sentinels: Iterable[str] = SENTINELS) -> Col
 def normalize_name(raw_token: Column | str, sentinels: Iterable[str] = SENTINELS) -> Column:
     """Clean a credit token into a title-cased name, or NULL when it is junk."""
     return accept_name(title_case_token(raw_token), sentinels)
-
-
-def split_clean(c: Column | str, clean=clean_token) -> Column:
-    """Split a delimited list and clean every piece inside the array, so each piece is
-    cleaned once before ``explode`` and later filters read a plain column."""
-    return F.transform(split_list(c), clean)

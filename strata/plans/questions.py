@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.plans.vocabulary import ACTOR, ACTOR_WINDOW_MONTHS, COMPANY_WINDOW_MONTHS, DIRECTOR, RELEASED
+from strata.plans.vocabulary import ACTOR, ACTOR_WINDOW_MONTHS, COMPANY_WINDOW_MONTHS, RELEASED
 
 MONEY = "decimal(18,2)"
 WIDE_MONEY = "decimal(28,2)"

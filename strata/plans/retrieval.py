@@ -9,8 +9,6 @@ so nothing but the k answers reaches the driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,8 +54,3 @@ def search(documents: DataFrame, question: str, k: int = 5, id_col: str = "movie
     cols = ["rank", F.col("__doc").alias(id_col)] + (["title"] if "title" in documents.columns else []) \
         + ["score", F.col("__text").alias(text_col)]
     return ranked.select(*cols)
-
-
-def idf_weight(n_docs: int, df: int) -> float:
-    """BM25 inverse document frequency, as used by ``search``."""
-    return math.log(1 + (n_docs - df + 0.5) / (df + 0.5))

@@ -3,7 +3,6 @@ shared checkpoint folder used to cut lineage."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,12 +77,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for the few helpers that use the local file API in tests."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
