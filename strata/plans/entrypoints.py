@@ -275,14 +275,19 @@ def late_quote_report(spark, folder):
 
 
 # ---------------------------------------------------------------- quality
+# Fixed run clock of the registered checks, so their results are reproducible.
+CHECK_CLOCK = datetime(2026, 12, 31, 6, 0, tzinfo=timezone.utc)
+
+
 def check_predicate(spark, folder):
     reviews = _p(spark, folder).silver_reviews
     return _check_predicate(reviews, "silver.tb_avaliacoes_usuarios", "faixa_nota_usuario",
-                            F.col("nota_usuario").between(0, 10))
+                            F.col("nota_usuario").between(0, 10), CHECK_CLOCK)
 
 
 def check_unique(spark, folder):
-    return _check_unique(_raw(spark, folder).movies_financials, "movies_financials", "unicidade_id_filme", ["id"])
+    return _check_unique(_raw(spark, folder).movies_financials, "movies_financials", "unicidade_id_filme", ["id"],
+                         CHECK_CLOCK)
 
 
 def _silver_frames(p: MoviePipeline) -> dict[str, DataFrame]:
@@ -293,23 +298,22 @@ def _silver_frames(p: MoviePipeline) -> dict[str, DataFrame]:
 def silver_quality_suite_report(spark, folder):
     """Run the twelve silver checks over silver tables stored in a fresh lakehouse."""
     lake = Lakehouse.scratch(spark, "silver-suite")
-    run_bronze_to_silver(lake, {n: _raw(spark, folder).table(n) for n in RAW_TABLES}).collect()
+    run_bronze_to_silver(lake, {n: _raw(spark, folder).table(n) for n in RAW_TABLES}, CHECK_CLOCK).collect()
     return read_quality_log(lake, "silver")
 
 
 def gold_quality_suite_report(spark, folder):
     """Run the seven gold checks over gold tables stored in a fresh lakehouse."""
     lake = Lakehouse.scratch(spark, "gold-suite")
-    run_bronze_to_silver(lake, {n: _raw(spark, folder).table(n) for n in RAW_TABLES}).collect()
-    run_silver_to_gold(lake, CHECK_DATE).collect()
+    run_bronze_to_silver(lake, {n: _raw(spark, folder).table(n) for n in RAW_TABLES}, CHECK_CLOCK).collect()
+    run_silver_to_gold(lake, CHECK_DATE, CHECK_CLOCK).collect()
     return read_quality_log(lake, "gold")
 
 
 def quality_log_history(spark, folder):
     """Two silver audits with fixed clocks appended to an empty log, read newest first."""
     lake = Lakehouse.scratch(spark, "quality-log")
-    run_bronze_to_silver(lake, {n: _raw(spark, folder).table(n) for n in RAW_TABLES},
-                         datetime(2026, 12, 31, 6, 0, tzinfo=timezone.utc)).collect()
+    run_bronze_to_silver(lake, {n: _raw(spark, folder).table(n) for n in RAW_TABLES}, CHECK_CLOCK).collect()
     stored = read_layer(lake, "silver", SILVER_TABLES)
     append_quality_log(lake, "silver", silver_quality_suite(stored, datetime(2027, 1, 1, 6, 0, tzinfo=timezone.utc)))
     return read_quality_log(lake, "silver")
