@@ -8,7 +8,9 @@ vocabulary bounds it to 19 rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import format_money
@@ -20,6 +22,7 @@ from strata.plans.vocabulary import (
     ACTOR,
     COMPANY_ROLE,
     DIRECTOR,
+    DOCUMENT_TEMPLATE,
     FALLBACK_ACTORS,
     FALLBACK_DIRECTORS,
     FALLBACK_MONEY,
@@ -137,6 +140,14 @@ def build_fact(dim_movies: DataFrame, silver_financials: DataFrame, silver_engag
 
 
 # ---------------------------------------------------------------- text mart
+def render_template(template: str, slots: dict) -> Column:
+    """``concat`` of the template's literal text and one column per ``{slot}``; every slot
+    column carries its own fallback, so the result is never NULL."""
+    parts = re.split(r"\{(\w+)\}", template)
+    pieces = [F.lit(p) if i % 2 == 0 else slots[p] for i, p in enumerate(parts) if i % 2 or p]
+    return F.concat(*pieces)
+
+
 def _first_names(pairs: DataFrame, n: int) -> DataFrame:
     """Per movie, the first ``n`` names in ascending order, comma-joined.
 
@@ -181,15 +192,16 @@ def build_context_documents(dim_movies: DataFrame, fact: DataFrame, bridge_perso
     def filled(c: str, fallback: str):
         return F.when(F.col(c).isNotNull() & (F.trim(F.col(c)) != ""), F.trim(F.col(c))).otherwise(F.lit(fallback))
 
-    document = F.concat(
-        F.lit("O filme "), F.coalesce(F.trim("titulo"), F.lit(FALLBACK_TITLE)),
-        F.lit(", lançado no ano de "), F.coalesce(F.col("ano_lancamento").cast("string"), F.lit(FALLBACK_YEAR)),
-        F.lit(", faturou "), format_money(F.col("receita_usd"), fallback=FALLBACK_MONEY),
-        F.lit(" e teve um custo de "), format_money(F.col("orcamento_usd"), fallback=FALLBACK_MONEY),
-        F.lit(". Estrelado por "), filled("atores", FALLBACK_ACTORS),
-        F.lit(" e dirigido por "), filled("diretores", FALLBACK_DIRECTORS),
-        F.lit(", o filme possui a seguinte sinopse: "), F.coalesce(F.trim("sinopse"), F.lit(FALLBACK_SYNOPSIS)),
-    )
+    slots = {
+        "title": F.coalesce(F.trim("titulo"), F.lit(FALLBACK_TITLE)),
+        "year": F.coalesce(F.col("ano_lancamento").cast("string"), F.lit(FALLBACK_YEAR)),
+        "revenue": format_money(F.col("receita_usd"), fallback=FALLBACK_MONEY),
+        "budget": format_money(F.col("orcamento_usd"), fallback=FALLBACK_MONEY),
+        "actors": filled("atores", FALLBACK_ACTORS),
+        "directors": filled("diretores", FALLBACK_DIRECTORS),
+        "synopsis": F.coalesce(F.trim("sinopse"), F.lit(FALLBACK_SYNOPSIS)),
+    }
+    document = render_template(DOCUMENT_TEMPLATE, slots)
     out = joined.select(F.col("id_filme").alias("movie_id"), F.col("titulo").alias("title"),
                         document.alias("llm_context_document"), STAMP)
     return enforce_schema(out, GOLD["context_documents"])

@@ -49,6 +49,9 @@ class Lakehouse:
         so later joins and aggregations on that column between tables bucketed the same way
         read co-located data without a shuffle."""
         self.namespace(layer)
+        if bucket_by:
+            # One writer task per bucket, so each bucket is one file rather than one per task.
+            df = df.repartition(bucket_by[0], bucket_by[1])
         writer = df.write.format(self.fmt).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -38,7 +38,8 @@ def merge_load(spark: SparkSession, target: str, load: DataFrame, keys: Sequence
     else:
         candidates = incoming
     merged = materialize(keep_best(candidates, [*keys], order))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One writer per touched bucket, so a merge adds one file per rewritten bucket.
+    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))
 
 
