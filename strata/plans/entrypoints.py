@@ -28,7 +28,7 @@ from strata.sources.feeds import RawFeeds
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.landing import landing_manifest_audit as _landing_manifest_audit
 from strata.session import scratch_root
-from strata.sources.quotes import ingest_quote_payloads, restrict_to_window
+from strata.sources.quotes import ingest_quote_payloads, land_quote_payloads, restrict_to_window
 from strata.streaming.merge import financials_merge, movies_merge
 
 
@@ -333,12 +333,15 @@ def silver_to_gold(spark, folder):
 
 # ---------------------------------------------------------------- sources
 def landing_manifest_audit(spark, folder):
-    return _landing_manifest_audit(_raw(spark, folder).landing_files)
+    """Expected feed files per landing day folder; missing ones are logged as warnings."""
+    return _landing_manifest_audit(_raw(spark, folder).landing_files, warn=True)
 
 
 def quote_json_ingest(spark, folder):
-    quotes, _ = ingest_quote_payloads(_raw(spark, folder).quote_payloads)
-    return quotes
+    """Validate the landed responses, quarantine bad ones, append the good quote rows with one
+    load stamp to a fresh raw layer, and return the accepted rows."""
+    lake = Lakehouse.scratch(spark, "quote-ingest")
+    return land_quote_payloads(lake, _raw(spark, folder).quote_payloads, CHECK_CLOCK)
 
 
 def quote_quarantine(spark, folder):

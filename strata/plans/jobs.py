@@ -25,7 +25,7 @@ from strata.sources.csv_ingest import read_csv_feed, stamp_load
 from strata.sources.feeds import FEED_COLUMNS
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.landing import landing_manifest_audit, list_landing
-from strata.sources.quotes import ingest_quote_payloads
+from strata.sources.quotes import land_quote_payloads
 
 log = logging.getLogger(__name__)
 
@@ -81,9 +81,7 @@ def landing_to_bronze(lake: Lakehouse, landing_folder: str, quote_payloads: Data
         rows = read_csv_feed(spark, f"{landing_folder.rstrip('/')}/{file_name}", columns=FEED_COLUMNS[table])
         lake.append(stamp_load(rows, loaded_at), RAW, table)
         appended[table] = lake.read(RAW, table).filter(F.col(STAMP) == F.lit(loaded_at).cast("timestamp"))
-    quotes, rejected = ingest_quote_payloads(quote_payloads)
-    lake.append(stamp_load(quotes.select("cotacaoCompra", "dataHoraCotacao"), loaded_at), RAW, QUOTE_TABLE)
-    lake.append(stamp_load(rejected, loaded_at), RAW, QUARANTINE_TABLE)
+    land_quote_payloads(lake, quote_payloads, loaded_at, RAW, QUOTE_TABLE, QUARANTINE_TABLE)
     appended[QUOTE_TABLE] = lake.read(RAW, QUOTE_TABLE).filter(F.col(STAMP) == F.lit(loaded_at).cast("timestamp"))
     return _counts(appended, "rows_appended")
 

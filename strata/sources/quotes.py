@@ -8,6 +8,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.csv_ingest import stamp_load
+
 # Time zone of the quote service, used for the default request window.
 SERVICE_TIME_ZONE = "America/Recife"
 DEFAULT_WINDOW_DAYS = 7
@@ -83,6 +85,23 @@ def ingest_quote_payloads(payloads: DataFrame, id_col: str = "payload_id") -> tu
     return flatten_quotes(validated, id_col), quarantine(validated, id_col)
 
 
+def land_quote_payloads(lake, payloads: DataFrame, loaded_at=None, layer: str = "raw",
+                        quotes_table: str = "usd_quotes", quarantine_table: str = "quote_quarantine",
+                        id_col: str = "payload_id") -> DataFrame:
+    """Append the valid responses' quote rows to the raw quote table with one load stamp, and
+    the invalid responses (id and reason) to the quarantine table; returns the accepted rows
+    (payload_id, cotacaoCompra, dataHoraCotacao) as read back from the raw layer."""
+    when = loaded_at or datetime.now(timezone.utc)
+    quotes, rejected = ingest_quote_payloads(payloads, id_col)
+    stamped = stamp_load(quotes, when)
+    lake.append(stamped, layer, f"{quotes_table}_by_payload")
+    lake.append(stamped.drop(id_col), layer, quotes_table)
+    lake.append(stamp_load(rejected, when), layer, quarantine_table)
+    landed = lake.read(layer, f"{quotes_table}_by_payload")
+    landed = landed.filter(F.col("ingestion_datetime") == F.lit(when).cast("timestamp"))
+    return landed.select(id_col, "cotacaoCompra", "dataHoraCotacao")
+
+
 def request_window(start: str | None, end: str | None, as_of: datetime | None = None,
                    tz: str = SERVICE_TIME_ZONE, days: int = DEFAULT_WINDOW_DAYS) -> tuple[date, date]:
     """Resolve a ``MM-dd-yyyy`` request window; blank end is the as-of date in the service's
