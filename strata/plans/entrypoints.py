@@ -41,26 +41,92 @@ def _raw(spark: SparkSession, folder: str) -> RawFeeds:
 
 
 # ---------------------------------------------------------------- rule tables
-def null_sentinels(spark, folder): return rules.null_sentinels(_raw(spark, folder).movies_info)
-def translate_category(spark, folder): return rules.translate_category(_raw(spark, folder).movies_info)
-def parse_dates(spark, folder): return rules.parse_dates(_raw(spark, folder).movies_info)
-def repair_text(spark, folder): return rules.repair_synopses(_raw(spark, folder).movies_info)
-def parse_money(spark, folder): return rules.parse_amounts(_raw(spark, folder).movies_financials)
-def parse_bounded_number(spark, folder): return rules.parse_metrics(_raw(spark, folder).movies_metrics)
-def detect_column_shift(spark, folder): return rules.column_shift(_raw(spark, folder).movies_metrics)
-def lenient_int_cast(spark, folder): return rules.lenient_ints(_raw(spark, folder).movies_info)
-def canonical_key(spark, folder): return rules.canonical_keys(_raw(spark, folder).movies_info)
-def split_genre_tokens(spark, folder): return rules.split_genre_tokens(_raw(spark, folder).credits_tags)
-def normalize_names(spark, folder): return rules.normalize_names(_raw(spark, folder).credits_tags)
+def null_sentinels(spark, folder):
+    """Every distinct raw title and its cleaned form (trimmed; placeholder words become NULL)."""
+    return rules.null_sentinels(_raw(spark, folder).movies_info)
+
+
+def translate_category(spark, folder):
+    """Every distinct raw release status and its Portuguese label (seven fixed labels)."""
+    return rules.translate_category(_raw(spark, folder).movies_info)
+
+
+def parse_dates(spark, folder):
+    """Every distinct raw release date parsed by the first of six layouts that fits (day-first)."""
+    return rules.parse_dates(_raw(spark, folder).movies_info)
+
+
+def repair_text(spark, folder):
+    """Every distinct raw synopsis with leaked trailing numbers and escape debris removed."""
+    return rules.repair_synopses(_raw(spark, folder).movies_info)
+
+
+def parse_money(spark, folder):
+    """Every distinct raw budget or revenue text as a positive dollar amount (K/M/B expanded)."""
+    return rules.parse_amounts(_raw(spark, folder).movies_financials)
+
+
+def parse_bounded_number(spark, folder):
+    """Every distinct raw metric text read as a 0-10 rating and as a non-negative count."""
+    return rules.parse_metrics(_raw(spark, folder).movies_metrics)
+
+
+def detect_column_shift(spark, folder):
+    """Every distinct raw metrics tuple with popularity nulled when the row's columns slid."""
+    return rules.column_shift(_raw(spark, folder).movies_metrics)
+
+
+def lenient_int_cast(spark, folder):
+    """Every distinct raw runtime or id text read as a 32-bit integer (fractions truncated)."""
+    return rules.lenient_ints(_raw(spark, folder).movies_info)
+
+
+def canonical_key(spark, folder):
+    """Every distinct raw (tconst, id) pair with its canonical work key."""
+    return rules.canonical_keys(_raw(spark, folder).movies_info)
+
+
+def split_genre_tokens(spark, folder):
+    """Every distinct raw genre list split into clean tokens, flagged when canonical."""
+    return rules.split_genre_tokens(_raw(spark, folder).credits_tags)
+
+
+def normalize_names(spark, folder):
+    """Every distinct raw credit token as a title-cased name, or NULL when it is junk."""
+    return rules.normalize_names(_raw(spark, folder).credits_tags)
+
 
 
 # ---------------------------------------------------------------- survivorship
-def dedup_latest(spark, folder): return rules.dedup_latest(_raw(spark, folder).movies_metrics)
-def dedup_canonical(spark, folder): return rules.dedup_canonical(_raw(spark, folder).movies_info)
-def dedup_best_value(spark, folder): return rules.dedup_best_value(_raw(spark, folder).movies_financials)
-def last_per_day(spark, folder): return rules.last_per_day(_raw(spark, folder).usd_quotes)
-def distinct_reviews(spark, folder): return rules.distinct_reviews(_raw(spark, folder).movie_reviews)
-def calendar_gap_fill(spark, folder): return rules.calendar_gap_fill(_raw(spark, folder).usd_quotes)
+def dedup_latest(spark, folder):
+    """The newest raw engagement row per raw movie id."""
+    return rules.dedup_latest(_raw(spark, folder).movies_metrics)
+
+
+def dedup_canonical(spark, folder):
+    """One raw catalogue row per canonical work key: newest load, then smallest id text."""
+    return rules.dedup_canonical(_raw(spark, folder).movies_info)
+
+
+def dedup_best_value(spark, folder):
+    """Per raw movie id, the money row with the largest revenue, then budget, then newest load."""
+    return rules.dedup_best_value(_raw(spark, folder).movies_financials)
+
+
+def last_per_day(spark, folder):
+    """The last landed quote of each quote day, the newest load breaking ties."""
+    return rules.last_per_day(_raw(spark, folder).usd_quotes)
+
+
+def distinct_reviews(spark, folder):
+    """Distinct raw reviews with their latest and first load and the number of loads."""
+    return rules.distinct_reviews(_raw(spark, folder).movie_reviews)
+
+
+def calendar_gap_fill(spark, folder):
+    """Calendar days without a quote, the day their rate was carried from and the gap length."""
+    return rules.calendar_gap_fill(_raw(spark, folder).usd_quotes)
+
 
 
 # ---------------------------------------------------------------- pipeline steps on their own
@@ -111,58 +177,131 @@ def list_agg_all(spark, folder):
 
 
 # ---------------------------------------------------------------- silver
-def silver_fx_daily(spark, folder): return _p(spark, folder).silver_fx_daily
-def silver_movies(spark, folder): return _p(spark, folder).silver_movies
-def silver_financials(spark, folder): return _p(spark, folder).silver_financials
-def silver_engagement(spark, folder): return _p(spark, folder).silver_engagement
-def silver_reviews(spark, folder): return _p(spark, folder).silver_reviews
-def silver_genres(spark, folder): return _p(spark, folder).silver_genres
-def silver_entities(spark, folder): return _p(spark, folder).silver_entities
+def silver_fx_daily(spark, folder):
+    """Gap-free daily USD buying-rate series at four decimals."""
+    return _p(spark, folder).silver_fx_daily
+
+
+def silver_movies(spark, folder):
+    """Cleansed catalogue: one row per canonical work, newest load winning."""
+    return _p(spark, folder).silver_movies
+
+
+def silver_financials(spark, folder):
+    """Per raw id: USD and local-currency money at the latest rate, profit and margin."""
+    return _p(spark, folder).silver_financials
+
+
+def silver_engagement(spark, folder):
+    """Per raw id: newest engagement metrics, shifted popularity nulled, bounds applied."""
+    return _p(spark, folder).silver_engagement
+
+
+def silver_reviews(spark, folder):
+    """Distinct user reviews with trimmed names, bounded ratings and a default comment."""
+    return _p(spark, folder).silver_reviews
+
+
+def silver_genres(spark, folder):
+    """Distinct (movie, canonical genre) pairs from all credit rows."""
+    return _p(spark, folder).silver_genres
+
+
+def silver_entities(spark, folder):
+    """Distinct (movie, name, role) credits for actors, directors, writers and companies."""
+    return _p(spark, folder).silver_entities
+
 
 
 # ---------------------------------------------------------------- gold
-def dim_movies(spark, folder): return _p(spark, folder).dim_movies
-def dim_genres(spark, folder): return _p(spark, folder).dim_genres
-def dim_people(spark, folder): return _p(spark, folder).dim_people
-def dim_companies(spark, folder): return _p(spark, folder).dim_companies
-def dim_reviews(spark, folder): return _p(spark, folder).dim_reviews
-def bridge_movie_genre(spark, folder): return _p(spark, folder).bridge_movie_genre
-def bridge_movie_person(spark, folder): return _p(spark, folder).bridge_movie_person
-def bridge_movie_company(spark, folder): return _p(spark, folder).bridge_movie_company
-def fact_performance(spark, folder): return _p(spark, folder).fact_performance
-def context_documents(spark, folder): return _p(spark, folder).context_documents
+def dim_movies(spark, folder):
+    """Movie dimension: one row per cleansed work, keyed 1..N in id order."""
+    return _p(spark, folder).dim_movies
+
+
+def dim_genres(spark, folder):
+    """Genre dimension: distinct canonical genres keyed alphabetically."""
+    return _p(spark, folder).dim_genres
+
+
+def dim_people(spark, folder):
+    """People dimension: distinct (name, role) keyed by role, then name."""
+    return _p(spark, folder).dim_people
+
+
+def dim_companies(spark, folder):
+    """Company dimension: distinct company names keyed in name order."""
+    return _p(spark, folder).dim_companies
+
+
+def dim_reviews(spark, folder):
+    """Review summary per catalogued movie, keyed in movie-key order."""
+    return _p(spark, folder).dim_reviews
+
+
+def bridge_movie_genre(spark, folder):
+    """Movie-genre links by surrogate keys, without orphans or repeats."""
+    return _p(spark, folder).bridge_movie_genre
+
+
+def bridge_movie_person(spark, folder):
+    """Movie-person links by surrogate keys, matched on name and role."""
+    return _p(spark, folder).bridge_movie_person
+
+
+def bridge_movie_company(spark, folder):
+    """Movie-company links by surrogate keys."""
+    return _p(spark, folder).bridge_movie_company
+
+
+def fact_performance(spark, folder):
+    """Performance fact: every catalogued movie with its money and engagement measures."""
+    return _p(spark, folder).fact_performance
+
+
+def context_documents(spark, folder):
+    """One never-NULL retrieval paragraph per catalogued movie."""
+    return _p(spark, folder).context_documents
+
 
 
 # ---------------------------------------------------------------- the six questions
 def total_revenue(spark, folder):
+    """Total local-currency revenue over the whole performance fact."""
     return questions.total_revenue(_p(spark, folder).fact_performance)
 
 
 def top_popularity(spark, folder):
+    """The five most popular catalogued movies."""
     p = _p(spark, folder)
     return questions.top_popularity(p.fact_performance, p.dim_movies)
 
 
 def movies_per_genre(spark, folder):
+    """Catalogued movies per genre, largest first."""
     p = _p(spark, folder)
     return questions.movies_per_genre(p.bridge_movie_genre, p.dim_genres)
 
 
 def revenue_ranking(spark, folder):
+    """The ten highest USD revenues with rank position and local-currency revenue."""
     p = _p(spark, folder)
     return questions.revenue_ranking(p.fact_performance, p.dim_movies)
 
 
 def anchor_date(spark, folder):
+    """The latest release that has happened and the 24- and 60-month window starts."""
     return questions.anchor_date(_p(spark, folder).dim_movies, CHECK_DATE)
 
 
 def top_actors_recent(spark, folder):
+    """The five actors in the most released movies of the trailing 24 months."""
     p = _p(spark, folder)
     return questions.top_actors_recent(p.dim_movies, p.bridge_movie_person, p.dim_people, CHECK_DATE)
 
 
 def top_companies_profit(spark, folder):
+    """The five companies with the most USD profit in the trailing 60 months."""
     p = _p(spark, folder)
     return questions.top_companies_profit(p.dim_movies, p.fact_performance, p.bridge_movie_company,
                                           p.dim_companies, CHECK_DATE)
@@ -170,67 +309,81 @@ def top_companies_profit(spark, folder):
 
 # ---------------------------------------------------------------- further analytics
 def catalogue_status_by_year(spark, folder):
+    """Catalogued works per release year and translated status."""
     return questions.catalogue_status_by_year(_p(spark, folder).dim_movies)
 
 
 def people_filmography(spark, folder):
+    """Per person and role: movies and the span of their release years."""
     p = _p(spark, folder)
     return questions.people_filmography(p.dim_people, p.bridge_movie_person, p.dim_movies)
 
 
 def genre_revenue_by_year(spark, folder):
+    """Movies and USD revenue per release year and genre."""
     p = _p(spark, folder)
     return questions.genre_revenue_by_year(p.dim_movies, p.bridge_movie_genre, p.dim_genres, p.fact_performance)
 
 
 def company_profit_by_year(spark, folder):
+    """Released movies and USD profit per company and release year."""
     p = _p(spark, folder)
     return questions.company_profit_by_year(p.dim_movies, p.bridge_movie_company, p.dim_companies,
                                             p.fact_performance)
 
 
 def user_vs_critic_rating_gap(spark, folder):
+    """Each movie's mean user rating against its first-source critic rating."""
     p = _p(spark, folder)
     return questions.user_vs_critic_rating_gap(p.dim_reviews, p.fact_performance)
 
 
 def fx_monthly_average(spark, folder):
+    """Monthly mean, low, high and day count of the daily rate."""
     return questions.fx_monthly_average(_p(spark, folder).silver_fx_daily)
 
 
 def revenue_at_release_rate(spark, folder):
+    """USD revenue converted at the daily rate of each movie's release date."""
     p = _p(spark, folder)
     return questions.revenue_at_release_rate(p.fact_performance, p.dim_movies, p.silver_fx_daily)
 
 
 def top_director_actor_pairs(spark, folder):
+    """The twenty director and actor pairs sharing the most catalogued movies."""
     p = _p(spark, folder)
     return network.top_director_actor_pairs(p.bridge_movie_person, p.dim_people)
 
 
 def work_id_components(spark, folder):
+    """Local ids grouped into works through shared universal ids."""
     return network.work_id_components(_raw(spark, folder).movies_info)
 
 
 def cast_collaboration_components(spark, folder):
+    """Actors connected through chains of shared movies."""
     p = _p(spark, folder)
     return network.cast_collaboration_components(p.bridge_movie_person, p.dim_people)
 
 
 def degrees_from_top_actor(spark, folder):
+    """Fewest shared-movie links from the most-credited actor to every reachable actor."""
     p = _p(spark, folder)
     return network.degrees_from_top_actor(p.bridge_movie_person, p.dim_people)
 
 
 def approx_distinct_reviewers(spark, folder):
+    """Approximate distinct reviewers per movie (HyperLogLog++)."""
     return network.approx_distinct_reviewers(_p(spark, folder).silver_reviews)
 
 
 def approx_rating_median(spark, folder):
+    """Approximate median user rating per movie (quantile sketch)."""
     return network.approx_rating_median(_p(spark, folder).silver_reviews)
 
 
 def approx_frequent_actors(spark, folder):
+    """Actors credited on at least one in a thousand actor credits."""
     p = _p(spark, folder)
     return network.frequent_actors(p.bridge_movie_person, p.dim_people)
 
@@ -247,30 +400,36 @@ def context_document_search(spark, folder, question: str = SAMPLE_QUESTION, k: i
 
 # ---------------------------------------------------------------- audits
 def raw_duplicate_profile(spark, folder):
+    """Rows, distinct records, loads and same-load repeats of each raw feed."""
     raw = _raw(spark, folder)
     return audits.raw_duplicate_profile({name: raw.table(name) for name in RAW_TABLES})
 
 
 def id_collision_audit(spark, folder):
+    """Integer ids reached from several distinct raw id texts, per feed."""
     raw = _raw(spark, folder)
     return audits.id_collision_audit({n: raw.table(n) for n in ("movies_info", "movies_financials", "movies_metrics")})
 
 
 def duplicate_work_report(spark, folder):
+    """Works catalogued under more than one local id."""
     return audits.duplicate_work_report(_raw(spark, folder).movies_info)
 
 
 def orphan_review_audit(spark, folder):
+    """Review ids with no catalogued movie, and how many reviews they hold."""
     p = _p(spark, folder)
     return audits.orphan_review_audit(p.silver_reviews, p.dim_movies)
 
 
 def fact_grain_audit(spark, folder):
+    """Movies that the performance fact repeats."""
     p = _p(spark, folder)
     return audits.fact_grain_audit(p.fact_performance, p.dim_movies)
 
 
 def late_quote_report(spark, folder):
+    """Quote days first landed more than three days after the day they quote."""
     return audits.late_quote_report(_raw(spark, folder).usd_quotes)
 
 
@@ -280,12 +439,14 @@ CHECK_CLOCK = datetime(2026, 12, 31, 6, 0, tzinfo=timezone.utc)
 
 
 def check_predicate(spark, folder):
+    """Reviews whose rating breaks the 0-10 rule (a NULL rating passes)."""
     reviews = _p(spark, folder).silver_reviews
     return _check_predicate(reviews, "silver.tb_avaliacoes_usuarios", "faixa_nota_usuario",
                             F.col("nota_usuario").between(0, 10), CHECK_CLOCK)
 
 
 def check_unique(spark, folder):
+    """Raw money-feed id texts that occur more than once."""
     return _check_unique(_raw(spark, folder).movies_financials, "movies_financials", "unicidade_id_filme", ["id"],
                          CHECK_CLOCK)
 
@@ -321,11 +482,13 @@ def quality_log_history(spark, folder):
 
 # ---------------------------------------------------------------- jobs
 def bronze_to_silver(spark, folder):
+    """Rebuild the seven silver tables in a fresh lakehouse, audit them, report row counts."""
     lake = Lakehouse.scratch(spark, "bronze-to-silver")
     return run_bronze_to_silver(lake, {n: _raw(spark, folder).table(n) for n in RAW_TABLES})
 
 
 def silver_to_gold(spark, folder):
+    """Rebuild silver, then all gold tables together, answer the questions, report row counts."""
     lake = Lakehouse.scratch(spark, "silver-to-gold")
     run_bronze_to_silver(lake, {n: _raw(spark, folder).table(n) for n in RAW_TABLES}).collect()
     return run_silver_to_gold(lake, CHECK_DATE)
@@ -351,6 +514,8 @@ def quote_quarantine(spark, folder):
 
 
 def quote_date_range(spark, folder):
+    """Landed quotes of the default window: the last seven days before the as-of date in the
+    service's time zone (as-of 2026-12-31 02:30 UTC)."""
     as_of = datetime(2026, 12, 31, 2, 30, tzinfo=timezone.utc)
     return restrict_to_window(_raw(spark, folder).usd_quotes, None, None, as_of)
 
