@@ -161,9 +161,11 @@ def _first_names(pairs: DataFrame, n: int) -> DataFrame:
 
 
 def _credited(bridge_person: DataFrame, dim_people: DataFrame, role: str) -> DataFrame:
+    """(movie key, name) of one role. Already distinct: bridge pairs are distinct and a name
+    has one person key per role, so no extra shuffle is needed to deduplicate."""
     people = dim_people.filter(F.col("tipo_pessoa") == role).select("sk_person_id", "nome_pessoa")
     return bridge_person.select("sk_movie_id", "sk_person_id").join(people, "sk_person_id") \
-        .select("sk_movie_id", "nome_pessoa").distinct()
+        .select("sk_movie_id", "nome_pessoa")
 
 
 def actor_names(bridge_person: DataFrame, dim_people: DataFrame, n: int = MAX_DOCUMENT_ACTORS) -> DataFrame:
