@@ -1,40 +1,62 @@
 """Graph algorithms on bipartite edge tables (for example actor-movie or id-work).
 
-Connections between two nodes of one side are never enumerated as pairs: labels travel
-from a node to the hubs it touches and back, so each round costs two joins and two
-partial aggregates over the edge table. Every round's labels are checkpointed in the
-shared folder, which cuts lineage and lets a lost executor recompute only one round.
+Connections between two nodes of one side are never enumerated as pairs. Every round's
+result is checkpointed in the shared folder, which cuts lineage and lets a lost executor
+recompute only one round.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import materialize
 
 
-def bipartite_components(edges: DataFrame, node: str, hub: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of the undirected graph whose edges join ``a`` and ``b``.
+
+    Returns (node, component) for every node of an edge, component being the smallest node id
+    reachable. Each round hangs the neighbours of a node onto the smallest of them, first the
+    larger neighbours, then the smaller ones. Chains shorten by a constant factor per round, so a
+    chain of a million nodes takes a few dozen rounds at most, and the edges never grow in number.
+    Edges with a NULL end are ignored; loops make a component of one.
+    """
+    known = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna()
+    nodes = known.select("u").union(known.select("v")).distinct()
+    oriented = known.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u != v").distinct()
+    oriented, before = materialize(oriented), None
+    while True:
+        both = oriented.union(oriented.select("v", "u").toDF("u", "v"))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+        hung = both.join(smallest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = hung.groupBy("u").agg(F.min("v").alias("m"))
+        moved = hung.join(smallest, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        oriented = materialize(moved.union(smallest.toDF("u", "v")).distinct())
+        # Unchanged edges are stars; equal counts and hash sums tell that nothing moved.
+        state = oriented.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    stars = oriented.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node")
+    return nodes.withColumnRenamed("u", "node").join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def bipartite_components(edges: DataFrame, node: str, hub: str) -> DataFrame:
     """Connected components of the ``node`` side, linking nodes that share a ``hub``.
 
     Returns (node, component) where component is the smallest node id of its component.
-    Nodes without edges are not in ``edges`` and so not in the result.
+    Nodes without edges are not in ``edges`` and so not in the result. Nodes that share a hub are
+    each linked to the smallest of them, which joins them all without listing pairs.
     """
-    links = materialize(edges.select(node, hub).filter(F.col(node).isNotNull() & F.col(hub).isNotNull()).distinct())
-    labels = materialize(links.select(node).distinct().withColumn("component", F.col(node)))
-    for _ in range(max_rounds):
-        hub_labels = links.join(labels, node).groupBy(hub).agg(F.min("component").alias("__hub_label"))
-        new_labels = links.join(hub_labels, hub).groupBy(node).agg(F.min("__hub_label").alias("component"))
-        new_labels = materialize(new_labels)
-        changed = (new_labels.join(labels.withColumnRenamed("component", "__old"), node)
-                   .filter(F.col("component") < F.col("__old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
-def bipartite_hops(edges: DataFrame, node: str, hub: str, source: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    links = materialize(edges.select(node, hub).dropna().distinct())
+    smallest = links.groupBy(hub).agg(F.min(node).alias("__smallest"))
+    return connected_components(links.join(smallest, hub), node, "__smallest").withColumnRenamed("node", node)
+
+
+def bipartite_hops(edges: DataFrame, node: str, hub: str, source: DataFrame) -> DataFrame:
     """Breadth-first distances on the ``node`` side from the one-row ``source`` (column ``node``).
 
     One hop is two nodes sharing a hub. Returns (node, hops) for every reachable node, the
@@ -44,7 +66,7 @@ def bipartite_hops(edges: DataFrame, node: str, hub: str, source: DataFrame, max
     visited = materialize(source.select(node).withColumn("hops", F.lit(0)))
     frontier = visited.select(node)
     seen_hubs = None
-    for depth in range(1, max_rounds + 1):
+    for depth in itertools.count(1):
         hubs = links.join(frontier, node).select(hub).distinct()
         if seen_hubs is not None:
             hubs = hubs.join(seen_hubs, hub, "left_anti")
@@ -57,4 +79,3 @@ def bipartite_hops(edges: DataFrame, node: str, hub: str, source: DataFrame, max
             return visited
         visited = materialize(visited.unionByName(reached.withColumn("hops", F.lit(depth))))
         frontier = reached
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
