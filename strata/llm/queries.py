@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, line_templates, mixing, near_duplicates, permutation_index, site_quality, syncmers, toxicity
+from strata.llm import byte_bpe, language_model, line_templates, mixing, near_duplicates, permutation_index, site_quality, syncmers, toxicity
 
 RANKS = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.5
@@ -29,6 +29,12 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return permutation_index.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a model learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.score_documents(_table(spark, folder, "documents"), held_out)
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document with digests of its ids and of the bytes decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
