@@ -3,8 +3,9 @@
 A vector is represented by its nearest pivots, in order of nearness. The index posts each
 vector in the files of those pivots together with the pivot's place in the vector's order.
 A query reads the files of its own pivots only and ranks vectors by the footrule distance
-between the two orders; the best-ranked share of the vectors is then ranked by the true
-inner product.
+between the two orders. In that ranking, vectors are held against the true inner product, a
+share of them at a time, until a share brings none that is nearer than those found before; so
+a query amid many nearly equal vectors looks at all of them.
 
 The index is cut into blocks of vectors, each with files of its own, and queries come in
 blocks too, so a task holds one block of each whatever the size of the table.
@@ -24,7 +25,7 @@ from strata.llm.workers import ship_library
 
 PIVOTS = 256
 NEAREST_PIVOTS = 64
-RERANK_SHARE = 0.2
+RERANK_SHARE = 0.1
 VECTORS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 2048
 
@@ -69,10 +70,15 @@ class Block:
         for place, pivot in enumerate(query_pivots):
             rows, places = self.files[pivot]
             closeness[rows] += length - np.maximum(places, place)
-        wanted = min(len(closeness), max(int(np.ceil(RERANK_SHARE * len(closeness))), 10 * k))
-        found = np.argpartition(-closeness, wanted - 1)[:wanted] if wanted < len(closeness) else np.arange(len(closeness))
-        scores = np.full(len(closeness), -np.inf)
-        scores[found] = (self.vectors[found] * query).sum(axis=1)
+        order, scores = np.argsort(-closeness, kind="stable"), np.full(len(closeness), -np.inf)
+        step, least = max(int(np.ceil(RERANK_SHARE * len(order))), 5 * k), -np.inf
+        for start in range(0, len(order), step):
+            part = order[start:start + step]
+            scores[part] = (self.vectors[part] * query).sum(axis=1)
+            if start and scores[part].max() < least:
+                break
+            done = scores[order[:start + step]]
+            least = np.partition(done, len(done) - k)[len(done) - k] if len(done) > k else -np.inf
         of_rows = scores[self.group]
         rows = np.flatnonzero((of_rows > -np.inf) & (self.ids != own))
         if len(rows) > k:
