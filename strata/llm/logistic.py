@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def fit_logistic(features: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:
+def fit_logistic(features: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps: int = 8) -> np.ndarray:
     """Weights (the intercept last) by Newton's method with a ridge penalty on all but the intercept."""
     x = np.hstack([features, np.ones((len(features), 1), dtype=features.dtype)])
     penalty = np.full(x.shape[1], ridge)
@@ -19,7 +19,7 @@ def fit_logistic(features: np.ndarray, target: np.ndarray, ridge: float = 1.0, s
         spread = np.maximum(p * (1 - p), 1e-6).astype(x.dtype)
         step = np.linalg.solve((x.T * spread) @ x + np.diag(penalty), gradient)
         weights -= step * min(1.0, 4.0 / max(np.abs(step).max(), 1e-9))
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 1e-2:
             break
     return weights
 

@@ -28,9 +28,10 @@ FOLDS = 3
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
-def word_ids(text: str | None) -> set[int]:
+def word_ids(text: str | None) -> np.ndarray:
     """Hashes of the distinct lower-case words and runs of symbols in a text."""
-    return {crc32(token.encode("utf-8", "replace")) for token in set(_TOKEN.findall((text or "").lower()))}
+    tokens = set(_TOKEN.findall((text or "").lower()))
+    return np.fromiter({crc32(token.encode("utf-8", "replace")) for token in tokens}, np.uint32)
 
 
 @dataclass
@@ -41,11 +42,10 @@ class CategoryModel:
     weights: np.ndarray
 
     def inputs(self, documents: list, earlier: np.ndarray) -> np.ndarray:
-        places = {word: i for i, word in enumerate(self.words.tolist())}
-        x = np.zeros((len(documents), len(places) + earlier.shape[1]), dtype=np.float32)
+        x = np.zeros((len(documents), len(self.words) + earlier.shape[1]), dtype=np.float32)
         for row, words in enumerate(documents):
-            x[row, [places[word] for word in words if word in places]] = 1
-        x[:, len(places):] = earlier
+            x[row, np.flatnonzero(np.isin(self.words, words))] = 1
+        x[:, len(self.words):] = earlier
         return x
 
     def score(self, documents: list, earlier: np.ndarray) -> np.ndarray:
@@ -56,11 +56,12 @@ class CategoryModel:
 def telling_words(documents: list, target: np.ndarray, most: int = TELLING_WORDS) -> np.ndarray:
     """The words whose presence says most about the category, by the likelihood-ratio statistic."""
     if not documents:
-        return np.array([], dtype=np.int64)
-    sizes = [len(d) for d in documents]
-    words, place = np.unique(np.concatenate([np.fromiter(d, np.int64, len(d)) for d in documents]), return_inverse=True)
-    of = np.repeat(target, sizes)
-    inside, total = np.bincount(place, of, len(words)), np.bincount(place, minlength=len(words)).astype(float)
+        return np.array([], dtype=np.uint32)
+    words, total = np.unique(np.concatenate(documents), return_counts=True)
+    inside = np.zeros(len(words))
+    if target.any():
+        present, counts = np.unique(np.concatenate([d for d, t in zip(documents, target, strict=True) if t]), return_counts=True)
+        inside[np.searchsorted(words, present)] = counts
     n, n_in = float(len(target)), float(target.sum())
     statistic = np.zeros(len(words))
     for seen, expected in ((inside, total * n_in / n), (total - inside, total * (n - n_in) / n),
@@ -129,7 +130,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], doc_id:
     """
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [np.fromiter(word_ids(t.as_py()), np.uint32).tobytes() for t in batch.column(0)]
+            words = [word_ids(t.as_py()).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *batch.columns[1:]], names=["words", "fold", *categories])
 
     ship_library(docs.sparkSession)
@@ -138,7 +139,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], doc_id:
     rows = sample.mapInArrow(reduce, "words binary, fold int, " + ", ".join(f"`{c}` double" for c in categories)).toPandas()
     if rows.empty:
         raise ValueError("no labelled documents")
-    documents = [np.frombuffer(w, np.uint32).tolist() for w in rows["words"]]
+    documents = [np.frombuffer(w, np.uint32) for w in rows.pop("words")]
     folds, earlier, models = rows["fold"].to_numpy(), np.zeros((len(rows), 0)), {}
     for category in categories:
         target = rows[category].to_numpy(dtype=float)
