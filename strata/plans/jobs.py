@@ -13,7 +13,7 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Mapping
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +71,9 @@ def read_quality_log(lake: Lakehouse, layer: str) -> DataFrame:
 def landing_to_bronze(lake: Lakehouse, landing_folder: str, quote_payloads: DataFrame,
                       loaded_at: datetime | None = None) -> DataFrame:
     """Audit the landing folder (warn only), append each feed CSV as text with one load stamp,
-    and append the accepted quote rows (invalid responses go to a quarantine table)."""
+    and append the accepted quote rows (invalid responses go to a quarantine table).
+
+    Called again with the same ``loaded_at``, it adds only the tables that the first call missed."""
     spark = lake.spark
     loaded_at = loaded_at or _now()
     lake.namespace(RAW)
@@ -79,7 +81,7 @@ def landing_to_bronze(lake: Lakehouse, landing_folder: str, quote_payloads: Data
     appended: dict[str, DataFrame] = {}
     for table, file_name in LANDING_FILES.items():
         rows = read_csv_feed(spark, f"{landing_folder.rstrip('/')}/{file_name}", columns=FEED_COLUMNS[table])
-        lake.append(stamp_load(rows, loaded_at), RAW, table)
+        lake.append_load(stamp_load(rows, loaded_at), RAW, table, STAMP, loaded_at)
         appended[table] = lake.read(RAW, table).filter(F.col(STAMP) == F.lit(loaded_at).cast("timestamp"))
     land_quote_payloads(lake, quote_payloads, loaded_at, RAW, QUOTE_TABLE, QUARANTINE_TABLE)
     appended[QUOTE_TABLE] = lake.read(RAW, QUOTE_TABLE).filter(F.col(STAMP) == F.lit(loaded_at).cast("timestamp"))
@@ -207,6 +209,14 @@ def finished_stages(lake: Lakehouse, run_date: date) -> set[str]:
     return {r.stage for r in rows}
 
 
+def load_time(lake: Lakehouse, run_date: date, stage: str = "landing_to_bronze") -> datetime:
+    """When ``stage`` was first started for ``run_date``: the one load time of all its attempts."""
+    history = _stage_log(lake)
+    started = None if history is None else history.filter(
+        (F.col("run_date") == F.lit(run_date)) & (F.col("stage") == stage)).agg(F.unix_micros(F.min("recorded_at"))).first()[0]
+    return _now() if started is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=started)
+
+
 def run_stages(lake: Lakehouse, run_date: date, stages: Mapping[str, Callable[[], DataFrame]],
                retries: int = 2, retry_wait_seconds: float = 0.0, stop_after: str | None = None) -> DataFrame:
     """Run ``stages`` in order, each only after the previous one succeeded.
@@ -255,10 +265,12 @@ def run_stages(lake: Lakehouse, run_date: date, stages: Mapping[str, Callable[[]
 def daily_medallion_run(lake: Lakehouse, landing_folder: str, quote_payloads: DataFrame, run_date: date,
                         as_of: date | None = None, loaded_at: datetime | None = None,
                         checked_at: datetime | None = None, stop_after: str | None = None) -> DataFrame:
-    """Landing, cleansing and modelling in order for one run date."""
+    """Landing, cleansing and modelling in order for one run date.
+
+    All attempts of a run share one load time, so a retried or resumed landing adds no row twice."""
     raw_tables = list(LANDING_FILES) + [QUOTE_TABLE]
     stages = {
-        "landing_to_bronze": lambda: landing_to_bronze(lake, landing_folder, quote_payloads, loaded_at),
+        "landing_to_bronze": lambda: landing_to_bronze(lake, landing_folder, quote_payloads, loaded_at or load_time(lake, run_date)),
         "bronze_to_silver": lambda: bronze_to_silver(lake, {t: lake.read(RAW, t) for t in raw_tables}, checked_at),
         "silver_to_gold": lambda: silver_to_gold(lake, as_of, checked_at),
     }

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import materialize
+
 # Letters and digits form words; everything else separates them.
 TOKEN_SPLIT = "[^\\p{L}\\p{N}]+"
 K1, B = 1.2, 0.75
@@ -26,15 +28,17 @@ def search(documents: DataFrame, question: str, k: int = 5, id_col: str = "movie
            text_col: str = "llm_context_document") -> DataFrame:
     """The ``k`` paragraphs most relevant to ``question`` by BM25, best first.
 
-    Ties are broken by the document id. Returns (rank, id, title when present, score, text).
+    Every paragraph is ranked by itself, also those that share an id or have none. Ties are broken
+    by the id (NULL last), then the text. Returns (rank, id, title when present, score, text).
     """
     spark = documents.sparkSession
     # The question's distinct terms, tokenised exactly like the paragraphs.
     query = spark.createDataFrame([(question,)], "q string").select(
         F.explode(tokens(F.col("q"))).alias("term")).distinct()
-    docs = documents.select(F.col(id_col).alias("__doc"), *[c for c in ("title",) if c in documents.columns],
-                            F.col(text_col).alias("__text"), tokens(F.col(text_col)).alias("__tokens"))
-    docs = docs.withColumn("__len", F.size("__tokens"))
+    # Stored once, so that the row numbers are the same wherever the paragraphs are read below.
+    docs = materialize(documents.select(F.monotonically_increasing_id().alias("__doc"), F.col(id_col).alias("__id"),
+                                        *[c for c in ("title",) if c in documents.columns], F.col(text_col).alias("__text")))
+    docs = docs.withColumn("__tokens", tokens(F.col("__text"))).withColumn("__len", F.size("__tokens"))
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     avg_len = docs.agg(F.avg("__len")).scalar()
     hits = (docs.select("__doc", "__len", F.explode("__tokens").alias("term"))
@@ -46,11 +50,11 @@ def search(documents: DataFrame, question: str, k: int = 5, id_col: str = "movie
         F.col("__tf") + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("__len") / avg_len))
     scores = (hits.join(F.broadcast(df), "term").withColumn("__w", weight)
               .groupBy("__doc").agg(F.sum("__w").alias("score")))
-    top = scores.orderBy(F.col("score").desc(), F.col("__doc").asc()).limit(k)
-    ranked = top.join(docs.drop("__tokens", "__len"), "__doc")
+    order = [F.col("score").desc(), F.col("__id").asc_nulls_last(), F.col("__text").asc(), F.col("__doc").asc()]
+    ranked = scores.join(docs.drop("__tokens", "__len"), "__doc").orderBy(*order).limit(k)
     # Numbering the k answers: a single partition of k rows.
     ranked = ranked.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("score").desc(), F.col("__doc").asc())))
-    cols = ["rank", F.col("__doc").alias(id_col)] + (["title"] if "title" in documents.columns else []) \
+        Window.orderBy(*order)))
+    cols = ["rank", F.col("__id").alias(id_col)] + (["title"] if "title" in documents.columns else []) \
         + ["score", F.col("__text").alias(text_col)]
     return ranked.select(*cols)

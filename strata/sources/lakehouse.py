@@ -4,8 +4,10 @@ own sinks (Parquet by default), full-snapshot overwrite or append-only history."
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import scratch_root
 
@@ -66,6 +68,16 @@ class Lakehouse:
         df.write.format(self.fmt).mode("append").saveAsTable(self.name(layer, table))
         return self.name(layer, table)
 
+    def append_load(self, df: DataFrame, layer: str, table: str, stamp: str, loaded_at: datetime) -> str:
+        """Append one load whose rows all carry ``loaded_at`` in ``stamp``, unless it is there already.
+
+        An append is committed as a whole, so a retried run finds each of its loads either complete
+        or missing, and adds only what is missing. A new run has a new load time and always appends.
+        """
+        if self.exists(layer, table) and not self.read(layer, table).filter(F.col(stamp) == F.lit(loaded_at).cast("timestamp")).isEmpty():
+            return self.name(layer, table)
+        return self.append(df, layer, table)
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 

@@ -94,9 +94,10 @@ def land_quote_payloads(lake, payloads: DataFrame, loaded_at=None, layer: str =
     when = loaded_at or datetime.now(timezone.utc)
     quotes, rejected = ingest_quote_payloads(payloads, id_col)
     stamped = stamp_load(quotes, when)
-    lake.append(stamped, layer, f"{quotes_table}_by_payload")
-    lake.append(stamped.drop(id_col), layer, quotes_table)
-    lake.append(stamp_load(rejected, when), layer, quarantine_table)
+    stamp = "ingestion_datetime"
+    lake.append_load(stamped, layer, f"{quotes_table}_by_payload", stamp, when)
+    lake.append_load(stamped.drop(id_col), layer, quotes_table, stamp, when)
+    lake.append_load(stamp_load(rejected, when), layer, quarantine_table, stamp, when)
     landed = lake.read(layer, f"{quotes_table}_by_payload")
     landed = landed.filter(F.col("ingestion_datetime") == F.lit(when).cast("timestamp"))
     return landed.select(id_col, "cotacaoCompra", "dataHoraCotacao")

@@ -17,7 +17,7 @@ from strata.operators.contracts import enforce_schema
 from strata.operators.dedup import keep_best
 from strata.plans import silver
 from strata.plans.schemas import SILVER
-from strata.session import materialize
+from strata.session import materialize, path_exists
 
 BUCKET = "__bucket"
 STAMP = "ingestion_datetime"
@@ -27,11 +27,9 @@ def merge_load(spark: SparkSession, target: str, load: DataFrame, keys: Sequence
                order: Sequence[Column], buckets: int = 64) -> None:
     """Merge one load into the bucketed Parquet table at ``target`` (created if absent)."""
     incoming = load.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    try:
+    # Only a missing table starts empty; a failed read must stop the merge, or it would replace stored rows.
+    if path_exists(spark, target):
         stored = spark.read.parquet(target)
-    except Exception:
-        stored = None
-    if stored is not None:
         touched = incoming.select(BUCKET).distinct()
         # ``touched`` holds at most ``buckets`` values, so broadcasting it is bounded.
         candidates = stored.join(F.broadcast(touched), BUCKET, "left_semi").unionByName(incoming)
