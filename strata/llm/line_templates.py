@@ -17,7 +17,8 @@ from strata.llm.storage import stored
 LEADING_WORDS = 2
 SEGMENTS = 4
 
-_VARIABLE = r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*"
+# Anchored at the start of a word and without backtracking, so that very long words take linear time.
+_VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 _BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -60,17 +61,20 @@ def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
     """``docs`` with the lines of recurring templates taken out of ``text``.
 
-    All rows and columns stay; two are added: ``dropped_lines`` (int) and ``kept_lines`` (int).
+    All rows and columns stay; ``dropped_lines`` and ``kept_lines`` (int) are added, or replaced if
+    ``docs`` has columns of these names.
     A text that loses all lines becomes empty; a NULL text stays NULL. Repeated ids count as one
     document. ``limits`` are those of ``recurring_lines``.
     """
-    gone = recurring_lines(docs, doc_id, text, **limits).select(F.col("doc_id").alias("__gone_id"), F.col("lines").alias("__gone"))
-    joined = docs.join(gone, F.col(doc_id) == F.col("__gone_id"), "left").withColumn("__lines", F.split(F.col(text), "\n"))
-    count = F.coalesce(F.size("__lines"), F.lit(0))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__gone"))
-    rebuilt = F.array_join(F.transform(kept, lambda i: F.get(F.col("__lines"), i)), "\n")
-    dropped = F.coalesce(F.size("__gone"), F.lit(0))
-    return (joined.withColumn("dropped_lines", F.when(F.col("__gone").isNull(), F.lit(0)).otherwise(dropped))
-            .withColumn("kept_lines", F.when(F.col("__lines").isNull(), F.lit(0)).otherwise(count) - F.col("dropped_lines"))
-            .withColumn(text, F.when(F.col("__gone").isNull(), F.col(text)).otherwise(rebuilt))
-            .drop("__gone", "__gone_id", "__lines"))
+    # Longer than any column's name, so none can clash.
+    free = "_" * max(map(len, docs.columns))
+    gone_id, gone, lines = f"{free}id", f"{free}gone", f"{free}lines"
+    found = recurring_lines(docs, doc_id, text, **limits).toDF(gone_id, gone)
+    joined = docs.join(found, F.col(doc_id) == F.col(gone_id), "left").withColumn(lines, F.split(F.col(text), "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+    rebuilt = F.array_join(F.transform(kept, lambda i: F.get(F.col(lines), i)), "\n")
+    dropped = F.when(F.col(gone).isNull(), F.lit(0)).otherwise(F.size(gone))
+    count = F.when(F.col(lines).isNull(), F.lit(0)).otherwise(F.size(lines))
+    return joined.withColumns({
+        "dropped_lines": dropped, "kept_lines": count - dropped, text: F.when(F.col(gone).isNull(), F.col(text)).otherwise(rebuilt),
+    }).drop(gone_id, gone, lines)
