@@ -72,8 +72,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "n_shingles", "digest", "keys"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows at most ``NEIGHBOURS`` apart that share a long enough prefix, from sorted rows."""
+def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows at most ``NEIGHBOURS`` apart that share a long enough prefix, from sorted rows.
+
+    Documents of very different sizes can be similar neither to each other nor to one third document.
+    """
     last = None
     for batch in batches:
         if not batch.num_rows:
@@ -81,14 +84,16 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = batch.column(0).to_numpy(zero_copy_only=False)
         key = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=">u4").reshape(-1, DEPTH)
         node = batch.column(2).to_numpy(zero_copy_only=False)
+        size = batch.column(3).to_numpy(zero_copy_only=False)
         new = 0
         if last is not None:
             new = len(last[0])
-            tree, key, node = (np.concatenate([old, now]) for old, now in zip(last, (tree, key, node), strict=True))
+            tree, key, node, size = (np.concatenate([old, now]) for old, now in zip(last, (tree, key, node, size), strict=True))
         left, right, depth = [], [], []
         for step in range(1, min(NEIGHBOURS, len(node) - 1) + 1):
             shared = np.cumprod(key[:-step] == key[step:], axis=1).sum(axis=1) * (tree[:-step] == tree[step:])
-            near = np.flatnonzero((shared >= LEAST_PREFIX) & (np.arange(step, len(node)) >= new))
+            alike = np.minimum(size[:-step], size[step:]) >= (percent / 100) ** 2 * np.maximum(size[:-step], size[step:])
+            near = np.flatnonzero((shared >= LEAST_PREFIX) & alike & (np.arange(step, len(node)) >= new))
             left.append(node[near])
             right.append(node[near + step])
             depth.append(shared[near])
@@ -96,7 +101,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = np.concatenate(left), np.concatenate(right)
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.concatenate(depth).astype(np.int64))],
                                              names=["a", "b", "depth"])
-        last = tree[-NEIGHBOURS:], key[-NEIGHBOURS:], node[-NEIGHBOURS:]
+        last = tree[-NEIGHBOURS:], key[-NEIGHBOURS:], node[-NEIGHBOURS:], size[-NEIGHBOURS:]
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,11 +121,11 @@ def _similar(percent: int):
     return check
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
+def candidate_pairs(signed: DataFrame, percent: int) -> DataFrame:
     """Neighbours in the sorted orders: ``a`` < ``b`` and ``depth``, their shared prefixes summed over trees."""
-    rows = signed.select("node", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda i: F.substring(F.col("keys"), i * (4 * DEPTH) + 1, F.lit(4 * DEPTH)))).alias("tree", "key"))
-    ordered = rows.select("tree", "key", "node").repartitionByRange("tree", "key", "node").sortWithinPartitions("tree", "key", "node")
-    return ordered.mapInArrow(_neighbours, "a long, b long, depth long").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
+    rows = signed.select("node", "n_shingles", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda i: F.substring(F.col("keys"), i * (4 * DEPTH) + 1, F.lit(4 * DEPTH)))).alias("tree", "key"))
+    ordered = rows.select("tree", "key", "node", "n_shingles").repartitionByRange("tree", "key", "node").sortWithinPartitions("tree", "key", "node")
+    return ordered.mapInArrow(lambda batches: _neighbours(batches, percent), "a long, b long, depth long").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -137,8 +142,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ship_library(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = stored(texts.mapInArrow(_sign, "doc_id long, n_shingles long, digest binary, keys binary"), "signatures")
-    classes = stored(signed.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys")), "classes")
-    pairs = stored(candidate_pairs(classes), "candidates")
+    classes = stored(signed.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"), F.first("n_shingles").alias("n_shingles")), "classes")
+    pairs = stored(candidate_pairs(classes, percent), "candidates")
     ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = stored(texts.join(ends, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_shingle_sets, "id long, runs binary"), "shingle-sets")
 
