@@ -1,13 +1,14 @@
 """Command line: run one pipeline output over a folder of raw Parquet tables.
 
     python -m strata list
-    python -m strata <output> <tables_dir> [--show N] [--out PATH] [--master local[8]]
+    python -m strata <output> <tables_dir> [--show N] [--out PATH] [--as-of DATE] [--master local[8]]
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+from datetime import date
 
 from strata.plans import entrypoints
 
@@ -17,6 +18,13 @@ def outputs() -> dict:
             if inspect.isfunction(fn) and fn.__module__ == entrypoints.__name__ and not name.startswith("_")}
 
 
+def run_output(spark, name: str, folder: str, as_of: date | None = None):
+    """Run one output; those with trailing windows get ``as_of``, today if not given."""
+    output = outputs()[name]
+    dated = {"as_of": as_of or date.today()} if "as_of" in inspect.signature(output).parameters else {}
+    return output(spark, folder, **dated)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(prog="strata", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -24,6 +32,7 @@ def main() -> None:
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet raw feeds")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet to this path instead of printing")
+    parser.add_argument("--as-of", type=date.fromisoformat, default=None, help="last day of trailing windows, yyyy-MM-dd (default: today)")
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     args = parser.parse_args()
     if args.output == "list":
@@ -34,7 +43,7 @@ def main() -> None:
         parser.error("tables_dir is required")
     from strata.session import build_session
     spark = build_session(args.master)
-    df = outputs()[args.output](spark, args.tables_dir)
+    df = run_output(spark, args.output, args.tables_dir, args.as_of)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -11,7 +11,7 @@ from strata.functions.text import SENTINELS, trim_spaces
 
 _INT_TEXT = "^[+-]?\\d+$"
 _LENIENT_INT_TEXT = "^[+-]?\\d+(\\.\\d*)?$"
-_DECIMAL_TEXT = "^[+-]?\\d+(\\.\\d*)?([eE][+-]?\\d+)?$"
+_DECIMAL_TEXT = "^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?$"
 
 
 def _col(c: Column | str) -> Column:

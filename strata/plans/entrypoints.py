@@ -1,28 +1,29 @@
 """Runnable outputs of the movie pipeline: each function takes a session and the folder of
 raw Parquet tables and returns a DataFrame over the whole tables.
 
-Trailing windows use the fixed clock ``CHECK_DATE`` so results are reproducible; the
-underlying builders accept any ``as_of``.
+The tables are stored in a fresh lakehouse, checked, and read back. Trailing windows end at
+``as_of``: by default the fixed ``CHECK_DATE``, so that results can be reproduced; the command
+line passes today's date.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import timeseries
 from strata.operators.reshape import unpivot_tagged
-from strata.plans import audits, gold, network, questions, retrieval, rules, silver
+from strata.plans import audits, gold, network, questions, reports, retrieval, rules, silver
 from strata.operators.quality import check_predicate as _check_predicate
 from strata.operators.quality import check_unique as _check_unique
-from strata.plans.jobs import append_quality_log, read_layer, read_quality_log
+from strata.plans.jobs import PREVIOUS_SILVER, append_quality_log, keep_silver_snapshot, read_layer, read_quality_log
 from strata.plans.jobs import bronze_to_silver as run_bronze_to_silver
 from strata.plans.jobs import silver_to_gold as run_silver_to_gold
 from strata.plans.pipeline import CHECK_DATE, MoviePipeline
 from strata.plans.suites import silver_quality_suite
-from strata.plans.vocabulary import CREDIT_ROLES, RAW_TABLES, SILVER_TABLES
+from strata.plans.vocabulary import CREDIT_ROLES, HISTORY_TABLE, RAW_TABLES, SILVER_TABLES
 from strata.sources.csv_ingest import stamped_append as _stamped_append
 from strata.sources.feeds import RawFeeds
 from strata.sources.lakehouse import Lakehouse
@@ -179,89 +180,89 @@ def list_agg_all(spark, folder):
 # ---------------------------------------------------------------- silver
 def silver_fx_daily(spark, folder):
     """Gap-free daily USD buying-rate series at four decimals."""
-    return _p(spark, folder).silver_fx_daily
+    return _p(spark, folder).checked("silver_fx_daily")
 
 
 def silver_movies(spark, folder):
     """Cleansed catalogue: one row per canonical work, newest load winning."""
-    return _p(spark, folder).silver_movies
+    return _p(spark, folder).checked("silver_movies")
 
 
 def silver_financials(spark, folder):
     """Per raw id: USD and local-currency money at the latest rate, profit and margin."""
-    return _p(spark, folder).silver_financials
+    return _p(spark, folder).checked("silver_financials")
 
 
 def silver_engagement(spark, folder):
     """Per raw id: newest engagement metrics, shifted popularity nulled, bounds applied."""
-    return _p(spark, folder).silver_engagement
+    return _p(spark, folder).checked("silver_engagement")
 
 
 def silver_reviews(spark, folder):
     """Distinct user reviews with trimmed names, bounded ratings and a default comment."""
-    return _p(spark, folder).silver_reviews
+    return _p(spark, folder).checked("silver_reviews")
 
 
 def silver_genres(spark, folder):
     """Distinct (movie, canonical genre) pairs from all credit rows."""
-    return _p(spark, folder).silver_genres
+    return _p(spark, folder).checked("silver_genres")
 
 
 def silver_entities(spark, folder):
     """Distinct (movie, name, role) credits for actors, directors, writers and companies."""
-    return _p(spark, folder).silver_entities
+    return _p(spark, folder).checked("silver_entities")
 
 
 
 # ---------------------------------------------------------------- gold
 def dim_movies(spark, folder):
     """Movie dimension: one row per cleansed work, keyed 1..N in id order."""
-    return _p(spark, folder).dim_movies
+    return _p(spark, folder).checked("dim_movies")
 
 
 def dim_genres(spark, folder):
     """Genre dimension: distinct canonical genres keyed alphabetically."""
-    return _p(spark, folder).dim_genres
+    return _p(spark, folder).checked("dim_genres")
 
 
 def dim_people(spark, folder):
     """People dimension: distinct (name, role) keyed by role, then name."""
-    return _p(spark, folder).dim_people
+    return _p(spark, folder).checked("dim_people")
 
 
 def dim_companies(spark, folder):
     """Company dimension: distinct company names keyed in name order."""
-    return _p(spark, folder).dim_companies
+    return _p(spark, folder).checked("dim_companies")
 
 
 def dim_reviews(spark, folder):
     """Review summary per catalogued movie, keyed in movie-key order."""
-    return _p(spark, folder).dim_reviews
+    return _p(spark, folder).checked("dim_reviews")
 
 
 def bridge_movie_genre(spark, folder):
     """Movie-genre links by surrogate keys, without orphans or repeats."""
-    return _p(spark, folder).bridge_movie_genre
+    return _p(spark, folder).checked("bridge_movie_genre")
 
 
 def bridge_movie_person(spark, folder):
     """Movie-person links by surrogate keys, matched on name and role."""
-    return _p(spark, folder).bridge_movie_person
+    return _p(spark, folder).checked("bridge_movie_person")
 
 
 def bridge_movie_company(spark, folder):
     """Movie-company links by surrogate keys."""
-    return _p(spark, folder).bridge_movie_company
+    return _p(spark, folder).checked("bridge_movie_company")
 
 
 def fact_performance(spark, folder):
     """Performance fact: every catalogued movie with its money and engagement measures."""
-    return _p(spark, folder).fact_performance
+    return _p(spark, folder).checked("fact_performance")
 
 
 def context_documents(spark, folder):
     """One never-NULL retrieval paragraph per catalogued movie."""
-    return _p(spark, folder).context_documents
+    return _p(spark, folder).checked("context_documents")
 
 
 
@@ -289,22 +290,22 @@ def revenue_ranking(spark, folder):
     return questions.revenue_ranking(p.fact_performance, p.dim_movies)
 
 
-def anchor_date(spark, folder):
+def anchor_date(spark, folder, as_of: date = CHECK_DATE):
     """The latest release that has happened and the 24- and 60-month window starts."""
-    return questions.anchor_date(_p(spark, folder).dim_movies, CHECK_DATE)
+    return questions.anchor_date(_p(spark, folder).dim_movies, as_of)
 
 
-def top_actors_recent(spark, folder):
+def top_actors_recent(spark, folder, as_of: date = CHECK_DATE):
     """The five actors in the most released movies of the trailing 24 months."""
     p = _p(spark, folder)
-    return questions.top_actors_recent(p.dim_movies, p.bridge_movie_person, p.dim_people, CHECK_DATE)
+    return questions.top_actors_recent(p.dim_movies, p.bridge_movie_person, p.dim_people, as_of)
 
 
-def top_companies_profit(spark, folder):
+def top_companies_profit(spark, folder, as_of: date = CHECK_DATE):
     """The five companies with the most USD profit in the trailing 60 months."""
     p = _p(spark, folder)
     return questions.top_companies_profit(p.dim_movies, p.fact_performance, p.bridge_movie_company,
-                                          p.dim_companies, CHECK_DATE)
+                                          p.dim_companies, as_of)
 
 
 # ---------------------------------------------------------------- further analytics
@@ -388,6 +389,55 @@ def approx_frequent_actors(spark, folder):
     return network.frequent_actors(p.bridge_movie_person, p.dim_people)
 
 
+# ---------------------------------------------------------------- curation and run review
+def genre_cooccurrence(spark, folder):
+    """Catalogued movies that each pair of canonical genres labels together."""
+    p = _p(spark, folder)
+    return reports.genre_cooccurrence(p.bridge_movie_genre, p.dim_genres)
+
+
+def suspected_duplicate_works(spark, folder):
+    """Catalogued works that share title and year although no universal id joins them."""
+    return reports.suspected_duplicate_works(_p(spark, folder).dim_movies)
+
+
+def dropped_id_impact(spark, folder):
+    """Local ids dropped by the one-row-per-work rule, with their reviews, credits and revenue."""
+    p = _p(spark, folder)
+    return reports.dropped_id_impact(p.raw.movies_info, silver.build_movies(p.raw.movies_info, keep_key=True),
+                                     p.silver_reviews, p.silver_entities, p.silver_financials)
+
+
+def movie_version_history(spark, folder):
+    """Every version of each catalogued work with the time it was valid, kept as a silver table."""
+    lake = Lakehouse.scratch(spark, "history")
+    lake.overwrite(reports.movie_version_history(_raw(spark, folder).movies_info), "silver", HISTORY_TABLE)
+    return lake.read("silver", HISTORY_TABLE)
+
+
+def review_burst_report(spark, folder):
+    """Movies whose new reviews in one load exceed three times their average over seven loads."""
+    return reports.review_burst_report(_raw(spark, folder).movie_reviews)
+
+
+def gold_key_audit(spark, folder):
+    """Key references of the star schema that lead nowhere, and keys that nothing uses."""
+    p = _p(spark, folder)
+    names = {name for child, _, parent in reports.GOLD_REFERENCES for name in (child, parent)}
+    return reports.gold_key_audit({name: getattr(p, name) for name in sorted(names)})
+
+
+def silver_change_report(spark, folder, since: datetime = datetime(2026, 12, 30, tzinfo=timezone.utc)):
+    """Rows of each silver table added, removed and changed by the loads from ``since`` on."""
+    lake = Lakehouse.scratch(spark, "changes")
+    raw = {n: _raw(spark, folder).table(n) for n in RAW_TABLES}
+    earlier = {n: df.filter(F.col("ingestion_datetime") < F.lit(since).cast("timestamp")) for n, df in raw.items()}
+    run_bronze_to_silver(lake, earlier)
+    keep_silver_snapshot(lake)
+    run_bronze_to_silver(lake, raw)
+    return reports.change_report(read_layer(lake, PREVIOUS_SILVER, SILVER_TABLES), read_layer(lake, "silver", SILVER_TABLES))
+
+
 # ---------------------------------------------------------------- retrieval
 # A question a catalogue assistant might ask, used for the runnable search example.
 SAMPLE_QUESTION = "filmes lançados em 2020 estrelado por Jebraxmais Geasnurjejeth com a maior receita"
@@ -451,11 +501,6 @@ def check_unique(spark, folder):
                          CHECK_CLOCK)
 
 
-def _silver_frames(p: MoviePipeline) -> dict[str, DataFrame]:
-    return {k: getattr(p, k) for k in ("silver_fx_daily", "silver_movies", "silver_financials", "silver_engagement",
-                                        "silver_reviews", "silver_genres", "silver_entities")}
-
-
 def silver_quality_suite_report(spark, folder):
     """Run the twelve silver checks over silver tables stored in a fresh lakehouse."""
     lake = Lakehouse.scratch(spark, "silver-suite")
@@ -487,11 +532,11 @@ def bronze_to_silver(spark, folder):
     return run_bronze_to_silver(lake, {n: _raw(spark, folder).table(n) for n in RAW_TABLES})
 
 
-def silver_to_gold(spark, folder):
+def silver_to_gold(spark, folder, as_of: date = CHECK_DATE):
     """Rebuild silver, then all gold tables together, answer the questions, report row counts."""
     lake = Lakehouse.scratch(spark, "silver-to-gold")
     run_bronze_to_silver(lake, {n: _raw(spark, folder).table(n) for n in RAW_TABLES}).collect()
-    return run_silver_to_gold(lake, CHECK_DATE)
+    return run_silver_to_gold(lake, as_of)
 
 
 # ---------------------------------------------------------------- sources

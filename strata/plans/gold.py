@@ -45,12 +45,9 @@ def movie_id_text(col: str = "id_filme"):
 
 # ---------------------------------------------------------------- dimensions
 def build_dim_movies(silver_movies: DataFrame) -> DataFrame:
-    """One row per silver work, keyed 1..N by id (NULL ids last); equal ids are ordered by
-    canonical key (when the input carries it) and then the remaining columns."""
-    order = [F.col("id_filme").asc_nulls_last()]
-    if "chave" in silver_movies.columns:
-        order.append(F.col("chave").asc_nulls_first())
-    order += [F.col(c).asc_nulls_first() for c in MOVIE_TIE_COLUMNS if c in silver_movies.columns]
+    """One row per silver work, keyed 1..N by id; equal ids are ordered by the remaining stored
+    columns, so every build from the same silver table gives the same keys. NULLs come last."""
+    order = [F.col(c).asc_nulls_last() for c in ["id_filme", *MOVIE_TIE_COLUMNS]]
     keyed = assign_dense_keys(silver_movies, order, "sk_movie_id")
     return enforce_schema(keyed.withColumn("id_filme", movie_id_text()), GOLD["dim_movies"], strict=False)
 

@@ -30,6 +30,7 @@ from strata.sources.quotes import land_quote_payloads
 log = logging.getLogger(__name__)
 
 RAW, SILVER, GOLD = "raw", "silver", "gold"
+PREVIOUS_SILVER = "silver_previous"
 STAMP = "ingestion_datetime"
 
 # Landing file of each raw feed table.
@@ -124,6 +125,12 @@ def bronze_to_silver(lake: Lakehouse, raw: Mapping[str, DataFrame], checked_at:
     return _counts(stored)
 
 
+def keep_silver_snapshot(lake: Lakehouse) -> None:
+    """Copy the stored silver tables aside, to compare the next run's tables with them."""
+    for table in SILVER_TABLES.values():
+        lake.overwrite(lake.read(SILVER, table), PREVIOUS_SILVER, table)
+
+
 # ---------------------------------------------------------------- silver -> gold
 ANSWERS = ("total_revenue", "top_popularity", "movies_per_genre", "revenue_ranking", "top_actors_recent",
            "top_companies_profit")

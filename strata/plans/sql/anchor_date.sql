@@ -17,10 +17,10 @@ movies_keyed AS (
          CASE WHEN upper(trim(tagline, ' ')) IN ('UNKNOWN', 'NÃO INFORMADO', 'NAO INFORMADO', 'NONE', 'N/A', 'NULL', '') THEN NULL ELSE trim(tagline, ' ') END AS frase_divulgacao, ingestion_datetime, chave
   FROM canon),
 dim AS (
-  SELECT row_number() OVER (ORDER BY id_filme ASC NULLS LAST, chave ASC NULLS FIRST, titulo ASC NULLS FIRST,
-           titulo_original ASC NULLS FIRST, data_lancamento ASC NULLS FIRST, ano_lancamento ASC NULLS FIRST,
-           duracao_minutos ASC NULLS FIRST, idioma_original ASC NULLS FIRST, status_filme ASC NULLS FIRST,
-           sinopse ASC NULLS FIRST, frase_divulgacao ASC NULLS FIRST, ingestion_datetime ASC NULLS FIRST) AS sk_movie_id,
+  SELECT row_number() OVER (ORDER BY id_filme ASC NULLS LAST, titulo ASC NULLS LAST,
+           titulo_original ASC NULLS LAST, data_lancamento ASC NULLS LAST, ano_lancamento ASC NULLS LAST,
+           duracao_minutos ASC NULLS LAST, idioma_original ASC NULLS LAST, status_filme ASC NULLS LAST,
+           sinopse ASC NULLS LAST, frase_divulgacao ASC NULLS LAST, ingestion_datetime ASC NULLS LAST) AS sk_movie_id,
          CAST(id_filme AS VARCHAR) AS id_filme, titulo, data_lancamento, ano_lancamento, duracao_minutos,
          idioma_original, status_filme, sinopse, ingestion_datetime
   FROM movies_keyed),

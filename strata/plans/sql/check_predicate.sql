@@ -1,7 +1,7 @@
 -- Reviews whose rating falls outside [0, 10] (a NULL rating passes).
 WITH sreviews AS (
   SELECT CASE WHEN regexp_full_match(regexp_replace(id, '^\s+|\s+$', '', 'g'), '[+-]?\d+(\.\d*)?') THEN TRY_CAST(regexp_extract(regexp_replace(id, '^\s+|\s+$', '', 'g'), '^([+-]?\d+)', 1) AS INTEGER) END AS id_filme, trim(nome, ' ') AS nome_usuario,
-         CASE WHEN (CASE WHEN regexp_full_match(regexp_replace(nota, '^\s+|\s+$', '', 'g'), '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?') THEN TRY_CAST(regexp_replace(nota, '^\s+|\s+$', '', 'g') AS DOUBLE) END) BETWEEN 0 AND 10 THEN (CASE WHEN regexp_full_match(regexp_replace(nota, '^\s+|\s+$', '', 'g'), '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?') THEN TRY_CAST(regexp_replace(nota, '^\s+|\s+$', '', 'g') AS DOUBLE) END) END AS nota_usuario,
+         CASE WHEN (CASE WHEN regexp_full_match(regexp_replace(nota, '^\s+|\s+$', '', 'g'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(regexp_replace(nota, '^\s+|\s+$', '', 'g') AS DOUBLE) END) BETWEEN 0 AND 10 THEN (CASE WHEN regexp_full_match(regexp_replace(nota, '^\s+|\s+$', '', 'g'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(regexp_replace(nota, '^\s+|\s+$', '', 'g') AS DOUBLE) END) END AS nota_usuario,
          CASE WHEN trim(comentario, ' ') IS NULL OR trim(comentario, ' ') = '' THEN 'Sem comentário'
               ELSE trim(comentario, ' ') END AS comentario_usuario,
          ingestion_datetime

@@ -62,19 +62,19 @@ movies_keyed AS (
          CASE WHEN upper(trim(tagline, ' ')) IN ('UNKNOWN', 'NÃO INFORMADO', 'NAO INFORMADO', 'NONE', 'N/A', 'NULL', '') THEN NULL ELSE trim(tagline, ' ') END AS frase_divulgacao, ingestion_datetime, chave
   FROM canon),
 dim AS (
-  SELECT row_number() OVER (ORDER BY id_filme ASC NULLS LAST, chave ASC NULLS FIRST, titulo ASC NULLS FIRST,
-           titulo_original ASC NULLS FIRST, data_lancamento ASC NULLS FIRST, ano_lancamento ASC NULLS FIRST,
-           duracao_minutos ASC NULLS FIRST, idioma_original ASC NULLS FIRST, status_filme ASC NULLS FIRST,
-           sinopse ASC NULLS FIRST, frase_divulgacao ASC NULLS FIRST, ingestion_datetime ASC NULLS FIRST) AS sk_movie_id,
+  SELECT row_number() OVER (ORDER BY id_filme ASC NULLS LAST, titulo ASC NULLS LAST,
+           titulo_original ASC NULLS LAST, data_lancamento ASC NULLS LAST, ano_lancamento ASC NULLS LAST,
+           duracao_minutos ASC NULLS LAST, idioma_original ASC NULLS LAST, status_filme ASC NULLS LAST,
+           sinopse ASC NULLS LAST, frase_divulgacao ASC NULLS LAST, ingestion_datetime ASC NULLS LAST) AS sk_movie_id,
          CAST(id_filme AS VARCHAR) AS id_filme, titulo, data_lancamento, ano_lancamento, duracao_minutos,
          idioma_original, status_filme, sinopse, ingestion_datetime
   FROM movies_keyed),
 eng AS (
   SELECT CASE WHEN regexp_full_match(regexp_replace(id, '^\s+|\s+$', '', 'g'), '[+-]?\d+(\.\d*)?') THEN TRY_CAST(regexp_extract(regexp_replace(id, '^\s+|\s+$', '', 'g'), '^([+-]?\d+)', 1) AS INTEGER) END AS id_filme,
-         CASE WHEN NOT shifted AND regexp_full_match(p, '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?')
+         CASE WHEN NOT shifted AND regexp_full_match(p, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
                AND TRY_CAST(p AS DOUBLE) >= 0 THEN TRY_CAST(p AS DOUBLE) END AS popularidade,
-         CASE WHEN (CASE WHEN regexp_full_match(replace(regexp_replace(vote_average, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?') THEN TRY_CAST(replace(regexp_replace(vote_average, '^\s+|\s+$', '', 'g'), ',', '.') AS DOUBLE) END) BETWEEN 0 AND 10 THEN (CASE WHEN regexp_full_match(replace(regexp_replace(vote_average, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?') THEN TRY_CAST(replace(regexp_replace(vote_average, '^\s+|\s+$', '', 'g'), ',', '.') AS DOUBLE) END) END AS nota_media_tmdb, CASE WHEN regexp_full_match(replace(regexp_replace(vote_count, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?\d+') AND TRY_CAST(replace(regexp_replace(vote_count, '^\s+|\s+$', '', 'g'), ',', '.') AS INTEGER) >= 0 THEN TRY_CAST(replace(regexp_replace(vote_count, '^\s+|\s+$', '', 'g'), ',', '.') AS INTEGER) END AS qtd_votos_tmdb,
-         CASE WHEN (CASE WHEN regexp_full_match(replace(regexp_replace(averageRating, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?') THEN TRY_CAST(replace(regexp_replace(averageRating, '^\s+|\s+$', '', 'g'), ',', '.') AS DOUBLE) END) BETWEEN 0 AND 10 THEN (CASE WHEN regexp_full_match(replace(regexp_replace(averageRating, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?') THEN TRY_CAST(replace(regexp_replace(averageRating, '^\s+|\s+$', '', 'g'), ',', '.') AS DOUBLE) END) END AS nota_media_imdb, CASE WHEN regexp_full_match(replace(regexp_replace(numVotes, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?\d+') AND TRY_CAST(replace(regexp_replace(numVotes, '^\s+|\s+$', '', 'g'), ',', '.') AS INTEGER) >= 0 THEN TRY_CAST(replace(regexp_replace(numVotes, '^\s+|\s+$', '', 'g'), ',', '.') AS INTEGER) END AS qtd_votos_imdb,
+         CASE WHEN (CASE WHEN regexp_full_match(replace(regexp_replace(vote_average, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(replace(regexp_replace(vote_average, '^\s+|\s+$', '', 'g'), ',', '.') AS DOUBLE) END) BETWEEN 0 AND 10 THEN (CASE WHEN regexp_full_match(replace(regexp_replace(vote_average, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(replace(regexp_replace(vote_average, '^\s+|\s+$', '', 'g'), ',', '.') AS DOUBLE) END) END AS nota_media_tmdb, CASE WHEN regexp_full_match(replace(regexp_replace(vote_count, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?\d+') AND TRY_CAST(replace(regexp_replace(vote_count, '^\s+|\s+$', '', 'g'), ',', '.') AS INTEGER) >= 0 THEN TRY_CAST(replace(regexp_replace(vote_count, '^\s+|\s+$', '', 'g'), ',', '.') AS INTEGER) END AS qtd_votos_tmdb,
+         CASE WHEN (CASE WHEN regexp_full_match(replace(regexp_replace(averageRating, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(replace(regexp_replace(averageRating, '^\s+|\s+$', '', 'g'), ',', '.') AS DOUBLE) END) BETWEEN 0 AND 10 THEN (CASE WHEN regexp_full_match(replace(regexp_replace(averageRating, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(replace(regexp_replace(averageRating, '^\s+|\s+$', '', 'g'), ',', '.') AS DOUBLE) END) END AS nota_media_imdb, CASE WHEN regexp_full_match(replace(regexp_replace(numVotes, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?\d+') AND TRY_CAST(replace(regexp_replace(numVotes, '^\s+|\s+$', '', 'g'), ',', '.') AS INTEGER) >= 0 THEN TRY_CAST(replace(regexp_replace(numVotes, '^\s+|\s+$', '', 'g'), ',', '.') AS INTEGER) END AS qtd_votos_imdb,
          ingestion_datetime
   FROM (
     SELECT *,

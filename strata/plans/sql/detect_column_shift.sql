@@ -14,6 +14,6 @@ f AS (
       AS shifted
   FROM t)
 SELECT popularity, vote_count, averageRating, numVotes,
-       CASE WHEN NOT shifted AND regexp_full_match(p, '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?')
+       CASE WHEN NOT shifted AND regexp_full_match(p, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
              AND TRY_CAST(p AS DOUBLE) >= 0 THEN TRY_CAST(p AS DOUBLE) END AS popularidade
 FROM f

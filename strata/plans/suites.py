@@ -9,48 +9,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.quality import check_predicates, check_unique, union_results
+from strata.plans.vocabulary import GOLD_TABLES, SILVER_TABLES
 
+# Columns whose values must not repeat, and the check's name in the log.
+UNIQUE = {
+    "silver_fx_daily": "data_cotacao",
+    "silver_movies": "id_filme",
+    "silver_financials": "id_filme",
+    "silver_engagement": "id_filme",
+    "dim_movies": "sk_movie_id",
+    "dim_genres": "sk_genre_id",
+    "dim_people": "sk_person_id",
+    "dim_companies": "sk_company_id",
+    "dim_reviews": "sk_review_id",
+    "fact_performance": "sk_movie_id",
+}
 
-def silver_quality_suite(tables: Mapping[str, DataFrame], checked_at: datetime | None = None) -> DataFrame:
-    """Twelve checks over the silver tables (keyed by builder name, e.g. ``silver_movies``).
-    Predicates of one table are evaluated in a single pass."""
-    t, c = tables, checked_at
-    results = [
-        check_unique(t["silver_fx_daily"], "silver.tb_cotacao_dolar", "unicidade_data_cotacao", ["data_cotacao"], c),
-        check_predicates(t["silver_fx_daily"], "silver.tb_cotacao_dolar",
-                         {"cotacao_compra_positiva": F.col("cotacao_compra") > 0}, c),
-        check_unique(t["silver_movies"], "silver.tb_info_filmes", "unicidade_id_filme", ["id_filme"], c),
-        check_predicates(t["silver_movies"], "silver.tb_info_filmes",
-                         {"titulo_obrigatorio": F.col("titulo").isNotNull()}, c),
-        check_unique(t["silver_financials"], "silver.tb_financeiro_filmes", "unicidade_id_filme", ["id_filme"], c),
-        check_predicates(t["silver_financials"], "silver.tb_financeiro_filmes", {
-            "lucro_consistente": F.col("lucro_usd").isNull()
-            | (F.col("lucro_usd") == F.col("receita_usd") - F.col("orcamento_usd"))}, c),
-        check_unique(t["silver_engagement"], "silver.tb_metricas_engajamento", "unicidade_id_filme", ["id_filme"], c),
-        check_predicates(t["silver_engagement"], "silver.tb_metricas_engajamento",
-                         {"faixa_nota_tmdb": F.col("nota_media_tmdb").between(0, 10)}, c),
-        check_predicates(t["silver_reviews"], "silver.tb_avaliacoes_usuarios", {
-            "faixa_nota_usuario": F.col("nota_usuario").between(0, 10),
-            "comentario_preenchido": F.col("comentario_usuario").isNotNull()}, c),
-        check_predicates(t["silver_genres"], "silver.tb_generos",
-                         {"genero_canonico_preenchido": F.col("nome_genero").isNotNull()}, c),
-        check_predicates(t["silver_entities"], "silver.tb_pessoas_empresas",
-                         {"nome_entidade_obrigatorio": F.col("nome_entidade").isNotNull()}, c),
-    ]
+
+def _rules(name: str) -> dict:
+    """Rules that every row of the table should meet."""
+    return {
+        "silver_fx_daily": {"cotacao_compra_positiva": F.col("cotacao_compra") > 0},
+        "silver_movies": {"titulo_obrigatorio": F.col("titulo").isNotNull()},
+        "silver_financials": {"lucro_consistente": F.col("lucro_usd").isNull()
+                              | (F.col("lucro_usd") == F.col("receita_usd") - F.col("orcamento_usd"))},
+        "silver_engagement": {"faixa_nota_tmdb": F.col("nota_media_tmdb").between(0, 10)},
+        "silver_reviews": {"faixa_nota_usuario": F.col("nota_usuario").between(0, 10),
+                           "comentario_preenchido": F.col("comentario_usuario").isNotNull()},
+        "silver_genres": {"genero_canonico_preenchido": F.col("nome_genero").isNotNull()},
+        "silver_entities": {"nome_entidade_obrigatorio": F.col("nome_entidade").isNotNull()},
+        "fact_performance": {"contagem_registros_valida": F.col("sk_movie_id").isNotNull()},
+    }.get(name, {})
+
+
+def table_checks(name: str, table: DataFrame, checked_at: datetime | None = None) -> DataFrame | None:
+    """The checks of one silver or gold table, by its builder name (``silver_movies``), or None if
+    it has none. The rules of a table are evaluated in a single pass."""
+    stored_name = f"silver.{SILVER_TABLES[name]}" if name in SILVER_TABLES else f"gold.{GOLD_TABLES[name]}"
+    results = []
+    if name in UNIQUE:
+        results.append(check_unique(table, stored_name, f"unicidade_{UNIQUE[name]}", [UNIQUE[name]], checked_at))
+    if rules := _rules(name):
+        results.append(check_predicates(table, stored_name, rules, checked_at))
     return union_results(results)
 
 
+def silver_quality_suite(tables: Mapping[str, DataFrame], checked_at: datetime | None = None) -> DataFrame:
+    """Twelve checks over the silver tables, keyed by builder name."""
+    return union_results([table_checks(name, tables[name], checked_at) for name in SILVER_TABLES])
+
+
 def gold_quality_suite(tables: Mapping[str, DataFrame], checked_at: datetime | None = None) -> DataFrame:
     """Seven checks: unique keys of the five dimensions, and unique, non-NULL fact keys."""
-    t, c = tables, checked_at
-    results = [
-        check_unique(t["dim_movies"], "gold.dim_movies", "unicidade_sk_movie_id", ["sk_movie_id"], c),
-        check_unique(t["dim_genres"], "gold.dim_genres", "unicidade_sk_genre_id", ["sk_genre_id"], c),
-        check_unique(t["dim_people"], "gold.dim_people", "unicidade_sk_person_id", ["sk_person_id"], c),
-        check_unique(t["dim_companies"], "gold.dim_companies", "unicidade_sk_company_id", ["sk_company_id"], c),
-        check_unique(t["dim_reviews"], "gold.dim_reviews", "unicidade_sk_review_id", ["sk_review_id"], c),
-        check_unique(t["fact_performance"], "gold.fact_movies_performance", "unicidade_sk_movie_id", ["sk_movie_id"], c),
-        check_predicates(t["fact_performance"], "gold.fact_movies_performance",
-                         {"contagem_registros_valida": F.col("sk_movie_id").isNotNull()}, c),
-    ]
-    return union_results(results)
+    results = [table_checks(name, tables[name], checked_at) for name in GOLD_TABLES]
+    return union_results([r for r in results if r is not None])

@@ -68,3 +68,4 @@ GOLD_TABLES = {
 RAW_TABLES = ("movies_info", "movies_financials", "movies_metrics", "credits_tags", "movie_reviews",
               "usd_quotes")
 QUALITY_LOG_TABLE = "tb_data_quality_log"
+HISTORY_TABLE = "tb_historico_filmes"

@@ -22,3 +22,11 @@ def test_list_command():
     lines = [line for line in done.stdout.splitlines() if line.strip()]
     assert any(line.startswith("silver_movies ") for line in lines)
     assert len(lines) == len(outputs())
+
+
+def test_windows_move_with_the_date(spark, small):
+    from datetime import date
+
+    from strata.__main__ import run_output
+    early, late = (run_output(spark, "anchor_date", small, as_of).first() for as_of in (date(2015, 6, 1), date(2020, 6, 1)))
+    assert early[0] <= date(2015, 6, 1) < late[0] <= date(2020, 6, 1)
