@@ -9,13 +9,12 @@ stopped mid-way resumes at the first unfinished stage.
 from __future__ import annotations
 
 import logging
-import threading
 import time
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans import gold, questions, silver
@@ -25,7 +24,8 @@ from strata.sources.csv_ingest import read_csv_feed, stamp_load
 from strata.sources.feeds import FEED_COLUMNS
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.landing import landing_manifest_audit, list_landing
-from strata.sources.quotes import land_quote_payloads
+from strata.sources.lease import run_lease
+from strata.sources.quotes import land_quote_payloads, request_window
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +70,10 @@ def read_quality_log(lake: Lakehouse, layer: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing -> raw
 def landing_to_bronze(lake: Lakehouse, landing_folder: str, quote_payloads: DataFrame,
-                      loaded_at: datetime | None = None) -> DataFrame:
+                      loaded_at: datetime | None = None, quote_window: tuple[date, date] | None = None) -> DataFrame:
     """Audit the landing folder (warn only), append each feed CSV as text with one load stamp,
-    and append the accepted quote rows (invalid responses go to a quarantine table).
+    and append the accepted quote rows (invalid responses go to a quarantine table), all or those
+    of the days in ``quote_window``.
 
     Called again with the same ``loaded_at``, it adds only the tables that the first call missed."""
     spark = lake.spark
@@ -84,7 +85,7 @@ def landing_to_bronze(lake: Lakehouse, landing_folder: str, quote_payloads: Data
         rows = read_csv_feed(spark, f"{landing_folder.rstrip('/')}/{file_name}", columns=FEED_COLUMNS[table])
         lake.append_load(stamp_load(rows, loaded_at), RAW, table, STAMP, loaded_at)
         appended[table] = lake.read(RAW, table).filter(F.col(STAMP) == F.lit(loaded_at).cast("timestamp"))
-    land_quote_payloads(lake, quote_payloads, loaded_at, RAW, QUOTE_TABLE, QUARANTINE_TABLE)
+    land_quote_payloads(lake, quote_payloads, loaded_at, RAW, QUOTE_TABLE, QUARANTINE_TABLE, window=quote_window)
     appended[QUOTE_TABLE] = lake.read(RAW, QUOTE_TABLE).filter(F.col(STAMP) == F.lit(loaded_at).cast("timestamp"))
     return _counts(appended, "rows_appended")
 
@@ -189,11 +190,6 @@ def silver_to_gold(lake: Lakehouse, as_of: date | None = None, checked_at: datet
 
 # ---------------------------------------------------------------- the daily run
 RUN_LOG = "tb_run_log"
-_RUN_LOCK = threading.Lock()
-
-
-class RunInProgress(RuntimeError):
-    """Raised when another daily run has started stages and not finished."""
 
 
 def _stage_log(lake: Lakehouse) -> DataFrame | None:
@@ -229,14 +225,12 @@ def run_stages(lake: Lakehouse, run_date: date, stages: Mapping[str, Callable[[]
     """Run ``stages`` in order, each only after the previous one succeeded.
 
     A failed stage is retried up to ``retries`` times. Stages already recorded as succeeded
-    for ``run_date`` are skipped, so a stopped run resumes where it stopped. Only one run
-    executes at a time in this process. ``stop_after`` ends the run after the named stage
-    (used to exercise resumption). Returns the union of the stages' (table_name, count)
-    outputs, the counts read as ``row_count``.
+    for ``run_date`` are skipped, so a stopped run resumes where it stopped. Only one run at a
+    time works in a lakehouse; others get ``RunInProgress``. ``stop_after`` ends the run after
+    the named stage (used to exercise resumption). Returns the union of the stages'
+    (table_name, count) outputs, the counts read as ``row_count``.
     """
-    if not _RUN_LOCK.acquire(blocking=False):
-        raise RunInProgress("a daily run is already executing")
-    try:
+    with run_lease(lake.spark, f"{lake.root}/run_lease"):
         run_id = uuid.uuid4().hex
         done = finished_stages(lake, run_date)
         outputs = []
@@ -265,20 +259,42 @@ def run_stages(lake: Lakehouse, run_date: date, stages: Mapping[str, Callable[[]
         for o in outputs:
             result = o if result is None else result.unionByName(o)
         return result
-    finally:
-        _RUN_LOCK.release()
 
 
 def daily_medallion_run(lake: Lakehouse, landing_folder: str, quote_payloads: DataFrame, run_date: date,
                         as_of: date | None = None, loaded_at: datetime | None = None,
-                        checked_at: datetime | None = None, stop_after: str | None = None) -> DataFrame:
+                        checked_at: datetime | None = None, stop_after: str | None = None,
+                        quote_window: tuple[date, date] | None = None) -> DataFrame:
     """Landing, cleansing and modelling in order for one run date.
 
-    All attempts of a run share one load time, so a retried or resumed landing adds no row twice."""
+    All attempts of a run share one load time, so a retried or resumed landing adds no row twice.
+    With a ``quote_window`` (first and last day), only quotes of those days are landed."""
     raw_tables = list(LANDING_FILES) + [QUOTE_TABLE]
     stages = {
-        "landing_to_bronze": lambda: landing_to_bronze(lake, landing_folder, quote_payloads, loaded_at or load_time(lake, run_date)),
+        "landing_to_bronze": lambda: landing_to_bronze(lake, landing_folder, quote_payloads, loaded_at or load_time(lake, run_date),
+                                                       quote_window),
         "bronze_to_silver": lambda: bronze_to_silver(lake, {t: lake.read(RAW, t) for t in raw_tables}, checked_at),
         "silver_to_gold": lambda: silver_to_gold(lake, as_of, checked_at),
     }
     return run_stages(lake, run_date, stages, stop_after=stop_after)
+
+
+def daily_run_for_window(lake: Lakehouse, landing_folder: str, quote_payloads: DataFrame, run_date: date,
+                         start: str | None = None, end: str | None = None, as_of: date | None = None,
+                         loaded_at: datetime | None = None) -> DataFrame:
+    """The daily run with the quotes of a requested period, and the rate and revenue it led to (one row).
+
+    ``start`` and ``end`` are ``MM-dd-yyyy`` texts; blank ones mean the last seven days in the quote
+    service's time zone. All money is converted at the last rate of the lakehouse, so a past period
+    is valued at its own rate in a lakehouse of its own. A finished ``run_date`` is not run again.
+    """
+    first, last = request_window(start, end, loaded_at)
+    counts = daily_medallion_run(lake, landing_folder, quote_payloads, run_date, as_of, loaded_at, quote_window=(first, last))
+
+    def rows_of(table: str) -> Column:
+        return F.max(F.when(F.col("table_name") == table, F.col("row_count")))
+
+    sizes = counts.agg(rows_of(QUOTE_TABLE).alias("quote_rows"), rows_of("silver_fx_daily").alias("rate_days"))
+    return sizes.select(F.lit(first).alias("start_date"), F.lit(last).alias("end_date"), "quote_rows", "rate_days",
+                        silver.latest_rate(lake.read(SILVER, SILVER_TABLES["silver_fx_daily"])).alias("latest_rate"),
+                        lake.read(GOLD, "answer_total_revenue").scalar().alias("receita_total_brl"))

@@ -46,35 +46,40 @@ def degrees_from_top_actor(bridge_person: DataFrame, dim_people: DataFrame) -> D
 def top_director_actor_pairs(bridge_person: DataFrame, dim_people: DataFrame, k: int = 20) -> DataFrame:
     """The k (director, actor) name pairs sharing the most movies, found without listing all pairs.
 
-    A pair shares at most as many movies as each member has, so pairs reaching a threshold T
-    only involve people with at least T movies. Starting from a high T, only those people's
-    credits are paired; once k pairs reach T, no unlisted pair can beat them and the answer is
-    exact. Otherwise T drops to a quarter (T = 1 pairs everything).
+    The pairs of the k busiest directors come first. If the k-th best of them shares T movies, the
+    answer only holds pairs that share at least T, and so only people with at least T movies: their
+    credits are paired in a second and last pass.
     """
     people = dim_people.filter(F.col("tipo_pessoa").isin(ACTOR, DIRECTOR)).select("sk_person_id", "nome_pessoa", "tipo_pessoa")
     credits = (bridge_person.select("sk_movie_id", "sk_person_id").join(people, "sk_person_id")
                .select("sk_movie_id", "nome_pessoa", "tipo_pessoa").distinct())
     per_name = credits.groupBy("nome_pessoa", "tipo_pessoa").agg(F.count(F.lit(1)).alias("__movies"))
-    credits = credits.join(per_name, ["nome_pessoa", "tipo_pessoa"])
-    credits = materialize(credits)
-    top = per_name.agg(F.max("__movies")).first()[0] or 0
-    threshold = max(int(top), 1)
-    while True:
-        busy = credits.filter(F.col("__movies") >= threshold)
-        directors = busy.filter(F.col("tipo_pessoa") == DIRECTOR).select("sk_movie_id", F.col("nome_pessoa").alias("director"))
-        actors = busy.filter(F.col("tipo_pessoa") == ACTOR).select("sk_movie_id", F.col("nome_pessoa").alias("actor"))
-        pairs = directors.join(actors, "sk_movie_id").groupBy("director", "actor").agg(
-            F.count_distinct("sk_movie_id").alias("movies"))
-        strong = materialize(pairs.filter(F.col("movies") >= threshold))
-        if threshold == 1 or strong.count() >= k:
-            return strong.orderBy(F.col("movies").desc(), "director", "actor").limit(k)
-        threshold = max(threshold // 4, 1)
-
-
-def approx_distinct_reviewers(silver_reviews: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Distinct reviewers per movie from HyperLogLog++ sketches merged map-side."""
+    credits = materialize(credits.join(per_name, ["nome_pessoa", "tipo_pessoa"]))
+    directors = credits.filter(F.col("tipo_pessoa") == DIRECTOR).withColumnRenamed("nome_pessoa", "director").drop("tipo_pessoa")
+    actors = credits.filter(F.col("tipo_pessoa") == ACTOR).withColumnRenamed("nome_pessoa", "actor").drop("tipo_pessoa")
+
+    def best_pairs(directors: DataFrame, actors: DataFrame) -> DataFrame:
+        pairs = directors.drop("__movies").join(actors.drop("__movies"), "sk_movie_id").groupBy("director", "actor").agg(
+            F.count(F.lit(1)).alias("movies"))
+        return pairs.orderBy(F.col("movies").desc(), "director", "actor").limit(k)
+
+    busiest = directors.select("director", "__movies").distinct().orderBy(F.col("__movies").desc(), "director").limit(k)
+    # ``busiest`` holds k names.
+    found = best_pairs(directors.join(F.broadcast(busiest.select("director")), "director", "left_semi"), actors).agg(
+        F.count(F.lit(1)).alias("pairs"), F.min("movies").alias("fewest")).first()
+    fewest = found.fewest if found.pairs == k else 1
+    return best_pairs(directors.filter(F.col("__movies") >= fewest), actors.filter(F.col("__movies") >= fewest))
+
+
+def approx_distinct_reviewers(silver_reviews: DataFrame, log_size: int = 13) -> DataFrame:
+    """Distinct reviewers per movie from HyperLogLog sketches merged map-side.
+
+    A sketch has at most ``2 ** log_size`` cells (about 1% error) and stays a short list for movies
+    with few reviewers. Names get a prefix because sketches pass over empty texts.
+    """
+    name = F.concat(F.lit("="), F.col("nome_usuario"))
     return silver_reviews.filter(F.col("id_filme").isNotNull()).groupBy("id_filme").agg(
-        F.approx_count_distinct("nome_usuario", relative_error).alias("reviewers_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, log_size)).alias("reviewers_est"))
 
 
 def approx_rating_median(silver_reviews: DataFrame, accuracy: int = 10000) -> DataFrame:

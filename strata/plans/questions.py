@@ -66,15 +66,16 @@ def movies_per_genre(bridge_genre: DataFrame, dim_genres: DataFrame) -> DataFram
 def revenue_ranking(fact: DataFrame, dim_movies: DataFrame, k: int = 10) -> DataFrame:
     """The k highest revenues with RANK() positions (ties share a rank and leave a gap).
 
-    The ``rank <= k`` filter lets Spark keep only the top ranks of each partition before the
-    single ranking partition, so that partition holds about k rows per input partition.
+    The k rows are chosen first and only they are ranked: every row with a higher revenue is
+    among them, so their ranks are those of the whole table, however many rows tie.
     """
+    by_title = [F.col("titulo").asc_nulls_last(), F.col("sk_movie_id").asc()]
     rows = (fact.filter(F.col("receita_usd").isNotNull())
             .select("sk_movie_id", "receita_usd", "receita_brl")
             .join(dim_movies.select("sk_movie_id", "titulo"), "sk_movie_id"))
-    ranked = rows.withColumn("posicao_ranking", F.rank().over(Window.orderBy(F.col("receita_usd").desc())))
-    ranked = ranked.filter(F.col("posicao_ranking") <= k)
-    return (ranked.orderBy("posicao_ranking", F.col("titulo").asc_nulls_last(), "sk_movie_id").limit(k)
+    top = rows.orderBy(F.col("receita_usd").desc(), *by_title).limit(k)
+    ranked = top.withColumn("posicao_ranking", F.rank().over(Window.orderBy(F.col("receita_usd").desc())))
+    return (ranked.orderBy("posicao_ranking", *by_title)
             .select(F.col("posicao_ranking").cast("int"), "titulo", "receita_usd", "receita_brl"))
 
 

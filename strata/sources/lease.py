@@ -1,0 +1,46 @@
+"""One active run per lakehouse, across processes and machines."""
+
+from __future__ import annotations
+
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class RunInProgress(RuntimeError):
+    """Raised when another run is active in the same lakehouse."""
+
+
+@contextmanager
+def run_lease(spark: SparkSession, folder: str, expires_seconds: float = 300.0) -> Iterator[None]:
+    """Hold the only lease in ``folder`` while the block runs, or raise ``RunInProgress``.
+
+    A lease is a numbered file that its run creates, renews while it works and removes at the end.
+    The file of a run that died is no longer renewed; once it has expired, the next run takes the
+    next number. Creating a file is atomic in HDFS and in object stores with conditional writes.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(root)
+    number, renewed = max(((int(f.getPath().getName()), f.getModificationTime()) for f in files.listStatus(root)), default=(0, 0))
+    own = hadoop.Path(root, str(number + 1))
+    if time.time() - renewed / 1000 < expires_seconds or not files.createNewFile(own):
+        raise RunInProgress(f"another run holds the lease in {folder}")
+    finished = threading.Event()
+
+    def renew() -> None:
+        while not finished.wait(expires_seconds / 5):
+            files.create(own, True).close()
+
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        renewal.join()
+        files.delete(own, False)

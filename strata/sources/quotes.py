@@ -87,19 +87,20 @@ def ingest_quote_payloads(payloads: DataFrame, id_col: str = "payload_id") -> tu
 
 def land_quote_payloads(lake, payloads: DataFrame, loaded_at=None, layer: str = "raw",
                         quotes_table: str = "usd_quotes", quarantine_table: str = "quote_quarantine",
-                        id_col: str = "payload_id") -> DataFrame:
+                        id_col: str = "payload_id", window: tuple[date, date] | None = None) -> DataFrame:
     """Append the valid responses' quote rows to the raw quote table with one load stamp, and
     the invalid responses (id and reason) to the quarantine table; returns the accepted rows
-    (payload_id, cotacaoCompra, dataHoraCotacao) as read back from the raw layer."""
+    (payload_id, cotacaoCompra, dataHoraCotacao) as read back from the raw layer. With a
+    ``window`` (first and last day), only quotes of those days are landed."""
     when = loaded_at or datetime.now(timezone.utc)
     quotes, rejected = ingest_quote_payloads(payloads, id_col)
-    stamped = stamp_load(quotes, when)
+    if window:
+        quotes = quotes.filter(quote_day("dataHoraCotacao").between(*map(F.lit, window)))
     stamp = "ingestion_datetime"
-    lake.append_load(stamped, layer, f"{quotes_table}_by_payload", stamp, when)
-    lake.append_load(stamped.drop(id_col), layer, quotes_table, stamp, when)
+    lake.append_load(stamp_load(quotes, when), layer, f"{quotes_table}_by_payload", stamp, when)
+    landed = lake.read(layer, f"{quotes_table}_by_payload").filter(F.col(stamp) == F.lit(when).cast("timestamp"))
+    lake.append_load(landed.drop(id_col), layer, quotes_table, stamp, when)
     lake.append_load(stamp_load(rejected, when), layer, quarantine_table, stamp, when)
-    landed = lake.read(layer, f"{quotes_table}_by_payload")
-    landed = landed.filter(F.col("ingestion_datetime") == F.lit(when).cast("timestamp"))
     return landed.select(id_col, "cotacaoCompra", "dataHoraCotacao")
 
 

@@ -24,11 +24,20 @@ def test_survivorship_is_reduced_before_the_shuffle(spark, small):
     assert "WindowGroupLimit" in before_exchange and "Partial" in before_exchange
 
 
-def test_ranked_top_k_keeps_k_per_partition_before_single_partition(spark, small):
+def test_ranking_takes_the_top_k_before_the_single_partition(spark, small):
     p = MoviePipeline.from_folder(spark, small, dt.date(2026, 12, 31))
     lines = plan(questions.revenue_ranking(p.fact_performance, p.dim_movies)).splitlines()
-    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "rank(" in line and "Partial" in line]
-    assert partial and "Exchange SinglePartition" in lines[partial[0] - 1]
+    window = [i for i, line in enumerate(lines) if "Window [rank(" in line][0]
+    below = [line for line in lines[window + 1:] if "Join" in line or "TakeOrderedAndProject(limit=10" in line]
+    assert "TakeOrderedAndProject" in below[0]
+
+
+def test_ranking_with_thousands_of_equal_revenues(spark):
+    fact = spark.range(5000).select(F.col("id").alias("sk_movie_id"), F.when(F.col("id") == 4999, 9).otherwise(7).alias("receita_usd"),
+                                    F.lit(1).alias("receita_brl"))
+    movies = spark.range(5000).select(F.col("id").alias("sk_movie_id"), F.format_string("%05d", 5000 - F.col("id")).alias("titulo"))
+    got = [(r.posicao_ranking, r.titulo) for r in questions.revenue_ranking(fact, movies).collect()]
+    assert got == [(1, "00001")] + [(2, f"{i:05d}") for i in range(2, 11)]
 
 
 def test_scans_read_only_needed_columns(spark, small):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
@@ -15,6 +16,7 @@ from strata.sources.csv_ingest import write_csv_feed
 from strata.sources.feeds import FEED_COLUMNS
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.landing import landing_manifest_audit, list_landing
+from strata.sources.lease import RunInProgress, run_lease
 from strata.streaming.merge import merge_load
 
 
@@ -77,3 +79,22 @@ def test_missing_column_is_refused(spark):
     from strata.plans.schemas import SILVER
     with pytest.raises(Exception):
         enforce_schema(spark.range(1), SILVER["silver_movies"])
+
+
+def test_one_run_at_a_time(spark, tmp_path):
+    with run_lease(spark, str(tmp_path)):
+        with pytest.raises(RunInProgress), run_lease(spark, str(tmp_path)):
+            pass
+    # Made up for the test: a run that died long ago left its lease behind.
+    (tmp_path / "7").touch()
+    os.utime(tmp_path / "7", (1, 1))
+    with run_lease(spark, str(tmp_path)):
+        assert (tmp_path / "8").exists()
+    assert (tmp_path / "7").exists() and not (tmp_path / "8").exists()
+
+
+def test_run_for_a_window_without_quotes_finishes(spark, small, landing):
+    payloads = spark.read.parquet(f"{small}/quote_payloads.parquet")
+    lake = Lakehouse.scratch(spark, "no-quotes")
+    result = jobs.daily_run_for_window(lake, landing, payloads, date(2026, 12, 31), "01-01-2020", "01-31-2020")
+    assert result.collect() == [(date(2020, 1, 1), date(2020, 1, 31), 0, 0, None, None)]
