@@ -124,7 +124,9 @@ def _similar(percent: int):
 def candidate_pairs(signed: DataFrame, percent: int) -> DataFrame:
     """Neighbours in the sorted orders: ``a`` < ``b`` and ``depth``, their shared prefixes summed over trees."""
     rows = signed.select("node", "n_shingles", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda i: F.substring(F.col("keys"), i * (4 * DEPTH) + 1, F.lit(4 * DEPTH)))).alias("tree", "key"))
-    ordered = rows.select("tree", "key", "node", "n_shingles").repartitionByRange("tree", "key", "node").sortWithinPartitions("tree", "key", "node")
+    # Equal keys stand in another order in every tree, so that each brings new neighbours.
+    order = ["tree", "key", "tie"]
+    ordered = rows.withColumn("tie", F.xxhash64("tree", "node")).repartitionByRange(*order).sortWithinPartitions(*order).select("tree", "key", "node", "n_shingles")
     return ordered.mapInArrow(lambda batches: _neighbours(batches, percent), "a long, b long, depth long").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
 
 
@@ -136,8 +138,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     form one class at once, so large groups of copies cost no pairs. Documents without words are
     linked with nothing. Links are confirmed in steps: each class with its most promising
     neighbour, then all candidates that would still join different groups, then the documents left
-    beside a group with the member that most others are linked to. Repeated ids count as
-    one document each row; other columns are ignored.
+    beside a group with the members that most others are linked to, until no group grows. Repeated
+    ids count as one document each row; other columns are ignored.
     """
     ship_library(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -164,14 +166,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = stored(connected_components(links, "a", "b"), "groups")
     more = confirmed(crossing(pairs, groups).join(first, ["a", "b"], "left_anti"))
     groups = stored(connected_components(groups.toDF("a", "b").union(more), "a", "b"), "groups")
-    # Whoever is next to a member of a group, but not linked to it, is held against the group's best-linked member too.
-    ends_of = links.union(more)
-    degrees = ends_of.select(F.col("a").alias("node")).union(ends_of.select("b")).groupBy("node").count()
-    hubs = groups.join(degrees, "node").groupBy("component").agg(F.max_by("node", F.struct("count", -F.col("node"))).alias("hub"))
-    apart = crossing(pairs, groups).select("a", "b", "group_a", "group_b")
-    tries = (apart.select(F.col("a").alias("x"), F.col("group_b").alias("component")).union(apart.select("b", "group_a")).distinct().join(hubs, "component")
-             .select(F.least("x", "hub").alias("a"), F.greatest("x", "hub").alias("b")).distinct())
-    groups = connected_components(groups.toDF("a", "b").union(confirmed(tries)), "a", "b")
+    # Whoever is next to a member of a group, but not linked to it, is held against the best-linked
+    # member of the group and the best-linked one beside that neighbour, until no group grows. Copies
+    # of one text that are less like each other than like the text are found this way.
+    links, tried = links.union(more), pairs.select("a", "b")
+    while True:
+        ends_of = links.union(links.select("b", "a")).toDF("node", "other")
+        degrees = stored(ends_of.groupBy("node").count(), "degrees")
+        hubs = groups.join(degrees, "node").groupBy("component").agg(F.max_by("node", F.struct("count", -F.col("node"))).alias("hub"))
+        beside = ends_of.join(degrees.toDF("other", "count"), "other").groupBy("node").agg(F.max_by("other", F.struct("count", -F.col("other"))).alias("hub"))
+        apart = stored(crossing(pairs, groups).select("a", "b", "group_a", "group_b"), "apart")
+        by_group = apart.select(F.col("a").alias("x"), F.col("group_b").alias("component")).union(apart.select("b", "group_a")).distinct().join(hubs, "component")
+        by_member = apart.select(F.col("a").alias("x"), F.col("b").alias("node")).union(apart.select("b", "a")).join(beside, "node")
+        tries = by_group.select("x", "hub").union(by_member.select("x", "hub")).select(F.least("x", "hub").alias("a"), F.greatest("x", "hub").alias("b")).distinct()
+        tries = stored(tries.join(tried, ["a", "b"], "left_anti"), "tries")
+        found = confirmed(tries)
+        if found.isEmpty():
+            break
+        groups = stored(connected_components(groups.toDF("a", "b").union(found), "a", "b"), "groups")
+        links, tried = links.union(found), tried.union(tries)
     members = classes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return (signed.select("doc_id", "n_shingles", "digest").join(members, "digest", "left")

@@ -56,6 +56,29 @@ def test_a_large_group_of_near_copies_is_found_whole(spark):
     assert got.filter("kept").count() == 1
 
 
+def test_copies_that_are_only_like_their_base_form_one_group(spark):
+    base, pick, rows = prose(4, 130), random.Random(5), [(0, " ".join(prose(4, 130)))]
+    for i in range(1, 10_001):
+        words = list(base)
+        for place in pick.sample(range(130), 3):
+            words[place] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    sets = [set(near_duplicates.shingles(text).tolist()) for _, text in rows]
+    linked = [i for i, own in enumerate(sets) if len(own & sets[0]) >= 0.75 * len(own | sets[0])]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).toPandas().set_index("doc_id")
+    assert len(linked) > 9000 and (got.component_id[linked] == 0).all()
+
+
+def test_a_group_grows_until_nobody_beside_it_is_linked(spark, monkeypatch):
+    # Each copy is like the base only, and only the first one stands beside it.
+    base = prose(4, 130)
+    rows = [(0, " ".join(base))] + [(i, " ".join("edit" if place in (15 * i, 15 * i + 6, 15 * i + 12) else word for place, word in enumerate(base))) for i in range(1, 5)]
+    chain = spark.createDataFrame([(i, i + 1, 20) for i in range(4)], "a long, b long, depth long")
+    monkeypatch.setattr(near_duplicates, "candidate_pairs", lambda signed, percent: chain)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in got.collect()} == {0}
+
+
 def test_mix_meets_targets(spark, docs, nothing):
     rows = [(i, "w " * (1 + i % 7), ["a", "b", None][i % 3] if i % 9 else "tiny") for i in range(3000)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
