@@ -4,7 +4,8 @@ Lines are parsed into a tree of fixed depth, as log parsers do: first by their n
 words, then by their leading words, where a word that holds a digit counts as a variable
 field. Below that the rest of the line is cut into four segments. Two lines share a template
 if all segments are equal, or, for lines long enough, all but one: the odd segment then holds
-the variable field. Templates found in enough documents are boilerplate.
+the variable field. Templates found in enough documents are boilerplate. Lines in which variable
+fields outnumber the other words, as rows of a table do, are alike only if their text is equal.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from strata.llm.storage import stored
 
 LEADING_WORDS = 2
 SEGMENTS = 4
+FIELD = "<*>"
 
 # Anchored at the start of a word and without backtracking, so that very long words take linear time.
 _VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
@@ -24,18 +26,21 @@ _BLANKS = r"[\x20\x09-\x0D]+"
 
 def line_words(line: Column) -> Column:
     """The words of a line in lower case, each word with a digit replaced by one mark."""
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), _VARIABLE, "<*>"), _BLANKS, " ")), " ")
+    return F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), _VARIABLE, FIELD), _BLANKS, " ")), " ")
 
 
-def line_templates(words: Column, min_words: int, min_words_variable: int) -> Column:
-    """Hashes of the templates that a line belongs to; none for lines under ``min_words`` words."""
+def line_templates(line: Column, words: Column, min_words: int, min_words_variable: int) -> Column:
+    """Hashes of the templates that a line with these ``line_words`` belongs to; none for lines under ``min_words`` words."""
     n = F.size(words)
+    mostly_fields = 2 * F.size(F.array_remove(words, FIELD)) < n
+    text = F.xxhash64(F.trim(F.regexp_replace(line, _BLANKS, " ")))
     step = F.ceil((n - LEADING_WORDS) / SEGMENTS).cast("int")
     lead = F.xxhash64(n, F.slice(words, 1, LEADING_WORDS))
     parts = [F.xxhash64(F.slice(words, F.lit(LEADING_WORDS + 1) + step * i, step)) for i in range(SEGMENTS)]
     whole = F.xxhash64(lead, *parts)
     open_one = [F.xxhash64(lead, F.lit(i), *[p for j, p in enumerate(parts) if j != i]) for i in range(SEGMENTS)]
-    return (F.when(n >= max(min_words_variable, LEADING_WORDS + SEGMENTS), F.array(whole, *open_one))
+    return (F.when((n >= min_words) & mostly_fields, F.array(text))
+            .when(n >= max(min_words_variable, LEADING_WORDS + SEGMENTS), F.array(whole, *open_one))
             .when(n >= max(min_words, LEADING_WORDS + 1), F.array(whole)).otherwise(F.array().cast("array<bigint>")))
 
 
@@ -49,7 +54,7 @@ def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "value"))
     found = (lines.withColumn("words", line_words(F.col("value")))
-             .select("doc_id", "line", F.explode(line_templates(F.col("words"), min_words, min_words_variable)).alias("template")))
+             .select("doc_id", "line", F.explode(line_templates(F.col("value"), F.col("words"), min_words, min_words_variable)).alias("template")))
     found = stored(found, "line-templates")
     recurring = (found.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
                  .groupBy("template").agg(F.count("one").alias("docs"), F.min("doc_id").alias("first_doc"))

@@ -121,6 +121,12 @@ def test_recurring_lines(spark, docs, nothing):
     assert line_templates.drop_recurring_lines(nothing).count() == 0
 
 
+def test_rows_of_numbers_recur_only_as_equal_text(spark):
+    rows = [(i, f"{i} {i * 7} {i + 1900}\nrow{i} {i + 3} {i * i}\n7 8 9") for i in range(5)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [rows[0][1]] + [text.removesuffix("\n7 8 9") for _, text in rows[1:]]
+
+
 @pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the rank file in TOKENIZER_DIR")
 def test_token_ids(docs, nothing):
     with open(RANKS, "rb") as file:
