@@ -45,20 +45,24 @@ def line_templates(line: Column, words: Column, min_words: int, min_words_variab
 
 
 def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_docs: int = 3,
-                    min_words: int = 3, min_words_variable: int = 12) -> DataFrame:
+                    min_words: int = 3, min_words_variable: int = 12, min_docs_long: int = 2, min_words_long: int = 50) -> DataFrame:
     """Lines whose template occurs in at least ``min_docs`` documents.
 
+    For lines of ``min_words_long`` words or more ``min_docs_long`` documents are enough, as two
+    authors do not write the same long passage by chance.
+
     Returns ``doc_id`` and ``lines``, the sorted positions (from 0) of the lines to drop. The
     document with the smallest id among those that carry a template keeps its lines, so of a
     group of copied documents one stays whole. Documents without such lines have no row.
     """
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "value"))
+    least = F.when(F.size("words") >= min_words_long, min_docs_long).otherwise(min_docs).alias("least")
     found = (lines.withColumn("words", line_words(F.col("value")))
-             .select("doc_id", "line", F.explode(line_templates(F.col("value"), F.col("words"), min_words, min_words_variable)).alias("template")))
+             .select("doc_id", "line", least, F.explode(line_templates(F.col("value"), F.col("words"), min_words, min_words_variable)).alias("template")))
     found = stored(found, "line-templates")
-    recurring = (found.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
-                 .groupBy("template").agg(F.count("one").alias("docs"), F.min("doc_id").alias("first_doc"))
-                 .filter(F.col("docs") >= min_docs).drop("docs"))
+    recurring = (found.groupBy("template", "doc_id").agg(F.min("least").alias("least"))
+                 .groupBy("template").agg(F.count("least").alias("docs"), F.min("doc_id").alias("first_doc"), F.min("least").alias("least"))
+                 .filter("docs >= least").select("template", "first_doc"))
     dropped = found.join(recurring, "template").filter(F.col("doc_id") != F.col("first_doc"))
     return dropped.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 

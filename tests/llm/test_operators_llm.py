@@ -127,6 +127,13 @@ def test_rows_of_numbers_recur_only_as_equal_text(spark):
     assert [r.text for r in got] == [rows[0][1]] + [text.removesuffix("\n7 8 9") for _, text in rows[1:]]
 
 
+def test_two_documents_are_enough_for_a_long_line(spark):
+    long, short = " ".join(prose(7, 60)), " ".join(prose(8, 10))
+    rows = [(i, f"{long}\n{short}\n{' '.join(prose(200 + i, 15))}") for i in range(2)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [rows[0][1], rows[1][1].removeprefix(f"{long}\n")]
+
+
 @pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the rank file in TOKENIZER_DIR")
 def test_token_ids(docs, nothing):
     with open(RANKS, "rb") as file:
