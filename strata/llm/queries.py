@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, language_model, line_templates, mixing, near_duplicates, permutation_index, site_quality, syncmers, toxicity
+from strata.llm import byte_bpe, jaccard_join, language_model, line_templates, mixing, near_duplicates, permutation_index, site_quality, syncmers, toxicity
 
 RANKS = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.5
@@ -65,3 +65,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     return line_templates.drop_recurring_lines(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group that similarity of at least 0.9 in its three-word runs links it to."""
+    return jaccard_join.similarity_groups(_table(spark, folder, "documents"))
