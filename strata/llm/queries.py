@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, jaccard_join, language_model, line_templates, mixing, near_duplicates, permutation_index, site_quality, syncmers, toxicity
+from strata.llm import byte_bpe, jaccard_join, language_model, line_templates, mixing, near_duplicates, permutation_index, site_quality, syncmers, token_alignment, toxicity
 
 RANKS = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOXIC_FROM = 0.5
 
 
@@ -70,3 +71,9 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group that similarity of at least 0.9 in its three-word runs links it to."""
     return jaccard_join.similarity_groups(_table(spark, folder, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their pairs are."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_LEVEL, PIECES))
+    return token_alignment.align_tokenizers(_table(spark, folder, "documents"), *files)
