@@ -9,7 +9,6 @@ stopped mid-way resumes at the first unfinished stage.
 from __future__ import annotations
 
 import logging
-import time
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import date, datetime, timedelta, timezone
@@ -18,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans import gold, questions, silver
+from strata.plans.erasure import REVIEW_TABLE, without_erased
 from strata.plans.suites import gold_quality_suite, silver_quality_suite
 from strata.plans.vocabulary import GOLD_TABLES, QUALITY_LOG_TABLE, SILVER_TABLES
 from strata.sources.csv_ingest import read_csv_feed, stamp_load
 from strata.sources.feeds import FEED_COLUMNS
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.landing import landing_manifest_audit, list_landing
-from strata.sources.lease import run_lease
 from strata.sources.quotes import land_quote_payloads, request_window
 
 log = logging.getLogger(__name__)
@@ -75,7 +74,8 @@ def landing_to_bronze(lake: Lakehouse, landing_folder: str, quote_payloads: Data
     and append the accepted quote rows (invalid responses go to a quarantine table), all or those
     of the days in ``quote_window``.
 
-    Called again with the same ``loaded_at``, it adds only the tables that the first call missed."""
+    Reviews of people who had theirs erased are left out. Called again with the same ``loaded_at``,
+    it replaces what an interrupted call left of the load."""
     spark = lake.spark
     loaded_at = loaded_at or _now()
     lake.namespace(RAW)
@@ -83,7 +83,9 @@ def landing_to_bronze(lake: Lakehouse, landing_folder: str, quote_payloads: Data
     appended: dict[str, DataFrame] = {}
     for table, file_name in LANDING_FILES.items():
         rows = read_csv_feed(spark, f"{landing_folder.rstrip('/')}/{file_name}", columns=FEED_COLUMNS[table])
-        lake.append_load(stamp_load(rows, loaded_at), RAW, table, STAMP, loaded_at)
+        if table == REVIEW_TABLE:
+            rows = without_erased(lake, rows)
+        lake.write_load(stamp_load(rows, loaded_at), RAW, table, STAMP)
         appended[table] = lake.read(RAW, table).filter(F.col(STAMP) == F.lit(loaded_at).cast("timestamp"))
     land_quote_payloads(lake, quote_payloads, loaded_at, RAW, QUOTE_TABLE, QUARANTINE_TABLE, window=quote_window)
     appended[QUOTE_TABLE] = lake.read(RAW, QUOTE_TABLE).filter(F.col(STAMP) == F.lit(loaded_at).cast("timestamp"))
@@ -220,45 +222,30 @@ def load_time(lake: Lakehouse, run_date: date, stage: str = "landing_to_bronze")
     return _now() if started is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=started)
 
 
-def run_stages(lake: Lakehouse, run_date: date, stages: Mapping[str, Callable[[], DataFrame]],
-               retries: int = 2, retry_wait_seconds: float = 0.0, stop_after: str | None = None) -> DataFrame:
+def run_stages(lake: Lakehouse, run_date: date, stages: Mapping[str, Callable[[], DataFrame]], stop_after: str | None = None) -> DataFrame:
     """Run ``stages`` in order, each only after the previous one succeeded.
 
-    A failed stage is retried up to ``retries`` times. Stages already recorded as succeeded
-    for ``run_date`` are skipped, so a stopped run resumes where it stopped. Only one run at a
-    time works in a lakehouse; others get ``RunInProgress``. ``stop_after`` ends the run after
-    the named stage (used to exercise resumption). Returns the union of the stages'
-    (table_name, count) outputs, the counts read as ``row_count``.
+    Stages already recorded as succeeded for ``run_date`` are skipped, so a run that is started again
+    after a failure goes on where it stopped. Retries, and that only one run at a time works in a
+    lakehouse, are settings of the job scheduler. ``stop_after`` ends the run after the named stage.
+    Returns the union of the stages' (table_name, count) outputs, the counts read as ``row_count``.
     """
-    with run_lease(lake.spark, f"{lake.root}/run_lease"):
-        run_id = uuid.uuid4().hex
-        done = finished_stages(lake, run_date)
-        outputs = []
-        for stage, action in stages.items():
-            if stage in done:
-                log.info("stage %s already finished for %s; skipping", stage, run_date)
-            else:
-                for attempt in range(retries + 1):
-                    _record(lake, run_date, run_id, stage, "started")
-                    try:
-                        result = action()
-                        lake.overwrite(result, RAW, f"stage_output_{stage}")
-                        _record(lake, run_date, run_id, stage, "succeeded")
-                        break
-                    except Exception:
-                        _record(lake, run_date, run_id, stage, "failed")
-                        log.exception("stage %s failed (attempt %d)", stage, attempt + 1)
-                        if attempt == retries:
-                            raise
-                        time.sleep(retry_wait_seconds)
-            out = lake.read(RAW, f"stage_output_{stage}")
-            outputs.append(out.select("table_name", F.col(out.columns[1]).alias("row_count")))
-            if stage == stop_after:
-                break
-        result = None
-        for o in outputs:
-            result = o if result is None else result.unionByName(o)
-        return result
+    run_id = uuid.uuid4().hex
+    done = finished_stages(lake, run_date)
+    result = None
+    for stage, action in stages.items():
+        if stage in done:
+            log.info("stage %s already finished for %s; skipping", stage, run_date)
+        else:
+            _record(lake, run_date, run_id, stage, "started")
+            lake.overwrite(action(), RAW, f"stage_output_{stage}")
+            _record(lake, run_date, run_id, stage, "succeeded")
+        output = lake.read(RAW, f"stage_output_{stage}")
+        counts = output.select("table_name", F.col(output.columns[1]).alias("row_count"))
+        result = counts if result is None else result.unionByName(counts)
+        if stage == stop_after:
+            break
+    return result
 
 
 def daily_medallion_run(lake: Lakehouse, landing_folder: str, quote_payloads: DataFrame, run_date: date,

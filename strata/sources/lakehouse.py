@@ -4,10 +4,8 @@ own sinks (Parquet by default), full-snapshot overwrite or append-only history."
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.session import scratch_root
 
@@ -68,15 +66,20 @@ class Lakehouse:
         df.write.format(self.fmt).mode("append").saveAsTable(self.name(layer, table))
         return self.name(layer, table)
 
-    def append_load(self, df: DataFrame, layer: str, table: str, stamp: str, loaded_at: datetime) -> str:
-        """Append one load whose rows all carry ``loaded_at`` in ``stamp``, unless it is there already.
+    def write_load(self, df: DataFrame, layer: str, table: str, stamp: str) -> str:
+        """Add one load, whose rows all have the same ``stamp``, as a partition of its own.
 
-        An append is committed as a whole, so a retried run finds each of its loads either complete
-        or missing, and adds only what is missing. A new run has a new load time and always appends.
+        The partition is replaced if it exists, so a retried run ends with exactly the load's rows
+        whatever an interrupted attempt left behind. Other loads are not touched.
         """
-        if self.exists(layer, table) and not self.read(layer, table).filter(F.col(stamp) == F.lit(loaded_at).cast("timestamp")).isEmpty():
-            return self.name(layer, table)
-        return self.append(df, layer, table)
+        self.namespace(layer)
+        if not self.exists(layer, table):
+            # The option stays with the table: overwriting replaces only partitions that get rows.
+            empty = df.filter("false").write.format(self.fmt).partitionBy(stamp).option("partitionOverwriteMode", "dynamic")
+            empty.mode("ignore").saveAsTable(self.name(layer, table))
+        columns = self.read(layer, table).columns
+        df.select(*columns).write.mode("overwrite").insertInto(self.name(layer, table))
+        return self.name(layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))

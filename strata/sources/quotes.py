@@ -97,10 +97,10 @@ def land_quote_payloads(lake, payloads: DataFrame, loaded_at=None, layer: str =
     if window:
         quotes = quotes.filter(quote_day("dataHoraCotacao").between(*map(F.lit, window)))
     stamp = "ingestion_datetime"
-    lake.append_load(stamp_load(quotes, when), layer, f"{quotes_table}_by_payload", stamp, when)
+    lake.write_load(stamp_load(quotes, when), layer, f"{quotes_table}_by_payload", stamp)
     landed = lake.read(layer, f"{quotes_table}_by_payload").filter(F.col(stamp) == F.lit(when).cast("timestamp"))
-    lake.append_load(landed.drop(id_col), layer, quotes_table, stamp, when)
-    lake.append_load(stamp_load(rejected, when), layer, quarantine_table, stamp, when)
+    lake.write_load(landed.drop(id_col), layer, quotes_table, stamp)
+    lake.write_load(stamp_load(rejected, when), layer, quarantine_table, stamp)
     return landed.select(id_col, "cotacaoCompra", "dataHoraCotacao")
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +11,10 @@ from strata.operators.contracts import enforce_schema
 from strata.operators.graph import connected_components
 from strata.plans import jobs
 from strata.plans.retrieval import search
-from strata.sources.csv_ingest import write_csv_feed
+from strata.sources.csv_ingest import read_csv_feed, stamp_load, write_csv_feed
 from strata.sources.feeds import FEED_COLUMNS
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.landing import landing_manifest_audit, list_landing
-from strata.sources.lease import RunInProgress, run_lease
 from strata.streaming.merge import merge_load
 
 
@@ -28,25 +26,36 @@ def landing(spark, small, tmp_path):
 
 
 @pytest.mark.parametrize("failing", ["movies_info", "movie_reviews", "usd_quotes"])
-def test_retried_landing_adds_no_row_twice(spark, small, landing, monkeypatch, failing):
+def test_a_half_written_load_is_replaced_by_the_retry(spark, small, landing, monkeypatch, failing):
     payloads = spark.read.parquet(f"{small}/quote_payloads.parquet")
-    lake, append, failed = Lakehouse.scratch(spark, "retry"), Lakehouse.append, []
+    lake, write, failed = Lakehouse.scratch(spark, "retry"), Lakehouse.write_load, []
 
-    def fail_once(self, df, layer, table):
-        name = append(self, df, layer, table)
+    def fail_once(self, df, layer, table, stamp):
         if table == failing and not failed:
             failed.append(table)
-            raise OSError("made up for the test: the stage stops after this table")
-        return name
+            # Made up for the test: the attempt stops when some of the load's files are in place.
+            write(self, df.limit(7), layer, table, stamp)
+            raise OSError("stopped")
+        return write(self, df, layer, table, stamp)
 
-    monkeypatch.setattr(Lakehouse, "append", fail_once)
+    monkeypatch.setattr(Lakehouse, "write_load", fail_once)
     day = date(2026, 12, 31)
     stages = {"landing_to_bronze": lambda: jobs.landing_to_bronze(lake, landing, payloads, jobs.load_time(lake, day))}
+    with pytest.raises(OSError, match="stopped"):
+        jobs.run_stages(lake, day, stages)
     jobs.run_stages(lake, day, stages)
-    assert failed
-    for table in jobs.LANDING_FILES:
-        assert lake.read("raw", table).count() == 30
-    assert lake.read("raw", "usd_quotes").count() == lake.read("raw", "usd_quotes_by_payload").count()
+    for table, file_name in jobs.LANDING_FILES.items():
+        source = read_csv_feed(spark, f"{landing}/{file_name}", FEED_COLUMNS[table])
+        landed = lake.read("raw", table).select(*FEED_COLUMNS[table])
+        assert landed.exceptAll(source).isEmpty() and source.exceptAll(landed).isEmpty()
+    assert lake.read("raw", "usd_quotes").count() == lake.read("raw", "usd_quotes_by_payload").count() > 7
+
+
+def test_a_new_load_leaves_earlier_ones(spark):
+    lake, rows = Lakehouse.scratch(spark, "loads"), spark.createDataFrame([("a",), (None,)], "id string")
+    for day in (1, 2, 2):
+        lake.write_load(stamp_load(rows, datetime(2027, 1, day, 9, 0, 0, 123456, tzinfo=timezone.utc)), "raw", "feed", "ingestion_datetime")
+    assert lake.read("raw", "feed").groupBy("ingestion_datetime").count().select("count").collect() == [(2,), (2,)]
 
 
 def test_landed_folders_of_parts_are_present(spark, landing):
@@ -81,18 +90,6 @@ def test_missing_column_is_refused(spark):
         enforce_schema(spark.range(1), SILVER["silver_movies"])
 
 
-def test_one_run_at_a_time(spark, tmp_path):
-    with run_lease(spark, str(tmp_path)):
-        with pytest.raises(RunInProgress), run_lease(spark, str(tmp_path)):
-            pass
-    # Made up for the test: a run that died long ago left its lease behind.
-    (tmp_path / "7").touch()
-    os.utime(tmp_path / "7", (1, 1))
-    with run_lease(spark, str(tmp_path)):
-        assert (tmp_path / "8").exists()
-    assert (tmp_path / "7").exists() and not (tmp_path / "8").exists()
-
-
 def test_run_for_a_window_without_quotes_finishes(spark, small, landing):
     payloads = spark.read.parquet(f"{small}/quote_payloads.parquet")
     lake = Lakehouse.scratch(spark, "no-quotes")
