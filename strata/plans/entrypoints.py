@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import timeseries
 from strata.operators.reshape import unpivot_tagged
-from strata.plans import audits, gold, network, questions, reports, retrieval, rules, silver
+from strata.plans import audits, gold, movement, network, questions, reports, retrieval, rules, silver
 from strata.operators.quality import check_predicate as _check_predicate
 from strata.operators.quality import check_unique as _check_unique
 from strata.plans.jobs import PREVIOUS_SILVER, append_quality_log, keep_silver_snapshot, read_layer, read_quality_log
@@ -584,3 +584,10 @@ def financials_merge_upsert(spark, folder):
 def movies_merge_upsert(spark, folder):
     """Merge the catalogue feed load by load into the canonical movie table."""
     return movies_merge(spark, _raw(spark, folder).movies_info, scratch_root(spark, "movies-merge"))
+
+
+# ---------------------------------------------------------------- across runs
+def revenue_movement_by_run(spark, folder):
+    """Total revenue after every daily run, with the parts of its change due to the rate and to data."""
+    raw = _raw(spark, folder)
+    return movement.revenue_movement_by_run(raw.movies_info, raw.movies_financials, raw.movies_metrics, raw.usd_quotes)
