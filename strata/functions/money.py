@@ -14,11 +14,10 @@ def convert_currency(amount: Column, rate: Column, target_type: str = MONEY) ->
     return F.round(F.try_multiply(amount, rate), 2).try_cast(target_type)
 
 
-def safe_percentage(numerator: Column, denominator: Column, scale_factor: int = 100,
-                    target_type: str = MONEY) -> Column:
-    """numerator / denominator x scale_factor, only when both exist and denominator > 0."""
-    ratio = F.try_divide(F.try_multiply(numerator, F.lit(scale_factor)), denominator)
-    return F.when(numerator.isNotNull() & (denominator > 0), F.round(ratio, 2).try_cast(target_type))
+def safe_percentage(part: Column, whole: Column) -> Column:
+    """``part`` in percent of ``whole``, two places; NULL unless ``whole`` is positive."""
+    percent = F.round(F.try_divide(F.try_multiply(part, F.lit(100)), whole), 2).try_cast(MONEY)
+    return F.when(whole > 0, percent)
 
 
 def format_money(amount: Column, prefix: str = "US$ ", fallback: str = "valor não informado") -> Column:

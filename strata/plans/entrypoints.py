@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import timeseries
 from strata.operators.reshape import unpivot_tagged
-from strata.plans import audits, gold, movement, network, questions, reports, retrieval, rules, silver
+from strata.plans import audits, gold, movement, network, people, questions, refresh, registry, reports, retrieval, rules, silver
 from strata.operators.quality import check_predicate as _check_predicate
 from strata.operators.quality import check_unique as _check_unique
 from strata.plans.jobs import PREVIOUS_SILVER, append_quality_log, keep_silver_snapshot, read_layer, read_quality_log
@@ -591,3 +591,47 @@ def revenue_movement_by_run(spark, folder):
     """Total revenue after every daily run, with the parts of its change due to the rate and to data."""
     raw = _raw(spark, folder)
     return movement.revenue_movement_by_run(raw.movies_info, raw.movies_financials, raw.movies_metrics, raw.usd_quotes)
+
+
+def stable_movie_keys(spark, folder):
+    """Every work with a key that later loads never change, and the id and title kept for it."""
+    info = _raw(spark, folder).movies_info
+    return registry.described_keys(registry.register_movies(Lakehouse.scratch(spark, "keys"), info), info)
+
+
+def gold_refresh_from_changes(spark, folder, since: datetime = datetime(2026, 12, 30, tzinfo=timezone.utc)):
+    """The performance fact with lasting movie keys, refreshed from what the loads from ``since`` on changed."""
+    lake = Lakehouse.scratch(spark, "refresh")
+    raw = {n: _raw(spark, folder).table(n) for n in RAW_TABLES}
+    earlier = {n: df.filter(F.col("ingestion_datetime") < F.lit(since).cast("timestamp")) for n, df in raw.items()}
+    for loads in (earlier, raw):
+        run_bronze_to_silver(lake, loads)
+        refresh.refresh_gold(lake, loads["movies_info"], registry.register_movies(lake, loads["movies_info"]))
+        keep_silver_snapshot(lake)
+    measures = [c for c in lake.read(refresh.LAYER, "performance").columns if c not in ("movie_key", "bucket")]
+    return lake.read(refresh.LAYER, "performance").select("movie_key", *measures)
+
+
+def quote_in_force_at_load(spark, folder):
+    """Each reported revenue figure at the exchange rate known when it first landed."""
+    raw = _raw(spark, folder)
+    return movement.revenue_at_first_rate(raw.movies_financials, raw.usd_quotes)
+
+
+# ---------------------------------------------------------------- dashboards and people
+def revenue_cube(spark, folder):
+    """Movies and revenue by year, genre and production company with all subtotals."""
+    p = _p(spark, folder)
+    return reports.revenue_cube(p.dim_movies, p.fact_performance, p.bridge_movie_genre, p.dim_genres, p.bridge_movie_company, p.dim_companies)
+
+
+def people_name_variants(spark, folder):
+    """People who are probably credited under two spellings, with their movies."""
+    p = _p(spark, folder)
+    return people.name_variants(p.dim_people, p.bridge_movie_person)
+
+
+def cast_influence(spark, folder):
+    """Actors ranked by how closely shared casts tie them to movies with high revenue."""
+    p = _p(spark, folder)
+    return people.cast_influence(p.dim_people, p.bridge_movie_person, p.fact_performance)

@@ -177,8 +177,8 @@ def director_names(bridge_person: DataFrame, dim_people: DataFrame) -> DataFrame
 
 
 def build_context_documents(dim_movies: DataFrame, fact: DataFrame, bridge_person: DataFrame,
-                            dim_people: DataFrame) -> DataFrame:
-    """One never-NULL retrieval paragraph per movie row of the dimension."""
+                            dim_people: DataFrame, keep_key: bool = False) -> DataFrame:
+    """One never-NULL retrieval paragraph per movie row of the dimension, with its key if asked for."""
     actors = actor_names(bridge_person, dim_people)
     directors = director_names(bridge_person, dim_people)
     one_fact = keep_best(fact.select("sk_movie_id", "receita_usd", "orcamento_usd"), ["sk_movie_id"],
@@ -188,19 +188,16 @@ def build_context_documents(dim_movies: DataFrame, fact: DataFrame, bridge_perso
               .join(actors, "sk_movie_id", "left")
               .join(directors, "sk_movie_id", "left"))
 
-    def filled(c: str, fallback: str):
-        return F.when(F.col(c).isNotNull() & (F.trim(F.col(c)) != ""), F.trim(F.col(c))).otherwise(F.lit(fallback))
-
     slots = {
         "title": F.coalesce(F.trim("titulo"), F.lit(FALLBACK_TITLE)),
         "year": F.coalesce(F.col("ano_lancamento").cast("string"), F.lit(FALLBACK_YEAR)),
         "revenue": format_money(F.col("receita_usd"), fallback=FALLBACK_MONEY),
         "budget": format_money(F.col("orcamento_usd"), fallback=FALLBACK_MONEY),
-        "actors": filled("atores", FALLBACK_ACTORS),
-        "directors": filled("diretores", FALLBACK_DIRECTORS),
+        "actors": F.coalesce("atores", F.lit(FALLBACK_ACTORS)),
+        "directors": F.coalesce("diretores", F.lit(FALLBACK_DIRECTORS)),
         "synopsis": F.coalesce(F.trim("sinopse"), F.lit(FALLBACK_SYNOPSIS)),
     }
     document = render_template(DOCUMENT_TEMPLATE, slots)
     out = joined.select(F.col("id_filme").alias("movie_id"), F.col("titulo").alias("title"),
-                        document.alias("llm_context_document"), STAMP)
-    return enforce_schema(out, GOLD["context_documents"])
+                        document.alias("llm_context_document"), STAMP, "sk_movie_id")
+    return out if keep_key else enforce_schema(out.drop("sk_movie_id"), GOLD["context_documents"])

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import canonical_key, lenient_int, parse_money
+from strata.operators.asof import known_at
 from strata.session import materialize
 from strata.sources.quotes import quote_day
 
@@ -135,3 +136,17 @@ def revenue_movement_by_run(info: DataFrame, financials: DataFrame, metrics: Dat
     effect = F.round(F.lag("receita_total_usd").over(in_order).cast("decimal(20,2)") * rate_change.cast("decimal(12,4)"), 2).cast(TOTAL)
     moved = runs.withColumns({"change_brl": change, "rate_effect_brl": effect})
     return moved.withColumn("data_effect_brl", (F.col("change_brl") - F.col("rate_effect_brl")).cast(TOTAL))
+
+
+def revenue_at_first_rate(financials: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each revenue figure that was ever reported, at the exchange rate known when it first landed.
+
+    A figure is an id text with an amount. Quotes that land later, also for an earlier day, change nothing.
+    """
+    figures = financials.select("id", parse_money("revenue").alias("receita_usd"), STAMP).filter("receita_usd IS NOT NULL")
+    figures = figures.groupBy("id", "receita_usd").agg(F.min(STAMP).alias("first_loaded"))
+    dated = quotes.select(F.col(STAMP).alias("first_loaded"), quote_day("dataHoraCotacao").alias("day"), "dataHoraCotacao", F.col(STAMP).alias("landed"), "cotacaoCompra")
+    rates = known_at(figures, dated.filter("day IS NOT NULL"), "first_loaded", ["day", "dataHoraCotacao", "landed", "cotacaoCompra"])
+    rate = F.col("known.cotacaoCompra").try_cast("decimal(18,4)")
+    return figures.join(rates, "first_loaded", "left").select(
+        "id", "receita_usd", "first_loaded", F.col("known.day").alias("data_cotacao"), rate.alias("cotacao_compra"), F.round(F.col("receita_usd") * rate, 2).cast(TOTAL).alias("receita_brl"))

@@ -173,3 +173,32 @@ def change_report(before: Mapping[str, DataFrame], now: Mapping[str, DataFrame])
         totals = [_total(f"__{c}").alias(c) for c in ("rows_before", "rows_now", "added", "removed", "changed")]
         parts.append(keys.agg(*totals).select(F.lit(name).alias("table_name"), "rows_before", "rows_now", "added", "removed", "changed"))
     return _stacked(parts)
+
+
+# ---------------------------------------------------------------- revenue
+CUBE = ("ano_lancamento", "nome_genero", "nome_produtora")
+
+
+def revenue_cube(dim_movies: DataFrame, fact: DataFrame, bridge_genre: DataFrame, dim_genres: DataFrame,
+                 bridge_company: DataFrame, dim_companies: DataFrame) -> DataFrame:
+    """Movies and revenue by year, genre and company, with the subtotals of every choice among them.
+
+    A movie is listed once under each of its genres and once under none, for the subtotals over all
+    genres; likewise for companies and the year. So it is in every row at most once, and plain counts
+    and sums are exact although a movie has several genres. A movie without a value counts under NULL.
+    """
+    revenue = fact.groupBy("sk_movie_id").agg(F.sum("receita_usd").cast("decimal(28,2)").alias("receita_usd"))
+    movies = dim_movies.select("sk_movie_id", "ano_lancamento").join(revenue, "sk_movie_id", "left")
+
+    def listed(links: DataFrame, names: DataFrame, key: str, name: str) -> DataFrame:
+        own = dim_movies.select("sk_movie_id").join(links.join(names, key).select("sk_movie_id", name).distinct(), "sk_movie_id", "left")
+        return own.withColumn(f"by_{name}", F.lit(True)).unionByName(
+            dim_movies.select("sk_movie_id", F.lit(None).cast("string").alias(name), F.lit(False).alias(f"by_{name}")))
+
+    entries = (movies.join(listed(bridge_genre, dim_genres, "sk_genre_id", "nome_genero"), "sk_movie_id")
+               .join(listed(bridge_company, dim_companies, "sk_company_id", "nome_produtora"), "sk_movie_id")
+               .withColumn("by_ano_lancamento", F.explode(F.array(F.lit(True), F.lit(False)))))
+    entries = entries.withColumn("ano_lancamento", F.when(F.col("by_ano_lancamento"), F.col("ano_lancamento")))
+    totals = entries.groupBy(*[f"by_{c}" for c in CUBE], *CUBE).agg(F.count(F.lit(1)).alias("movies"), F.sum("receita_usd").cast("decimal(28,2)").alias("receita_usd"))
+    grouped_by = F.concat_ws(",", *[F.when(F.col(f"by_{c}"), F.lit(c)) for c in CUBE])
+    return totals.select(grouped_by.alias("grouped_by"), *CUBE, "movies", "receita_usd")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import scratch_root
 
@@ -81,6 +82,17 @@ class Lakehouse:
         df.select(*columns).write.mode("overwrite").insertInto(self.name(layer, table))
         return self.name(layer, table)
 
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, column: str, replaced: DataFrame) -> str:
+        """Replace the partitions of ``column`` listed in ``replaced`` by ``df``; those that get no row go.
+
+        ``df`` must not read from the table itself.
+        """
+        self.write_load(df, layer, table, column)
+        left = df.select(column).distinct()
+        for row in replaced.join(left, column, "left_anti").select(F.col(column).cast("string")).collect():
+            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} DROP IF EXISTS PARTITION ({column} = '{row[0]}')")
+        return self.name(layer, table)
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 
