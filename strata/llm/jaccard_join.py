@@ -78,8 +78,11 @@ def _count(width: int):
 
 
 def sketch(runs: np.ndarray) -> np.ndarray:
-    """Parity of the number of elements per cell; two sketches differ in at most as many bits as the sets in elements."""
-    cells = max(256, 1 << (2 * len(runs) - 1).bit_length())
+    """Parity of the number of elements per cell; two sketches differ in at most as many bits as the sets in elements.
+
+    Half as many cells as elements are enough for unrelated sets to differ in more bits than similar ones may.
+    """
+    cells = max(512, 1 << (len(runs) // 2).bit_length())
     parity = np.bincount((runs & np.uint64(cells - 1)).astype(np.int64), minlength=cells).astype(np.uint8) & 1
     return np.packbits(parity).view(np.uint64)
 
@@ -192,14 +195,16 @@ def _scan(percent: int, above: int, all_pairs: bool):
         for batch in whole_groups(batches, LIST_KEYS):
             starts = group_starts(batch, LIST_KEYS)
             low, high, node, size, group, half = (batch.column(c).to_numpy() for c in ("low", "high", "node", "size", "component", "own"))
-            sketches, pairs = batch.column("sketch"), []
+            sketches, pairs, elements = batch.column("sketch"), [], []
             for a, b in zip(starts, np.append(starts[1:], batch.num_rows), strict=True):
                 if b - a > 1:
                     halves = None if low[a] == high[a] else half[a:b]
-                    pairs += scan_list(node[a:b], size[a:b], group[a:b], halves, sketches.slice(a, b - a).to_pylist(), percent, above, all_pairs)
+                    found = scan_list(node[a:b], size[a:b], group[a:b], halves, sketches.slice(a, b - a).to_pylist(), percent, above, all_pairs)
+                    pairs += found
+                    elements += [batch.column("element")[a].as_py()] * len(found)
             if pairs:
-                found = np.sort(np.array(pairs, dtype=np.int64), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+                ends = np.sort(np.array(pairs, dtype=np.int64), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1]), pa.array(elements, pa.int64())], names=["a", "b", "element"])
     return scan
 
 
@@ -267,23 +272,28 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     met = large.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     cells = met.select("element", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "size", "own")
 
-    def candidates(groups: DataFrame, all_pairs: bool) -> DataFrame:
+    def candidates(cells: DataFrame, groups: DataFrame, all_pairs: bool) -> DataFrame:
         placed = classes.select("node", "sketch").join(groups.toDF("node", "component"), "node", "left")
         rows = cells.join(placed.select("node", F.coalesce("component", "node").alias("component"), "sketch"), "node").select(
             "element", "low", "high", "node", "size", "component", "own", "sketch")
-        return rows.repartition(*LIST_KEYS).sortWithinPartitions(*LIST_KEYS, "size", "node").mapInArrow(_scan(percent, small, all_pairs), "a long, b long").distinct()
+        return rows.repartition(*LIST_KEYS).sortWithinPartitions(*LIST_KEYS, "size", "node").mapInArrow(_scan(percent, small, all_pairs), "a long, b long, element long")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        chosen = classes.join(ends, "node").select("node", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("text_hash"))
+        # Stored, so that its size is known: if it is small, the texts are filtered without a shuffle.
+        chosen = stored(classes.join(ends, "node").select("node", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("text_hash")), "chosen")
         bodies = texts.join(chosen, "text_hash").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["node"])
         sets = stored(bodies.select("node", "text").mapInArrow(_sets(words), "node long, runs binary"), "sets")
         joined = pairs.join(sets.toDF("a", "runs_a"), "a").join(sets.toDF("b", "runs_b"), "b").select("a", "b", "runs_a", "runs_b")
         return joined.mapInArrow(_similar(percent), "a long, b long")
 
-    tried = stored(candidates(groups, False), "candidates")
+    found = stored(candidates(cells, groups, False), "candidates")
+    tried = found.select("a", "b").distinct()
     groups = stored(connected_components(groups.toDF("a", "b").union(confirmed(tried)), "a", "b"), "groups")
-    rest = stored(candidates(groups, True).join(tried, ["a", "b"], "left_anti"), "candidates")
+    # Lists without a candidate in the first scan have none in the second.
+    open_lists = stored(found.select("element").distinct(), "open-lists")
+    rest = candidates(cells.join(open_lists, "element", "left_semi"), groups, True).select("a", "b").distinct()
+    rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "candidates")
     groups = stored(connected_components(groups.toDF("a", "b").union(confirmed(rest)), "a", "b"), "groups")
 
     placed = classes.select("digest", "node", F.col("first.doc_id").alias("first_id")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
