@@ -32,6 +32,7 @@ from strata.llm.workers import ship_library
 
 PAIRS_PER_PART = 1 << 18
 PARTS_AT_ONCE = 16
+TOKEN_BYTES_AT_ONCE = 2_000_000
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -127,11 +128,20 @@ class Linker:
         return [self.links(a, b) for a, b in zip(batch.column("a"), batch.column("b"), strict=True)]
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of about ``TOKEN_BYTES_AT_ONCE``; a longer document is a piece of its own."""
+    for batch in batches:
+        sizes = np.cumsum([len(a.as_buffer()) for a in batch.column("a")]) // TOKEN_BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            yield batch.slice(start, end - start)
+
+
 def _distinct(linker: Linker):
     """Each task's distinct pair codes."""
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.array([], np.uint64)
-        for batch in batches:
+        for batch in _pieces(batches):
             seen = np.unique(np.concatenate([seen, *linker.documents(batch)]))
         yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64))], names=["pair"])
     return distinct
@@ -176,7 +186,7 @@ def _count(linker: Linker, table: Counts):
     """One vector of document counts per task and part."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = {part: np.zeros(len(h.keys), np.int64) for part, h in table.hashes.items()}
-        for batch in batches:
+        for batch in _pieces(batches):
             pairs, docs = np.unique(np.concatenate([np.array([], np.uint64), *map(np.unique, linker.documents(batch))]), return_counts=True)
             for part, own, index in table.places(pairs):
                 vectors[part][index] += docs[own]
@@ -189,7 +199,7 @@ def _count(linker: Linker, table: Counts):
 def _look_up(linker: Linker, table: Counts):
     """Add what the links of the held parts bring to ``n_best`` and ``count_sum``."""
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             documents = linker.documents(batch)
             sizes = [len(d) for d in documents]
             pairs, place = np.unique(np.concatenate([np.array([], np.uint64), *documents]), return_inverse=True)
