@@ -34,3 +34,22 @@ def assign_dense_keys(df: DataFrame, order: Sequence[Column], key_name: str) ->
     keyed = numbered.join(F.broadcast(offsets), "__part")
     keyed = keyed.withColumn(key_name, (F.col("__offset") + F.col("__pos") + F.lit(1)).cast("bigint"))
     return keyed.drop("__mid", "__part", "__pos", "__offset")
+
+
+def assign_keys_to_wide_rows(df: DataFrame, lead: Sequence[str], ties: Sequence[Column], key_name: str) -> DataFrame:
+    """Like ``assign_dense_keys``, ordered by the ``lead`` columns (NULLs last) and then by ``ties``.
+
+    Only the ``lead`` columns are sorted globally and checkpointed. That gives the first key of each
+    distinct lead; the rows themselves move once, to be counted on from there, so long texts
+    are compared only between rows that agree in ``lead``. Those should be few and short columns
+    that tell almost all rows apart.
+    """
+    group = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(lead)])
+    counts = df.groupBy(group.alias("__lead")).agg(F.count(F.lit(1)).alias("__n"))
+    places = counts.select("__lead", F.explode(F.sequence(F.lit(1).cast("long"), "__n")).alias("__place"))
+    order = [F.col(f"__lead.c{i}").asc_nulls_last() for i in range(len(lead))]
+    first = (assign_dense_keys(places, [*order, F.col("__place").asc()], "__first")
+             .filter("__place = 1").select("__lead", "__first"))
+    within = Window.partitionBy("__lead").orderBy(*(ties or [F.lit(1)]))
+    keyed = df.withColumn("__lead", group).join(first, "__lead")
+    return keyed.withColumn(key_name, F.col("__first") + F.row_number().over(within) - F.lit(1)).drop("__lead", "__first")

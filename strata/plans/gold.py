@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions import format_money
 from strata.operators.contracts import enforce_schema
 from strata.operators.dedup import collapse_repeats, keep_best
-from strata.operators.keys import assign_dense_keys
+from strata.operators.keys import assign_dense_keys, assign_keys_to_wide_rows
 from strata.plans.schemas import GOLD
 from strata.plans.vocabulary import (
     ACTOR,
@@ -34,8 +34,9 @@ from strata.plans.vocabulary import (
 )
 
 STAMP = "ingestion_datetime"
-MOVIE_TIE_COLUMNS = ["titulo", "titulo_original", "data_lancamento", "ano_lancamento", "duracao_minutos",
-                     "idioma_original", "status_filme", "sinopse", "frase_divulgacao", STAMP]
+MOVIE_ORDER = ["id_filme", "titulo", "titulo_original", "data_lancamento", "ano_lancamento", "duracao_minutos",
+               "idioma_original", "status_filme"]
+MOVIE_TIE_COLUMNS = ["sinopse", "frase_divulgacao", STAMP]
 
 
 def movie_id_text(col: str = "id_filme"):
@@ -47,8 +48,8 @@ def movie_id_text(col: str = "id_filme"):
 def build_dim_movies(silver_movies: DataFrame) -> DataFrame:
     """One row per silver work, keyed 1..N by id; equal ids are ordered by the remaining stored
     columns, so every build from the same silver table gives the same keys. NULLs come last."""
-    order = [F.col(c).asc_nulls_last() for c in ["id_filme", *MOVIE_TIE_COLUMNS]]
-    keyed = assign_dense_keys(silver_movies, order, "sk_movie_id")
+    ties = [F.col(c).asc_nulls_last() for c in MOVIE_TIE_COLUMNS]
+    keyed = assign_keys_to_wide_rows(silver_movies, MOVIE_ORDER, ties, "sk_movie_id")
     return enforce_schema(keyed.withColumn("id_filme", movie_id_text()), GOLD["dim_movies"], strict=False)
 
 

@@ -9,11 +9,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import keys
 from strata.operators.dedup import keep_best
 from strata.operators.graph import bipartite_components, bipartite_hops
-from strata.operators.keys import assign_dense_keys
+from strata.operators.keys import assign_dense_keys, assign_keys_to_wide_rows
 from strata.operators.quality import check_predicate, check_unique
 from strata.plans import gold, questions, silver
+from strata.session import materialize
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
@@ -26,6 +28,18 @@ def test_dense_keys_are_gapless_in_order(spark, partitions):
     assert sorted(got, key=lambda r: r[2]) == expected
 
 
+def test_wide_rows_are_numbered_like_a_full_sort_without_sorting_their_texts(spark, monkeypatch):
+    rows = [(i % 300 if i % 7 else None, f"t{i % 2}" if i % 5 else None, f"{(i * 7919) % 1000:04d}" * 50) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id int, title string, synopsis string").repartition(5)
+    sorted_columns = []
+    monkeypatch.setattr(keys, "materialize", lambda part: sorted_columns.append(part.columns) or materialize(part))
+    keyed = assign_keys_to_wide_rows(df, ["id", "title"], [F.col("synopsis").asc_nulls_last()], "sk")
+    expected = sorted(rows, key=lambda r: [(v is None, v or 0 if i == 0 else v or "") for i, v in enumerate(r)])
+    assert [tuple(r) for r in keyed.orderBy("sk").collect()] == [(*row, i + 1) for i, row in enumerate(expected)]
+    assert sorted_columns == [["__lead", "__place"]]
+    assert assign_keys_to_wide_rows(df.limit(0), ["id"], [], "sk").count() == 0
+
+
 def test_canonical_survivor_prefers_newest_then_smallest_id_text(spark):
     stamp = dt.datetime(2026, 12, 23, 9)
     info = spark.createDataFrame(

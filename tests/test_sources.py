@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from strata.sources.csv_ingest import read_csv_feed, stamp_load, write_csv_feed
+from strata.sources.csv_ingest import fields_span_lines, read_csv_feed, stamp_load, write_csv_feed
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.landing import landing_manifest_audit
 from strata.sources.quotes import ingest_quote_payloads, request_window
@@ -83,3 +83,26 @@ def test_overwrite_replaces_and_append_adds(spark):
     stamps = lake.read("raw", "t").groupBy("ingestion_datetime").count().collect()
     assert sorted(r["count"] for r in stamps) == [2, 2]
     assert lake.read("raw", "t").select(F.count_distinct("ingestion_datetime")).first()[0] == 2
+
+
+def test_feeds_without_line_breaks_are_read_in_splits_and_others_land_in_many_parts(spark):
+    folder = tempfile.mkdtemp(prefix="strata-csv-")
+    rows = spark.range(20_000).selectExpr("cast(id as string) id", "concat('say \"', id, '\", then ', repeat('x', 50)) note")
+    write_csv_feed(rows.coalesce(1), f"{folder}/flat.csv")
+    write_csv_feed(rows.withColumn("note", F.concat("note", F.lit("\n\"end\""))).coalesce(1), f"{folder}/broken.csv")
+    sizes = {"spark.sql.files.maxPartitionBytes": "200k", "spark.sql.files.openCostInBytes": "1k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "50k"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, value in sizes.items():
+            spark.conf.set(name, value)
+        assert not fields_span_lines(spark, f"{folder}/flat.csv") and fields_span_lines(spark, f"{folder}/broken.csv")
+        flat, broken = (read_csv_feed(spark, f"{folder}/{name}.csv") for name in ("flat", "broken"))
+        assert flat.rdd.getNumPartitions() > 4
+        assert flat.exceptAll(rows).isEmpty() and flat.count() == 20_000
+        assert broken.filter("note like '%\n\"end\"'").count() == 20_000
+        broken.write.parquet(f"{folder}/landed")
+        assert spark.read.parquet(f"{folder}/landed").select(F.input_file_name()).distinct().count() > 3
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
