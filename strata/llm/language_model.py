@@ -6,19 +6,21 @@ customer. Gibbs sampling takes the customers of one word out of one restaurant a
 again one by one, given everybody else. A word's probability is averaged over several samples.
 
 Tokens are sent once to the block of their word, so a block knows all restaurants' counts of
-its words. Blocks are resampled side by side; between rounds they exchange only the totals of
-the restaurants. Words so frequent that they would swell a block are spread over all blocks,
+its words. Blocks are resampled side by side; after each round they exchange only the totals of
+the restaurants. Every draw is fixed by a seed, so a later pass repeats the seatings it needs
+instead of storing them, and a lost task comes out the same. Words so frequent that they would swell a block are spread over all blocks,
 and their totals are exchanged as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ from strata.llm.workers import ship_library
 
 CONTEXTS = 1 << 16
 DISCOUNT, STRENGTH = 0.8, 1.0
-ROUNDS, BURN_IN, SAMPLES = 2, 2, 4
-TOKENS_PER_BLOCK = 2_000_000
+ROUNDS, SAMPLES = 4, 3
+TOKENS_PER_BLOCK = 500_000
+PIECE_BYTES = 1 << 24
 END = 0
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -36,17 +39,22 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class Totals:
-    """What blocks share: customers and tables of every context, of the parent, and of frequent words."""
+    """What blocks share of one seating: all tokens and words, customers and tables of every context and
+    of the parent, and of each frequent word its tokens and its customers and tables in the parent."""
 
-    frequent: np.ndarray
-    tokens: float = 0
-    words: float = 0
-    customers: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXTS))
-    tables: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXTS))
-    parent_customers: float = 0
-    parent_tables: float = 0
-    frequent_counts: np.ndarray | None = None
-    frequent_customers: np.ndarray | None = None
+    tokens: float
+    words: float
+    customers: np.ndarray
+    tables: np.ndarray
+    parent_customers: float
+    parent_tables: float
+    frequent_counts: np.ndarray
+    frequent_customers: np.ndarray
+    frequent_tables: np.ndarray
+
+    def new_word_pull(self) -> float:
+        """Weight of a new table in the parent: all words, and one that stands for the unknown, are equally likely."""
+        return (STRENGTH + DISCOUNT * self.parent_tables) / (self.words + 1)
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -72,13 +80,46 @@ def seat(customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -
     return tables
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of documents of about ``PIECE_BYTES`` of text; a longer document is one of its own."""
+    ends = np.cumsum([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch.column(1).cast(pa.large_binary())])
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(int(np.searchsorted(ends, before + PIECE_BYTES, "right")), start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def _narrow(values: np.ndarray) -> bytes:
+    """Whole numbers in two bytes each if they fit, else in four; ``_widen`` reads them."""
+    small = not len(values) or values.max() < 1 << 16
+    return (b"2" if small else b"4") + values.astype(np.uint16 if small else np.uint32).tobytes()
+
+
+def _widen(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint16 if data[:1] == b"2" else np.uint32, offset=1).astype(np.int64)
+
+
 def _pack(frequent: np.ndarray, blocks: int):
-    """Cut a batch of documents into tokens and sort them by block, word and context."""
+    """Number the documents of a partition, cut them into tokens and sort those by block, word and context.
+
+    In each piece the documents to learn from come first, so a token's place tells whether it counts. A row
+    with a negative block lists the ids of a piece.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            texts = [token_hashes(t.as_py()) for t in batch.column(1)]
+        partition = TaskContext.get().partitionId()
+        base = partition << 33
+        for piece in (p for batch in batches for p in _pieces(batch)):
+            held = piece.column(2).to_numpy(zero_copy_only=False).astype(bool)
+            documents = np.argsort(held, kind="stable")
+            piece = piece.take(pa.array(documents))
+            shared = {"base": base, "learned": int((~held).sum())}
+            base += len(held)
+            ids = piece.column(0)
+            yield pa.RecordBatch.from_pylist([{"block": -1 - partition, "words": ids.fill_null(0).to_numpy().tobytes(),
+                                               "runs": ids.is_null().to_numpy(zero_copy_only=False).tobytes(), **shared}], _PACKED)
+            texts = [token_hashes(t.as_py()) for t in piece.column(1)]
             word, sizes = np.concatenate(texts), [len(t) for t in texts]
             before = np.concatenate([[np.uint64(END)], word[:-1]])
             context = ((before * _MIX) >> np.uint64(48)).astype(np.uint16)
@@ -87,147 +128,156 @@ def _pack(frequent: np.ndarray, blocks: int):
             block = (((word + spread * (context.astype(np.uint64) + np.uint64(1))) * _MIX >> np.uint64(20)) % np.uint64(blocks)).astype(np.int64)
             order = np.lexsort((word, block))
             word, context, doc, block = word[order], context[order], doc[order], block[order]
-            ids, held = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2).to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero(np.diff(block)) + 1
             for start, end in zip([0, *cuts], [*cuts, len(block)], strict=True):
                 first = np.flatnonzero(np.concatenate([[True], np.diff(word[start:end]) != 0]))
-                present, local = np.unique(doc[start:end], return_inverse=True)
                 yield pa.RecordBatch.from_pylist([{
-                    "block": int(block[start]), "words": word[start:end][first].tobytes(), "runs": np.diff(np.append(first, end - start)).astype(np.uint32).tobytes(),
-                    "contexts": context[start:end].tobytes(), "docs": local.astype(np.uint32 if len(present) > 65535 else np.uint16).tobytes(),
-                    "ids": ids[present].astype(np.int64).tobytes(), "held": held[present].tobytes() if held.dtype == np.uint8 else held[present].astype(np.uint8).tobytes()}], _PACKED)
+                    "block": int(block[start]), "words": word[start:end][first].tobytes(), "runs": _narrow(np.diff(np.append(first, end - start))),
+                    "contexts": context[start:end].tobytes(), "docs": _narrow(doc[start:end]), **shared}], _PACKED)
     return pack
 
 
-_PACKED = pa.schema([("block", pa.int64()), *[(c, pa.binary()) for c in ("words", "runs", "contexts", "docs", "ids", "held")]])
-_MERGED = pa.schema([("block", pa.int64()), *[(c, pa.binary()) for c in ("type_words", "type_contexts", "type_counts", "type_tokens", "token_docs", "ids")]])
+_PACKED = pa.schema([("block", pa.int64()), ("base", pa.int64()), ("learned", pa.int64()), *[(c, pa.binary()) for c in ("words", "runs", "contexts", "docs")]])
+_MERGED = pa.schema([("block", pa.int64()), *[(c, pa.binary()) for c in ("type_words", "type_contexts", "type_counts", "type_tokens", "token_pieces", "token_docs", "bases")],
+                     ("documents", pa.list_(pa.struct([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_())])))])
+
+
+def _list_documents(table: pa.Table) -> pa.Table:
+    """The ids that a partition's pieces list, one row per piece."""
+    rows = []
+    for piece in table.to_pylist():
+        ids, missing = np.frombuffer(piece["words"], np.int64).tolist(), np.frombuffer(piece["runs"], np.bool_)
+        rows.append({"block": piece["block"], "documents": [
+            {"row": piece["base"] + i, "doc_id": None if missing[i] else ids[i], "held_out": i >= piece["learned"]} for i in range(len(ids))]})
+    return pa.Table.from_pylist(rows, _MERGED)
 
 
 def _merge(table: pa.Table) -> pa.Table:
     """One block: its (word, context) types with training counts, and the document of each token."""
-    words, contexts, docs, ids, held = [], [], [], [], []
-    base = 0
-    for row in table.to_pylist():
-        present = np.frombuffer(row["ids"], np.int64)
-        words.append(np.repeat(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["runs"], np.uint32)))
+    if table.column("block")[0].as_py() < 0:
+        return _list_documents(table)
+    words, contexts, docs, learned = [], [], [], []
+    for row in table.select(["words", "runs", "contexts", "docs", "learned"]).to_pylist():
+        words.append(np.repeat(np.frombuffer(row["words"], np.uint64), _widen(row["runs"])))
         contexts.append(np.frombuffer(row["contexts"], np.uint16))
-        docs.append(np.frombuffer(row["docs"], np.uint16 if len(present) <= 65535 else np.uint32).astype(np.uint32) + np.uint32(base))
-        ids.append(present)
-        held.append(np.frombuffer(row["held"], np.uint8))
-        base += len(present)
-    word, context, doc = map(np.concatenate, (words, contexts, docs))
+        docs.append(_widen(row["docs"]))
+        learned.append(docs[-1] < row["learned"])
+    piece = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
+    word, context, doc, counted = map(np.concatenate, (words, contexts, docs, learned))
     order = np.lexsort((context, word))
-    word, context, doc = word[order], context[order], doc[order]
+    word, context = word[order], context[order]
     first = np.flatnonzero(np.concatenate([[True], (np.diff(word) != 0) | (np.diff(context) != 0)]))
-    learned = np.add.reduceat((np.concatenate(held)[doc] == 0).astype(np.int64), first)
     return pa.Table.from_pylist([{
-        "block": table.column("block")[0].as_py(), "type_words": word[first].tobytes(), "type_contexts": context[first].tobytes(), "type_counts": learned.astype(np.uint32).tobytes(),
-        "type_tokens": np.diff(np.append(first, len(word))).astype(np.uint32).tobytes(), "token_docs": doc.tobytes(), "ids": np.concatenate(ids).tobytes()}], _MERGED)
+        "block": table.column("block")[0].as_py(), "type_words": word[first].tobytes(), "type_contexts": context[first].tobytes(),
+        "type_counts": _narrow(np.add.reduceat(counted[order].astype(np.int64), first)), "type_tokens": _narrow(np.diff(np.append(first, len(word)))),
+        "token_pieces": _narrow(piece[order]), "token_docs": _narrow(doc[order]), "bases": table.column("base").to_numpy().tobytes()}], _MERGED)
 
 
 class Block:
     """The restaurants' counts of one block of words, and their seating."""
 
-    def __init__(self, row: dict, totals: Totals, seed: int):
-        self.block, self.totals = row["block"], totals
-        self.random = np.random.default_rng([seed, row["block"]])
+    def __init__(self, row: dict, frequent: np.ndarray):
+        self.block = row["block"]
         words = np.frombuffer(row["type_words"], np.uint64)
         self.contexts = np.frombuffer(row["type_contexts"], np.uint16)
-        self.counts = np.frombuffer(row["type_counts"], np.uint32).astype(np.int64)
+        self.counts = _widen(row["type_counts"])
         first = np.concatenate([[True], np.diff(words) != 0])
         self.word, self.words = np.cumsum(first) - 1, words[first]
-        place = np.searchsorted(totals.frequent, self.words)
-        self.frequent = np.flatnonzero(np.isin(self.words, totals.frequent))
-        self.frequent_place = place[self.frequent]
+        self.frequent = np.flatnonzero(np.isin(self.words, frequent))
+        self.frequent_place = np.searchsorted(frequent, self.words[self.frequent])
+        self.own = np.ones(len(self.words), dtype=bool)
+        self.own[self.frequent] = False
         self.tables = (self.counts > 0).astype(np.float64)
+        self.parent = (self.word_sums(self.tables) > 0).astype(np.float64)
 
     def word_sums(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.word, values, len(self.words))
 
-    def parent_probability(self) -> np.ndarray:
-        """Of each word of the block, after seating its customers in the parent."""
-        t = self.totals
-        customers = self.word_sums(self.tables)
-        if t.frequent_customers is not None:
-            customers[self.frequent] = t.frequent_customers[self.frequent_place]
-        even = 1 / (t.words + 1)
-        pull = (STRENGTH + DISCOUNT * t.parent_tables) * even
-        self.parent = seat(customers.astype(np.int64), np.full(len(customers), pull), self.random)
-        return (customers - DISCOUNT * self.parent + pull) / (STRENGTH + t.parent_customers)
-
-    def resample(self) -> np.ndarray:
-        """Seat all customers again; returns each type's probability in its context."""
-        t = self.totals
-        above = self.parent_probability()[self.word]
-        pull = (STRENGTH + DISCOUNT * t.tables[self.contexts]) * above
-        self.tables = seat(self.counts, pull, self.random)
-        return (self.counts - DISCOUNT * self.tables + pull) / (STRENGTH + t.customers[self.contexts])
-
-    def sums(self) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
-        """The block's share of the totals: kind, keys and two values per key."""
-        customers, tables = np.bincount(self.contexts, self.counts, CONTEXTS), np.bincount(self.contexts, self.tables, CONTEXTS)
-        used = np.flatnonzero(customers)
-        yield "context", used, customers[used], tables[used]
-        counts, seated = self.word_sums(self.counts), self.word_sums(self.tables)
-        yield "frequent", self.frequent_place, counts[self.frequent], seated[self.frequent]
-        own = np.ones(len(self.words), dtype=bool)
-        own[self.frequent] = False
-        yield "tokens", np.array([0]), np.array([counts.sum()]), np.array([(counts[own] > 0).sum()])
-        parent = getattr(self, "parent", (seated > 0).astype(np.float64))
-        yield "parent", np.array([0]), np.array([seated.sum()]), np.array([parent[own].sum()])
-
-
-def _round(totals: Totals, sweeps: int, seed: int):
+    def above(self, totals: Totals) -> np.ndarray:
+        """The parent's probability of each word of the block."""
+        customers, tables = self.word_sums(self.tables), self.parent.copy()
+        customers[self.frequent] = totals.frequent_customers[self.frequent_place]
+        tables[self.frequent] = totals.frequent_tables[self.frequent_place]
+        return (customers - DISCOUNT * tables + totals.new_word_pull()) / (STRENGTH + totals.parent_customers)
+
+    def probability(self, totals: Totals) -> np.ndarray:
+        """Of each (word, context) type. ``totals`` are those of this very seating, so all words add up to one."""
+        pull = (STRENGTH + DISCOUNT * totals.tables[self.contexts]) * self.above(totals)[self.word]
+        return (self.counts - DISCOUNT * self.tables + pull) / (STRENGTH + totals.customers[self.contexts])
+
+    def resample(self, totals: Totals, seed: int) -> None:
+        """Seat all customers again, given the totals of the present seating; ``seed`` fixes the outcome."""
+        random = np.random.default_rng([seed, self.block])
+        pull = (STRENGTH + DISCOUNT * totals.tables[self.contexts]) * self.above(totals)[self.word]
+        self.tables = seat(self.counts, pull, random)
+        self.parent = seat(self.word_sums(self.tables).astype(np.int64), np.full(len(self.words), totals.new_word_pull()), random)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, as a batch may hold many blocks."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _round(frequent: np.ndarray, history: list[Totals]):
+    """Repeat the seatings of earlier rounds, seat once more, and sum up the task's blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row, totals, seed)
-                for _ in range(sweeps):
-                    block.resample()
-                for kind, keys, a, b in block.sums():
-                    yield pa.RecordBatch.from_arrays([pa.array([kind] * len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(a.astype(np.float64)), pa.array(b.astype(np.float64))],
-                                                     names=["kind", "key", "a", "b"])
+        contexts, often, parent = np.zeros((2, CONTEXTS)), np.zeros((2, len(frequent))), np.zeros((2, 2))
+        for row in _rows(batches):
+            block = Block(row, frequent)
+            for seed, totals in enumerate(history):
+                block.resample(totals, seed)
+            contexts += [np.bincount(block.contexts, values, CONTEXTS) for values in (block.counts, block.tables)]
+            counts, seated = block.word_sums(block.counts), block.word_sums(block.tables)
+            often[:, block.frequent_place] += [counts[block.frequent], seated[block.frequent]]
+            parent += [[counts.sum(), (counts[block.own] > 0).sum()], [seated.sum(), block.parent[block.own].sum()]]
+        for kind, (a, b) in {"context": contexts, "frequent": often, "parent": parent.T}.items():
+            used = np.flatnonzero(a)
+            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(used), pa.string()), pa.array(used), pa.array(a[used]), pa.array(b[used])], names=["kind", "key", "a", "b"])
     return run
 
 
-def _new_totals(blocks: DataFrame, totals: Totals, sweeps: int, seed: int) -> Totals:
+def _next_totals(blocks: DataFrame, frequent: np.ndarray, history: list[Totals]) -> Totals:
     """Run one round in all blocks; the driver gets one row per context and frequent word."""
     columns = ["block", "type_words", "type_contexts", "type_counts"]
-    sums = (blocks.select(*columns).mapInArrow(_round(totals, sweeps, seed), "kind string, key long, a double, b double")
+    sums = (blocks.select(*columns).mapInArrow(_round(frequent, history), "kind string, key long, a double, b double")
             .groupBy("kind", "key").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toPandas())
-    of = {kind: rows for kind, rows in sums.groupby("kind")}
-    new = Totals(totals.frequent)
-    if not of:
-        return new
-    new.customers[of["context"].key], new.tables[of["context"].key] = of["context"].a, of["context"].b
-    new.frequent_counts, new.frequent_customers = np.zeros(len(totals.frequent)), np.zeros(len(totals.frequent))
-    if "frequent" in of:
-        new.frequent_counts[of["frequent"].key], new.frequent_customers[of["frequent"].key] = of["frequent"].a, of["frequent"].b
-    new.tokens, new.words = of["tokens"].a.sum(), of["tokens"].b.sum() + (new.frequent_counts > 0).sum()
-    pull = (STRENGTH + DISCOUNT * totals.parent_tables) / (new.words + 1)
-    own = seat(new.frequent_customers.astype(np.int64), np.full(len(totals.frequent), pull), np.random.default_rng(seed))
-    new.parent_customers, new.parent_tables = of["parent"].a.sum(), of["parent"].b.sum() + own.sum()
-    return new
-
-
-def _score(totals: Totals):
+
+    def pair(kind: str, size: int) -> np.ndarray:
+        rows, values = sums[sums.kind == kind], np.zeros((2, size))
+        values[:, rows.key] = rows.a, rows.b
+        return values
+
+    customers, tables = pair("context", CONTEXTS)
+    counts, seated = pair("frequent", len(frequent))
+    (tokens, parent_customers), (words, parent_tables) = pair("parent", 2)
+    frequent_tables = (seated > 0).astype(np.float64)
+    if history:
+        frequent_tables = seat(seated.astype(np.int64), np.full(len(frequent), history[-1].new_word_pull()), np.random.default_rng(len(history)))
+    return Totals(tokens, words + (counts > 0).sum(), customers, tables, parent_customers, parent_tables + frequent_tables.sum(), counts, seated, frequent_tables)
+
+
+def _score(frequent: np.ndarray, history: list[Totals]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row, totals, 99)
-                for _ in range(BURN_IN):
-                    block.resample()
-                probability = sum(block.resample() for _ in range(SAMPLES)) / SAMPLES
-                counts = block.word_sums(block.counts)
-                counts[block.frequent] = totals.frequent_counts[block.frequent_place]
-                base = np.log10((counts + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
-                token_type = np.repeat(np.arange(len(block.counts)), np.frombuffer(row["type_tokens"], np.uint32))
-                ids, doc = np.unique(np.frombuffer(row["ids"], np.int64), return_inverse=True)
-                doc = doc[np.frombuffer(row["token_docs"], np.uint32)]
-                word = block.word[token_type]
-                sums = [np.bincount(doc, values, len(ids)) for values in (None, counts[word] > 0, base[word], np.log10(probability)[token_type])]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3])],
-                                                 names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        totals = history[-1]
+        for row in _rows(batches):
+            block = Block(row, frequent)
+            probability = np.zeros(len(block.counts))
+            for seed, of_seating in enumerate(history):
+                if seed >= len(history) - SAMPLES:
+                    probability += block.probability(of_seating) / SAMPLES
+                if seed < len(history) - 1:
+                    block.resample(of_seating, seed)
+            counts = block.word_sums(block.counts)
+            counts[block.frequent] = totals.frequent_counts[block.frequent_place]
+            base = np.log10((counts + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
+            token_type = np.repeat(np.arange(len(block.counts)), _widen(row["type_tokens"]))
+            documents, doc = np.unique(np.frombuffer(row["bases"], np.int64)[_widen(row["token_pieces"])] + _widen(row["token_docs"]), return_inverse=True)
+            word = block.word[token_type]
+            sums = [np.bincount(doc, values, len(documents)) for values in (None, counts[word] > 0, base[word], np.log10(probability)[token_type])]
+            yield pa.RecordBatch.from_arrays([pa.array(documents), pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3])],
+                                             names=["row", "n_tokens", "n_known", "base_score", "score"])
     return run
 
 
@@ -240,7 +290,7 @@ def _frequent_words(rows: DataFrame, share: float) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
     step = max(rows.count() // 4000, 1)
-    counts = rows.filter(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(step)) == 0).select("text").mapInArrow(count, "word long, n long")
+    counts = rows.filter(F.pmod(F.xxhash64(F.lit("sample"), "doc_id", F.length("text")), F.lit(step)) == 0).select("text").mapInArrow(count, "word long, n long")
     sums = counts.groupBy("word").agg(F.sum("n").alias("n")).filter("n > 50").toPandas()
     return np.sort(sums.word[sums.n > share * sums.n.sum()].to_numpy(dtype=np.int64).view(np.uint64))
 
@@ -251,19 +301,21 @@ def score_documents(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str
     Returns per document: ``doc_id`` (a whole number), ``held_out``, ``n_tokens`` (words and the end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10 probability from
     smoothed word counts) and ``score`` (log10 probability under the model). A NULL or empty text is
-    just its end. Rows with the same id are scored as one document. An empty table gives no rows.
+    just its end. Every row is scored by itself, also if its id is NULL or repeated. An empty table
+    gives no rows.
     """
     ship_library(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     characters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(characters // (6 * TOKENS_PER_BLOCK)) + 1
     frequent = _frequent_words(rows, 1 / (2 * blocks)) if blocks > 1 else np.array([], dtype=np.uint64)
-    packed = rows.select("doc_id", "text", F.col("held_out").cast("byte")).mapInArrow(_pack(frequent, blocks), "block long, words binary, runs binary, contexts binary, docs binary, ids binary, held binary")
-    merged = stored(packed.groupBy("block").applyInArrow(_merge, "block long, type_words binary, type_contexts binary, type_counts binary, type_tokens binary, token_docs binary, ids binary"), "model-blocks")
-    totals = _new_totals(merged, Totals(frequent), 0, 0)
-    for number in range(1, ROUNDS + 1):
-        totals = _new_totals(merged, totals, BURN_IN, number)
-    sums = merged.mapInArrow(_score(totals), "doc_id long, n_tokens long, n_known long, base_score double, score double").groupBy("doc_id").agg(
+    packed = rows.mapInArrow(_pack(frequent, blocks), "block long, base long, learned long, words binary, runs binary, contexts binary, docs binary")
+    merged = stored(packed.groupBy("block").applyInArrow(_merge, "block long, type_words binary, type_contexts binary, type_counts binary, type_tokens binary, token_pieces binary, "
+                    "token_docs binary, bases binary, documents array<struct<row: long, doc_id: long, held_out: boolean>>"), "model-blocks")
+    of_words, history = merged.filter("block >= 0"), []
+    for _ in range(ROUNDS + 1):
+        history.append(_next_totals(of_words, frequent, history))
+    sums = of_words.drop("documents").mapInArrow(_score(frequent, history), "row long, n_tokens long, n_known long, base_score double, score double").groupBy("row").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-    flags = rows.groupBy("doc_id").agg(F.max("held_out").alias("held_out"))
-    return sums.join(flags, "doc_id").select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(totals.tokens)).cast("long").alias("train_tokens"), "base_score", "score")
+    documents = merged.filter("block < 0").select(F.inline("documents"))
+    return sums.join(documents, "row").select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(history[-1].tokens)).cast("long").alias("train_tokens"), "base_score", "score")
