@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import timeseries
 from strata.operators.reshape import unpivot_tagged
-from strata.plans import audits, gold, movement, network, people, questions, refresh, registry, reports, retrieval, rules, silver
+from strata.plans import audits, gold, movement, network, people, questions, refresh, registry, reports, retrieval, rules, silver, suggestions
 from strata.operators.quality import check_predicate as _check_predicate
 from strata.operators.quality import check_unique as _check_unique
 from strata.plans.jobs import PREVIOUS_SILVER, append_quality_log, keep_silver_snapshot, read_layer, read_quality_log
@@ -635,3 +635,15 @@ def cast_influence(spark, folder):
     """Actors ranked by how closely shared casts tie them to movies with high revenue."""
     p = _p(spark, folder)
     return people.cast_influence(p.dim_people, p.bridge_movie_person, p.fact_performance)
+
+
+# ---------------------------------------------------------------- suggestions
+def review_rating_model(spark, folder):
+    """Ratings predicted for the reviews that have none, with the model's error on held-out reviews."""
+    return suggestions.predict_ratings(_p(spark, folder).silver_reviews)
+
+
+def genre_from_synopsis(spark, folder):
+    """Genres suggested for catalogued movies that have none, from title and synopsis."""
+    p = _p(spark, folder)
+    return suggestions.suggest_genres(p.silver_movies, p.silver_genres)

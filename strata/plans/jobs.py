@@ -16,20 +16,21 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans import gold, questions, silver
+from strata.plans import gold, questions, reports, silver
 from strata.plans.erasure import REVIEW_TABLE, without_erased
 from strata.plans.suites import gold_quality_suite, silver_quality_suite
 from strata.plans.vocabulary import GOLD_TABLES, QUALITY_LOG_TABLE, SILVER_TABLES
 from strata.sources.csv_ingest import read_csv_feed, stamp_load
 from strata.sources.feeds import FEED_COLUMNS
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.landing import landing_manifest_audit, list_landing
+from strata.sources.landing import landing_manifest_audit, list_landing, qualified
 from strata.sources.quotes import land_quote_payloads, request_window
 
 log = logging.getLogger(__name__)
 
 RAW, SILVER, GOLD = "raw", "silver", "gold"
 PREVIOUS_SILVER = "silver_previous"
+CHANGE_TABLE = "tb_changes_since_last_run"
 STAMP = "ingestion_datetime"
 
 # Landing file of each raw feed table.
@@ -79,7 +80,7 @@ def landing_to_bronze(lake: Lakehouse, landing_folder: str, quote_payloads: Data
     spark = lake.spark
     loaded_at = loaded_at or _now()
     lake.namespace(RAW)
-    landing_manifest_audit(list_landing(spark, landing_folder), warn=True)
+    landing_manifest_audit(list_landing(spark, landing_folder), warn=True, folders=[qualified(spark, landing_folder)])
     appended: dict[str, DataFrame] = {}
     for table, file_name in LANDING_FILES.items():
         rows = read_csv_feed(spark, f"{landing_folder.rstrip('/')}/{file_name}", columns=FEED_COLUMNS[table])
@@ -255,13 +256,27 @@ def daily_medallion_run(lake: Lakehouse, landing_folder: str, quote_payloads: Da
     """Landing, cleansing and modelling in order for one run date.
 
     All attempts of a run share one load time, so a retried or resumed landing adds no row twice.
-    With a ``quote_window`` (first and last day), only quotes of those days are landed."""
+    With a ``quote_window`` (first and last day), only quotes of those days are landed. What changed in
+    silver since the last finished run is reported in ``CHANGE_TABLE`` before gold is rebuilt."""
     raw_tables = list(LANDING_FILES) + [QUOTE_TABLE]
+
+    def cleanse() -> DataFrame:
+        counts = bronze_to_silver(lake, {t: lake.read(RAW, t) for t in raw_tables}, checked_at)
+        if all(lake.exists(PREVIOUS_SILVER, table) for table in SILVER_TABLES.values()):
+            changes = reports.change_report(read_layer(lake, PREVIOUS_SILVER, SILVER_TABLES), read_layer(lake, SILVER, SILVER_TABLES))
+            lake.overwrite(changes, SILVER, CHANGE_TABLE)
+        return counts
+
+    def model() -> DataFrame:
+        counts = silver_to_gold(lake, as_of, checked_at)
+        keep_silver_snapshot(lake)
+        return counts
+
     stages = {
         "landing_to_bronze": lambda: landing_to_bronze(lake, landing_folder, quote_payloads, loaded_at or load_time(lake, run_date),
                                                        quote_window),
-        "bronze_to_silver": lambda: bronze_to_silver(lake, {t: lake.read(RAW, t) for t in raw_tables}, checked_at),
-        "silver_to_gold": lambda: silver_to_gold(lake, as_of, checked_at),
+        "bronze_to_silver": cleanse,
+        "silver_to_gold": model,
     }
     return run_stages(lake, run_date, stages, stop_after=stop_after)
 

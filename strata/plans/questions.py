@@ -8,20 +8,22 @@ no cross join is needed.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.plans.vocabulary import ACTOR, ACTOR_WINDOW_MONTHS, COMPANY_WINDOW_MONTHS, RELEASED
+from strata.sources.quotes import SERVICE_TIME_ZONE
 
 MONEY = "decimal(18,2)"
 WIDE_MONEY = "decimal(28,2)"
 
 
 def _released_not_after(dim_movies: DataFrame, as_of: date | None) -> DataFrame:
-    clock = F.lit(as_of) if as_of else F.current_date()
-    return dim_movies.filter((F.col("status_filme") == RELEASED) & (F.col("data_lancamento") <= clock))
+    last_day = as_of or datetime.now(ZoneInfo(SERVICE_TIME_ZONE)).date()
+    return dim_movies.filter((F.col("status_filme") == RELEASED) & (F.col("data_lancamento") <= F.lit(last_day)))
 
 
 def anchor_column(dim_movies: DataFrame, as_of: date | None = None) -> Column:

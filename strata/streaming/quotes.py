@@ -29,15 +29,15 @@ def kept_quote_stream(stream: DataFrame) -> DataFrame:
 def daily_rate_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Stream landed quote loads into a per-day table, then return the gap-filled series.
 
-    The per-day state holds one row per quote day, so the complete output written each
-    micro-batch is bounded by the calendar span, not by the number of quotes.
+    The table is partitioned by day. A batch replaces the days it brought a better quote for and leaves
+    all others alone; written again after a failure, it replaces the same days.
     """
     stream = read_landed_stream(spark, landing, QUOTE_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("data_cotacao").parquet(out)
 
-    q = (kept_quote_stream(stream).writeStream.outputMode("complete").foreachBatch(upsert)
+    q = (kept_quote_stream(stream).writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return series_from_kept(spark.read.parquet(out))

@@ -95,3 +95,7 @@ def test_run_for_a_window_without_quotes_finishes(spark, small, landing):
     lake = Lakehouse.scratch(spark, "no-quotes")
     result = jobs.daily_run_for_window(lake, landing, payloads, date(2026, 12, 31), "01-01-2020", "01-31-2020")
     assert result.collect() == [(date(2020, 1, 1), date(2020, 1, 31), 0, 0, None, None)]
+    # The next day delivers the same feeds again, so no silver row is new.
+    jobs.daily_medallion_run(lake, landing, payloads, date(2027, 1, 1), stop_after="bronze_to_silver", quote_window=(date(2020, 1, 1), date(2020, 1, 31)))
+    changes = lake.read("silver", jobs.CHANGE_TABLE).collect()
+    assert len(changes) == 7 and not any(r.added or r.removed or r.changed for r in changes)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.sources.csv_ingest import fields_span_lines, read_csv_feed, stamp_load, write_csv_feed
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.landing import landing_manifest_audit
+from strata.sources.landing import landing_manifest_audit, list_landing, qualified
 from strata.sources.quotes import ingest_quote_payloads, request_window
 
 
@@ -106,3 +106,13 @@ def test_feeds_without_line_breaks_are_read_in_splits_and_others_land_in_many_pa
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_audit_reports_every_file_of_an_empty_folder(spark):
+    folder = tempfile.mkdtemp(prefix="strata-landing-")
+    audit = landing_manifest_audit(list_landing(spark, folder), folders=[qualified(spark, folder)]).collect()
+    assert len(audit) == 5 and not any(r.present or r.all_present for r in audit)
+    with open(f"{folder}/movie_info.csv", "w", encoding="utf-8") as file:
+        file.write("id")
+    audit = landing_manifest_audit(list_landing(spark, folder), folders=[qualified(spark, folder)]).collect()
+    assert sorted(r.present for r in audit) == [False] * 4 + [True]
