@@ -276,11 +276,26 @@ def _score(frequent: np.ndarray, history: list[Totals]):
             documents, doc = np.unique(np.frombuffer(row["bases"], np.int64)[_widen(row["token_pieces"])] + _widen(row["token_docs"]), return_inverse=True)
             word = block.word[token_type]
             sums = [np.bincount(doc, values, len(documents)) for values in (None, counts[word] > 0, base[word], np.log10(probability)[token_type])]
-            yield pa.RecordBatch.from_arrays([pa.array(documents), pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3])],
-                                             names=["row", "n_tokens", "n_known", "base_score", "score"])
+            bases = np.unique(np.frombuffer(row["bases"], np.int64))
+            cuts = np.append(np.searchsorted(documents, bases), len(documents))
+            yield pa.RecordBatch.from_pylist([{"base": int(base), "docs": _narrow(documents[start:end] - base), "sums": np.stack(sums)[:, start:end].tobytes()}
+                                              for base, start, end in zip(bases, cuts, cuts[1:]) if end > start], _PARTS)
     return run
 
 
+_PARTS = pa.schema([("base", pa.int64()), ("docs", pa.binary()), ("sums", pa.binary())])
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    """The scores of one piece's documents, summed over the blocks of words."""
+    docs = [_widen(d) for d in parts.column("docs").to_pylist()]
+    total = np.zeros((4, max(d.max() for d in docs) + 1))
+    for doc, sums in zip(docs, parts.column("sums")):
+        total[:, doc] += np.frombuffer(sums.as_py()).reshape(4, -1)
+    return pa.table({"row": parts.column("base")[0].as_py() + np.arange(total.shape[1]), "n_tokens": total[0].astype(np.int64), "n_known": total[1].astype(np.int64),
+                     "base_score": total[2], "score": total[3]})
+
+
 def _frequent_words(rows: DataFrame, share: float) -> np.ndarray:
     """Words that make up more than ``share`` of the tokens in a sample of the documents, sorted."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,7 +330,7 @@ def score_documents(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str
     of_words, history = merged.filter("block >= 0"), []
     for _ in range(ROUNDS + 1):
         history.append(_next_totals(of_words, frequent, history))
-    sums = of_words.drop("documents").mapInArrow(_score(frequent, history), "row long, n_tokens long, n_known long, base_score double, score double").groupBy("row").agg(
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    parts = of_words.drop("documents").mapInArrow(_score(frequent, history), "base long, docs binary, sums binary")
+    sums = parts.groupBy("base").applyInArrow(_add_up, "row long, n_tokens long, n_known long, base_score double, score double")
     documents = merged.filter("block < 0").select(F.inline("documents"))
     return sums.join(documents, "row").select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(history[-1].tokens)).cast("long").alias("train_tokens"), "base_score", "score")
