@@ -73,12 +73,43 @@ def test_a_group_grows_until_nobody_beside_it_is_linked(spark, monkeypatch):
     # Each copy is like the base only, and only the first one stands beside it.
     base = prose(4, 130)
     rows = [(0, " ".join(base))] + [(i, " ".join("edit" if place in (15 * i, 15 * i + 6, 15 * i + 12) else word for place, word in enumerate(base))) for i in range(1, 5)]
-    chain = spark.createDataFrame([(i, i + 1, 20) for i in range(4)], "a long, b long, depth long")
-    monkeypatch.setattr(near_duplicates, "candidate_pairs", lambda signed, percent: chain)
+
+    def chain(classes, percent):
+        nodes = classes.select("first.doc_id", "node")
+        after = nodes.select((F.col("doc_id") - 1).alias("doc_id"), F.col("node").alias("other"))
+        return nodes.join(after, "doc_id").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+
+    monkeypatch.setattr(near_duplicates, "candidate_pairs", chain)
     got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_near_duplicate_groups_equal_all_pairs(spark, medium):
+    rows = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")
+    got = near_duplicates.near_duplicates(rows).toPandas().set_index("doc_id").component_id
+    sets = {r.doc_id: set(near_duplicates.shingles(r.text).tolist()) for r in rows.collect()}
+    group, holders = {i: i for i in sets}, {}
+    for i in sorted(sets):
+        shared = {}
+        for shingle in sets[i]:
+            for j in holders.setdefault(shingle, []):
+                shared[j] = shared.get(j, 0) + 1
+            holders[shingle].append(i)
+        for j, both in shared.items():
+            if 100 * both >= 75 * (len(sets[i]) + len(sets[j]) - both) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = {k: new if g == old else g for k, g in group.items()}
+    assert got.to_dict() == group
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    one, two = prose(11, 80), prose(12, 80)
+    rows = [(5, " ".join(one)), (5, " ".join(two)), (3, " ".join([*one, "more"])), (None, " ".join([*two, "more"])), (None, "alone here"), (None, None)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = sorted((tuple(r) for r in got.collect()), key=str)
+    assert found == sorted([(5, 76, 3, False), (5, 76, 5, True), (3, 77, 3, True), (None, 77, 5, False), (None, 1, None, True), (None, 0, None, True)], key=str)
+
+
 def test_mix_meets_targets(spark, docs, nothing):
     rows = [(i, "w " * (1 + i % 7), ["a", "b", None][i % 3] if i % 9 else "tiny") for i in range(3000)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
