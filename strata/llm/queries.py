@@ -59,8 +59,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality from its text and its site."""
-    return site_quality.site_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    """Every document's quality from its text and its site.
+
+    The URL of a web page ends in the number of the document that it shows.
+    """
+    number = F.regexp_extract("url", r"/([0-9]{1,18})(?:\.[a-z]+)?/?(?:[?#].*)?$", 1)
+    addresses = _table(spark, folder, "pages").select(F.nullif(number, F.lit("")).cast("long").alias("doc_id"), "url").filter("doc_id IS NOT NULL")
+    return site_quality.site_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), addresses)
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

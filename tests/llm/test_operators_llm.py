@@ -217,13 +217,31 @@ def test_toxicity_and_quality_on_held_out_rows(spark, nothing):
     labels = truth.filter("doc_id < 400")
     scores = toxicity.fit_chain(docs, labels, ["quality", "toxic"]).score(docs).join(truth, "doc_id").filter("doc_id >= 400").toPandas()
     assert ((scores.p_toxic >= 0.5) == (scores.toxic == 1)).mean() > 0.97
-    quality = site_quality.site_quality(docs, labels)
+    addresses = docs.select("doc_id", F.concat(F.lit("https://"), "source", F.lit(".example/a/"), "doc_id").alias("url"))
+    quality = site_quality.site_quality(docs, labels, addresses)
     held = quality.drop("quality").join(truth, "doc_id").filter("doc_id >= 400").toPandas()
     assert quality.count() == 601 and (held.keep == (held.quality == 1)).mean() > 0.97
     with pytest.raises(ValueError):
         toxicity.fit_chain(nothing, labels, ["toxic"])
 
 
+def test_sparse_sites_shrink_toward_the_corpus(spark):
+    # Made-up sites: one with 200 poor documents, 100 with one poor document and a neighbour each, and good ones without a URL.
+    junk = " %%% &&& ###" * 20
+    rows = [(i, " ".join(prose(i, 40)) + (junk if i < 400 else "")) for i in range(1000)]
+    docs = spark.createDataFrame([*rows, (None, None), (5, "")], "doc_id long, text string")
+    urls = [(i, f"http://Big.example:80/x/{i}?a=/b/") for i in range(200)] + [(i, f"https://small{i % 100}.example/{i}") for i in range(200, 400)]
+    addresses = spark.createDataFrame([*urls, (5, "http://zzz.example/later"), (6, None), (None, "http://nobody.example/")], "doc_id long, url string")
+    labels = spark.range(1000).filter("id % 2 = 0").select(F.col("id").alias("doc_id"), (F.col("id") >= 400).cast("int").alias("quality"))
+    got = site_quality.site_quality(docs, labels, addresses).toPandas()
+    assert len(got) == 1002 and got.host.nunique() == 101
+    prior = got.evidence.mean()
+    big, small = got[got.host == "big.example"], got[got.host.fillna("").str.startswith("small")]
+    assert set(big.section) == {"x"} and set(small.section) == {""}
+    assert big.host_quality.max() < small.host_quality.min() < prior
+    assert np.allclose(got[got.host.isna()].path_quality, prior)
+
+
 def test_archive_conversion(spark, tmp_path):
     payloads = [b"same", b"same", b"", b"\xff\xfe bytes\r\n\r\nWARC/1.1\r\n", b"other"]
     about = b"1 0 made-up\nURL IP-address Archive-date Content-type Archive-length\n"
