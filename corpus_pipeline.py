@@ -16,6 +16,15 @@ from strata.llm.queries import RANKS, TOXIC_FROM
 from strata.llm.storage import stored
 
 
+def _numbered(docs: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number per row, and that column's name, which no other column has.
+
+    Ids may be missing or repeat, so rows are joined by this number.
+    """
+    row = "_" * max(map(len, docs.columns)) + "row"
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), purpose), row
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain does not reject."""
     chain = toxicity.fit_chain(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ["quality", "toxic"])
@@ -29,15 +38,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near-duplicates, the one with the smallest id."""
+    rows, row = _numbered(docs, "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows, row).select(F.col("doc_id").alias("row"), "component_id")
+    placed = groups.join(rows.select(F.col(row).alias("row"), "doc_id"), "row")
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    return rows.join(first.select(F.col("first.row").alias(row)), row, "left_semi").drop(row)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    taken = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.join(taken, "doc_id").select(docs.columns)
+    rows, row = _numbered(docs, "numbered-documents")
+    taken = mixing.mix_sources(rows, row_key=row).filter("copies > 0").select(F.col("row_key").alias(row), F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias(f"{row}_taken"))
+    return rows.join(taken, row).drop(row, f"{row}_taken")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

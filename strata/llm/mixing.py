@@ -58,16 +58,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeat: float
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                weights: Sequence[float] = (1.0, 2.0, 3.0), max_repeat: float = 3.0, seed: int = 17) -> DataFrame:
+                weights: Sequence[float] = (1.0, 2.0, 3.0), max_repeat: float = 3.0, seed: int = 17, row_key: str | None = None) -> DataFrame:
     """How often each document enters a mix in which sources have their target weights.
 
     Returns one row per document: ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` (words its source should bring) and ``copies``. Reruns give the same copies.
     NULL is a source of its own; documents without words may be taken but bring nothing; repeated
-    ids are documents of their own; an empty table gives an empty result. Other columns are
+    ids are documents of their own; an empty table gives an empty result. With ``row_key``, a column
+    that tells rows with equal ids apart, the result has it as ``row_key``. Other columns are
     ignored, whatever their names.
     """
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    key = [] if row_key is None else ["row_key"]
+    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), *[F.col(row_key).alias(k) for k in key])
     placed = sized.withColumns({
         "size_class": F.floor(F.log(F.col("size") + F.lit(1.0)) * _SIZE_CLASSES_PER_E),
         "salt": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_SALTS)),
@@ -86,4 +88,4 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     offset = F.pmod(F.xxhash64(F.lit(seed), "source_key", "no_source"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rank = F.col("before") + F.col("position")
     copies = F.floor(offset + rank * expected) - F.floor(offset + (rank - 1) * expected)
-    return numbered.join(offsets, group).select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    return numbered.join(offsets, group).select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"), *key)
