@@ -41,7 +41,7 @@ def _opened(content: bytes) -> io.BufferedIOBase:
 def _header_number(head: bytes) -> int | None:
     for line in head.split(b"\r\n")[1:]:
         name, _, value = line.partition(b":")
-        if name.strip().lower() == NUMBER_HEADER.lower().encode() and value.strip().isdigit():
+        if name.strip().lower() == NUMBER_HEADER.lower().encode() and value.strip().removeprefix(b"-").isdigit():
             return int(value)
     return None
 

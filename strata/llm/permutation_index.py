@@ -103,14 +103,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     """For each row with ``is_query`` the ``k`` other rows with the largest inner products found.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double
-    precision; ties go to the smaller id. NULL, zero and non-finite vectors take no part. The
+    precision; ties go to the smaller id. Rows without an id and NULL, zero and
+    non-finite vectors take no part. The
     pivots are a sample of at most ``PIVOTS`` vectors; every row is indexed and
     searched. Rows with a query's own id are not its neighbours. All vectors must have one length.
     """
     spark = vectors.sparkSession
     ship_library(spark)
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector"), is_query.alias("asks"))
-    rows = stored(rows.filter(_usable(F.col("vector"))), "vectors")
+    rows = stored(rows.filter(F.col("id").isNotNull() & _usable(F.col("vector"))), "vectors")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     size = rows.agg(F.count(F.lit(1)).alias("all"), F.coalesce(F.sum(F.col("asks").cast("int")), F.lit(0)).alias("queries"), F.max(norm).alias("longest")).first()
     schema = "query_id long, vec_id long, score double"

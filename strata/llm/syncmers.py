@@ -96,11 +96,12 @@ def fingerprint_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     text. Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` (likeness to the edited text) and ``near_next``
     (likeness to the next document). A NULL text counts as empty; repeated ids keep a row each;
-    other columns are ignored.
+    if no row has an id, the last one is followed by an empty text; other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = add_anchors(rows, "text", "anchors").withColumn("anchors", F.array_compact("anchors"))
     rows = with_next(rows, "doc_id", {"text": "next_text", "anchors": "next_anchors"})
+    rows = rows.withColumns({"next_text": F.coalesce("next_text", F.lit("")), "next_anchors": F.coalesce("next_anchors", F.array().cast("array<bigint>"))})
     n_chars = F.char_length("text")
     cut = F.floor(n_chars / 3).cast("int")
     rows = rows.withColumn("edited", F.concat(F.substring(F.col("text"), F.lit(1), n_chars - cut), F.substring(F.col("next_text"), F.lit(1), cut)))

@@ -258,3 +258,27 @@ def test_archive_conversion(spark, tmp_path):
         assert got[i].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
     assert got[0].refers_to == 1 and got[0].record_type == "revisit" and got[1].record_type == "response"
     assert got[2].url == "http://a.example/a b" and got[2].date == "2001-02-03T04:05:06Z"
+
+
+def test_archived_record_numbers_may_be_negative_or_missing():
+    head = b"HTTP/1.1 200 OK\r\n%s\r\n"
+    numbers = [archives._header_number(head % line) for line in (b"X-Record-Number: -7\r\n", b"x-record-number: 12\r\n", b"", b"X-Record-Number: -\r\n")]
+    assert numbers == [-7, 12, None, None]
+
+
+def test_neighbours_in_order_with_ties_and_missing_ids(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(40)] + [(None, [9.0, 9.0]), (-3, [6.0, 1.0]), (50, None)]
+    got = permutation_index.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=5)
+    usable = [(i, v) for i, v in rows if i is not None and v is not None]
+    expected = set()
+    for q, x in usable:
+        if q % 10 == 0:
+            near = sorted((-(x[0] * v[0] + x[1] * v[1]), i) for i, v in usable if i != q)[:5]
+            expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(near, 1)}
+    assert {tuple(r) for r in got.collect()} == expected
+
+
+def test_fingerprints_without_any_id(spark):
+    rows = spark.createDataFrame([(None, "one two three four five six"), (None, None)], "doc_id long, text string")
+    got = syncmers.fingerprint_edits(rows).collect()
+    assert len(got) == 2 and all(value is not None for r in got for value in r[1:])
