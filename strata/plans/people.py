@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans.vocabulary import ACTOR
@@ -15,10 +15,17 @@ MOST_EDITS = 2
 LETTERS_PER_EDIT = 5
 
 
-def _shortened(name: Column) -> Column:
-    """The name and all spellings with one letter less, as an array."""
-    places = F.sequence(F.lit(1), F.length(name))
-    return F.concat(F.array(name), F.transform(places, lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name)))))
+def _shortened_spellings(names: DataFrame) -> DataFrame:
+    """Each ``name`` with every spelling, as ``short``, that lacks up to ``edits`` (1 or 2) of its letters.
+
+    ``i`` and ``j`` are the places of the letters left out, 0 for none.
+    """
+    size = F.length("name")
+    first = F.explode(F.sequence(F.lit(0), F.when(F.col("edits") > 1, size - 1).otherwise(0)))
+    second = F.explode(F.sequence(F.when(F.col("i") == 0, 0).otherwise(F.col("i") + 1), size))
+    places = names.select("name", first.alias("i")).select("name", "i", second.alias("j"))
+    short = F.concat(F.expr("substring(name, 1, i - 1)"), F.expr("substring(name, i + 1, j - i - 1)"), F.expr("substring(name, j + 1)"))
+    return places.select("name", F.xxhash64(short).alias("short"))
 
 
 def name_variants(dim_people: DataFrame, bridge_person: DataFrame) -> DataFrame:
@@ -27,12 +34,14 @@ def name_variants(dim_people: DataFrame, bridge_person: DataFrame) -> DataFrame:
     Two names that few edits apart have a spelling in common once as many letters are left out of each.
     So names meet in an index of their shortened spellings, and no name is held against all others.
     """
-    names = dim_people.select(F.col("nome_pessoa").alias("name")).distinct()
+    # A name of 20 letters has about 200 shortened spellings, so few names are work for many tasks.
+    partitions = int(dim_people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = dim_people.select(F.col("nome_pessoa").alias("name")).repartition(partitions, "name").distinct()
     edits = F.least(F.floor(F.length("name") / LETTERS_PER_EDIT), F.lit(MOST_EDITS))
-    index = names.filter(edits > 0).withColumn("edits", edits).withColumn("short", _shortened(F.col("name")))
-    twice = F.array_distinct(F.flatten(F.transform("short", _shortened)))
-    entries = index.select("name", F.explode(F.when(F.col("edits") > 1, twice).otherwise(F.array_distinct("short"))).alias("short")).select("name", F.xxhash64("short").alias("short"))
-    met = entries.toDF("name_a", "short").join(entries.toDF("name_b", "short"), "short").filter("name_a < name_b").select("name_a", "name_b").distinct()
+    entries = _shortened_spellings(names.withColumn("edits", edits).filter("edits > 0"))
+    # The index is far larger than the table of names that Spark judges its size by, so it must not be broadcast.
+    met = (entries.toDF("name_a", "short").hint("merge").join(entries.toDF("name_b", "short"), "short")
+           .filter("name_a < name_b").select("name_a", "name_b").distinct())
     allowed = F.least(F.floor(F.least(F.length("name_a"), F.length("name_b")) / LETTERS_PER_EDIT), F.lit(MOST_EDITS))
     pairs = materialize(met.withColumn("distance", F.levenshtein("name_a", "name_b")).filter(F.col("distance") <= allowed))
 

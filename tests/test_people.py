@@ -47,6 +47,16 @@ def test_variants_equal_those_of_all_pairs(spark):
     assert sorted(map(tuple, people.name_variants(dim, bridge).collect())) == sorted(wanted) and len(wanted) > 50
 
 
+def test_index_of_spellings_is_not_broadcast(spark, monkeypatch, tmp_path):
+    plans = []
+    monkeypatch.setattr(people, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    dim = spark.createDataFrame([(1, "Jose Silva", "Ator"), (2, "José Silva", "Ator")], "sk_person_id long, nome_pessoa string, tipo_pessoa string")
+    # Read from a file, the table has a known and small size.
+    dim.write.parquet(str(tmp_path / "people"))
+    people.name_variants(spark.read.parquet(str(tmp_path / "people")), spark.createDataFrame([(1, 1)], "sk_movie_id long, sk_person_id long"))
+    assert "SortMergeJoin" in plans[0] and "BroadcastExchange" not in plans[0]
+
+
 @pytest.mark.parametrize("with_revenue", [True, False])
 def test_influence_solves_its_equations(spark, small, with_revenue):
     p = MoviePipeline.from_folder(spark, small)
