@@ -8,7 +8,7 @@ writers overwrite one partition per batch id, so a replayed batch replaces itsel
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,12 +20,21 @@ STAMP = "ingestion_datetime"
 
 
 def read_landed_stream(spark: SparkSession, folder: str, schema: str = REVIEW_SCHEMA,
-                       files_per_batch: int = 1) -> DataFrame:
-    """Stream Parquet files landed in ``folder``, oldest first, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                       batch_bytes: int = 512 << 20) -> DataFrame:
+    """Stream Parquet files landed in ``folder``, oldest first, about ``batch_bytes`` per micro-batch.
+
+    Every micro-batch has a fixed cost, so their number follows the amount of data, not the number of files.
+    """
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
             .option("latestFirst", False).parquet(folder))
 
 
+def _review_digest() -> Column:
+    """A short stand-in for the exact review, so that the state need not hold its text; NULL differs from ''."""
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in REVIEW_KEY]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def ingest_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                   schema: str = REVIEW_SCHEMA) -> StreamingQuery:
     """Copy every landed row once into the raw sink (values and stamps unchanged) and stop
@@ -48,33 +57,36 @@ def new_reviews_per_load(spark: SparkSession, landing: str, out: str, checkpoint
                          schema: str = REVIEW_SCHEMA) -> DataFrame:
     """Per load: rows that arrived and reviews never seen in an earlier load.
 
-    Seen reviews are kept in the streaming deduplication state (one entry per distinct
-    review); loads must arrive in order, oldest first, so the first copy of a review is the
-    one that counts. Each micro-batch appends its per-load counts; the answer sums them.
+    The streaming state has one entry per distinct review: its first load, and the time of the
+    micro-batch that brought it. A review is counted in that micro-batch only, for the earliest load
+    there, so a micro-batch may hold several loads, or part of one; loads must arrive oldest first.
     """
     stream = read_landed_stream(spark, landing, schema)
-    rows_q = (stream.groupBy(STAMP).agg(F.count(F.lit(1)).alias("rows")).writeStream
-              .outputMode("update").foreachBatch(_batch_writer(f"{out}/rows"))
-              .option("checkpointLocation", f"{checkpoint}/rows").trigger(availableNow=True).start())
-    new_q = (stream.dropDuplicates(REVIEW_KEY).groupBy(STAMP).agg(F.count(F.lit(1)).alias("new_reviews"))
-             .writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/new"))
-             .option("checkpointLocation", f"{checkpoint}/new").trigger(availableNow=True).start())
-    rows_q.awaitTermination()
-    new_q.awaitTermination()
+    batch_time = F.current_timestamp()  # the same in all rows of a micro-batch
+    seen = stream.select(_review_digest().alias("review"), STAMP, batch_time.alias("arrived")).groupBy("review").agg(
+        F.min(STAMP).alias(STAMP), F.min("arrived").alias("arrived"))
+    started = [df.writeStream.outputMode(mode).foreachBatch(_load_counter(f"{out}/{name}", name))
+               .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start()
+               for name, mode, df in (("rows", "append", stream.select(STAMP)),
+                                      ("new_reviews", "update", seen.filter(F.col("arrived") == batch_time)))]
+    for query in started:
+        query.awaitTermination()
     return per_load_totals(spark, out)
 
 
+def _load_counter(path: str, measure: str):
+    write = _batch_writer(path)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        # One row per load and task is left to add up.
+        write(batch.groupBy(STAMP).agg(F.count(F.lit(1)).alias(measure)).coalesce(1), batch_id)
+    return count
+
+
 def per_load_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Combine the per-batch outputs: the last emitted value per load (update mode re-emits
-    a load's running total when a load spans several micro-batches)."""
-    def last_value(path: str, measure: str) -> DataFrame:
-        df = spark.read.parquet(path)
-        return df.groupBy(STAMP).agg(F.max_by(measure, "batch_id").alias(measure))
-    rows = last_value(f"{out}/rows", "rows")
-    new = last_value(f"{out}/new", "new_reviews")
-    return (rows.join(new, STAMP, "full").select(
-        STAMP, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("new_reviews", F.lit(0)).cast("bigint").alias("new_reviews")))
+    """Add up what each micro-batch counted per load."""
+    rows, new = (spark.read.parquet(f"{out}/{name}").groupBy(STAMP).agg(F.sum(name).alias(name)) for name in ("rows", "new_reviews"))
+    return rows.join(new, STAMP, "left").select(STAMP, "rows", F.coalesce("new_reviews", F.lit(0)).cast("bigint").alias("new_reviews"))
 
 
 def review_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,

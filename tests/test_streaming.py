@@ -64,6 +64,19 @@ def test_review_totals_match_batch(spark, reviews):
     assert normalize(spark_rows(got)) == normalize(spark_rows(batch))
 
 
+def test_reviews_seen_before_a_restart_are_not_new(spark):
+    root = tempfile.mkdtemp(prefix="strata-seen-")
+    # Made-up reviews; a missing name differs from an empty one.
+    days = [[("1", "Ana", "7", "ok"), ("1", None, "7", "ok")], [("1", "Ana", "7", "ok"), ("1", "", "7", "ok")],
+            [("1", "", "7", "ok"), ("1", None, "7", "ok"), ("2", "Ana", "7", "ok"), ("2", "Ana", "7", "ok")]]
+    for day, rows in enumerate(days, 1):
+        load = spark.createDataFrame(rows, "id string, nome string, nota string, comentario string")
+        load.withColumn(STAMP, F.lit(f"2026-12-0{day}").cast("timestamp")).write.parquet(f"{root}/landing/load-{day}")
+        if day > 1:
+            got = new_reviews_per_load(spark, f"{root}/landing/*", f"{root}/out", f"{root}/ck")
+    assert [(r.rows, r.new_reviews) for r in got.orderBy(STAMP).collect()] == [(2, 2), (2, 1), (4, 1)]
+
+
 def test_quote_stream_matches_batch_series(spark, small):
     quotes = spark.read.parquet(f"{small}/usd_quotes.parquet")
     root = tempfile.mkdtemp(prefix="strata-quotes-")
