@@ -97,7 +97,7 @@ def review_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
     and rating count are running aggregates in the state store. Each micro-batch writes the
     movies it changed; the current value of a movie is its last emitted row.
     """
-    stream = read_landed_stream(spark, landing, schema).dropDuplicates(REVIEW_KEY)
+    stream = read_landed_stream(spark, landing, schema).select("id", "nota", _review_digest().alias("review")).dropDuplicates(["review"])
     rating = read_plain_double("nota")
     cleaned = stream.select(lenient_int("id").alias("id_filme"),
                             F.when(rating.between(0, 10), rating).alias("nota_usuario"))

@@ -64,6 +64,13 @@ def test_review_totals_match_batch(spark, reviews):
     assert normalize(spark_rows(got)) == normalize(spark_rows(batch))
 
 
+def test_many_small_files_are_few_batches(spark, reviews):
+    root = tempfile.mkdtemp(prefix="strata-files-")
+    reviews.repartition(12).write.parquet(f"{root}/landing/load")
+    review_totals(spark, f"{root}/landing/*", f"{root}/out", f"{root}/ck")
+    assert [name for name in os.listdir(f"{root}/ck/commits") if name.isdigit()] == ["0"]
+
+
 def test_reviews_seen_before_a_restart_are_not_new(spark):
     root = tempfile.mkdtemp(prefix="strata-seen-")
     # Made-up reviews; a missing name differs from an empty one.
