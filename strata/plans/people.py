@@ -65,24 +65,27 @@ def cast_influence(dim_people: DataFrame, bridge_person: DataFrame, fact: DataFr
     as they are; pairs of actors are never listed.
     """
     actors = dim_people.filter(F.col("tipo_pessoa") == ACTOR).select("sk_person_id", "nome_pessoa")
-    links = bridge_person.select("sk_movie_id", "sk_person_id").join(actors.select("sk_person_id"), "sk_person_id")
+    # Every round moves all links, so these hold the two keys only; sizes are kept with movies and actors.
+    links = materialize(bridge_person.select("sk_movie_id", "sk_person_id").join(actors.select("sk_person_id"), "sk_person_id"))
     casts, roles = (links.groupBy(side).agg(F.count(F.lit(1)).alias(name)) for side, name in (("sk_movie_id", "cast_size"), ("sk_person_id", "roles")))
-    links = materialize(links.join(casts, "sk_movie_id").join(roles, "sk_person_id"))
     revenue = fact.groupBy("sk_movie_id").agg(F.coalesce(F.max("receita_usd"), F.lit(0)).cast("double").alias("revenue"))
-    movies = links.select("sk_movie_id").distinct().join(revenue, "sk_movie_id", "left").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+    movies = casts.join(revenue, "sk_movie_id", "left").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
     total = movies.agg(F.sum("revenue")).scalar()
-    start = materialize(movies.select("sk_movie_id", F.when(total > 0, (1 - DAMPING) * F.col("revenue") / total).otherwise(0.0).alias("start")))
+    start = materialize(movies.select("sk_movie_id", "cast_size", F.when(total > 0, (1 - DAMPING) * F.col("revenue") / total).otherwise(0.0).alias("start")))
 
-    def to_actors(scores: DataFrame) -> DataFrame:
-        return links.join(scores, "sk_movie_id").groupBy("sk_person_id").agg((DAMPING * F.sum(F.col("score") / F.col("cast_size"))).alias("score"))
+    def passed_on(scores: DataFrame, side: str, size: str, other: str) -> DataFrame:
+        shares = scores.select(side, (F.col("score") / F.col(size)).alias("share"))
+        return links.join(shares, side).groupBy(other).agg((DAMPING * F.sum("share")).alias("score"))
 
-    scores = materialize(to_actors(start.withColumnRenamed("start", "score")))
+    first = passed_on(start.withColumnRenamed("start", "score"), "sk_movie_id", "cast_size", "sk_person_id")
+    scores = materialize(first.join(roles, "sk_person_id"))
     for _ in itertools.count():
-        passed = links.join(scores, "sk_person_id").groupBy("sk_movie_id").agg((DAMPING * F.sum(F.col("score") / F.col("roles"))).alias("passed"))
-        new = to_actors(start.join(passed, "sk_movie_id").select("sk_movie_id", (F.col("start") + F.col("passed")).alias("score")))
+        passed = passed_on(scores, "sk_person_id", "roles", "sk_movie_id")
+        movie_scores = start.join(passed, "sk_movie_id").withColumn("score", F.col("start") + F.col("score"))
+        new = passed_on(movie_scores, "sk_movie_id", "cast_size", "sk_person_id")
         new = materialize(new.join(scores.withColumnRenamed("score", "before"), "sk_person_id"))
         settled = new.filter(F.col("score") - F.col("before") > tolerance * F.col("score")).isEmpty()
-        scores = new.select("sk_person_id", "score")
+        scores = new.drop("before")
         if settled:
             break
     return scores.join(actors, "sk_person_id").select("sk_person_id", "nome_pessoa", F.col("score").alias("influence"))

@@ -57,6 +57,16 @@ def test_index_of_spellings_is_not_broadcast(spark, monkeypatch, tmp_path):
     assert "SortMergeJoin" in plans[0] and "BroadcastExchange" not in plans[0]
 
 
+def test_links_moved_in_every_round_hold_keys_only(spark, monkeypatch):
+    stored, keep = [], people.materialize
+    monkeypatch.setattr(people, "materialize", lambda df: stored.append(df.columns) or keep(df))
+    dim = spark.createDataFrame([(1, "Ana", "Ator"), (2, "Rui", "Ator")], "sk_person_id long, nome_pessoa string, tipo_pessoa string")
+    bridge = spark.createDataFrame([(1, 1), (1, 2)], "sk_movie_id long, sk_person_id long")
+    found = people.cast_influence(dim, bridge, spark.createDataFrame([(1, 10)], "sk_movie_id long, receita_usd long")).collect()
+    assert [r.influence for r in found] == pytest.approx([0.85 / 1.85 / 2] * 2, rel=1e-3)
+    assert [sorted(c) for c in stored if {"sk_movie_id", "sk_person_id"} <= set(c)] == [["sk_movie_id", "sk_person_id"]]
+
+
 @pytest.mark.parametrize("with_revenue", [True, False])
 def test_influence_solves_its_equations(spark, small, with_revenue):
     p = MoviePipeline.from_folder(spark, small)
