@@ -32,6 +32,7 @@ DISCOUNT, STRENGTH = 0.8, 1.0
 ROUNDS, SAMPLES = 4, 3
 TOKENS_PER_BLOCK = 500_000
 PIECE_BYTES = 1 << 24
+STRETCH = 1 << 16
 END = 0
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -101,6 +102,18 @@ def _widen(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint16 if data[:1] == b"2" else np.uint32, offset=1).astype(np.int64)
 
 
+def _places(word: np.ndarray, frequent: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The context and the block of each token, worked out a stretch at a time to hold few wide numbers."""
+    context, block = np.empty(len(word), np.uint16), np.empty(len(word), np.uint32)
+    for start in range(0, len(word), STRETCH):
+        stretch, here = word[start:start + STRETCH], slice(start, start + STRETCH)
+        before = np.append(word[start - 1] if start else np.uint64(END), stretch[:-1])
+        context[here] = (before * _MIX) >> np.uint64(48)
+        spread = np.isin(stretch, frequent)
+        block[here] = ((stretch + spread * (context[here].astype(np.uint64) + np.uint64(1))) * _MIX >> np.uint64(20)) % np.uint64(blocks)
+    return context, block
+
+
 def _pack(frequent: np.ndarray, blocks: int):
     """Number the documents of a partition, cut them into tokens and sort those by block, word and context.
 
@@ -113,27 +126,29 @@ def _pack(frequent: np.ndarray, blocks: int):
         for piece in (p for batch in batches for p in _pieces(batch)):
             held = piece.column(2).to_numpy(zero_copy_only=False).astype(bool)
             documents = np.argsort(held, kind="stable")
-            piece = piece.take(pa.array(documents))
             shared = {"base": base, "learned": int((~held).sum())}
             base += len(held)
-            ids = piece.column(0)
+            ids = piece.column(0).take(pa.array(documents))
             yield pa.RecordBatch.from_pylist([{"block": -1 - partition, "words": ids.fill_null(0).to_numpy().tobytes(),
                                                "runs": ids.is_null().to_numpy(zero_copy_only=False).tobytes(), **shared}], _PACKED)
-            texts = [token_hashes(t.as_py()) for t in piece.column(1)]
-            word, sizes = np.concatenate(texts), [len(t) for t in texts]
-            before = np.concatenate([[np.uint64(END)], word[:-1]])
-            context = ((before * _MIX) >> np.uint64(48)).astype(np.uint16)
-            doc = np.repeat(np.arange(len(texts)), sizes)
-            spread = np.isin(word, frequent)
-            block = (((word + spread * (context.astype(np.uint64) + np.uint64(1))) * _MIX >> np.uint64(20)) % np.uint64(blocks)).astype(np.int64)
-            order = np.lexsort((word, block))
-            word, context, doc, block = word[order], context[order], doc[order], block[order]
-            cuts = np.flatnonzero(np.diff(block)) + 1
-            for start, end in zip([0, *cuts], [*cuts, len(block)], strict=True):
-                first = np.flatnonzero(np.concatenate([[True], np.diff(word[start:end]) != 0]))
+            texts = [token_hashes(piece.column(1)[i].as_py()) for i in documents.tolist()]
+            doc = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(t) for t in texts])
+            word = np.concatenate(texts)
+            del texts
+            context, block = _places(word, frequent, blocks)
+            ends = np.cumsum(np.bincount(block))
+            by_block = np.argsort(block, kind="stable")
+            del block
+            for number, (start, end) in enumerate(zip([0, *ends], ends)):
+                if start == end:
+                    continue
+                tokens = by_block[start:end]
+                tokens = tokens[np.argsort(word[tokens], kind="stable")]
+                words = word[tokens]
+                first = np.flatnonzero(np.concatenate([[True], np.diff(words) != 0]))
                 yield pa.RecordBatch.from_pylist([{
-                    "block": int(block[start]), "words": word[start:end][first].tobytes(), "runs": _narrow(np.diff(np.append(first, end - start))),
-                    "contexts": context[start:end].tobytes(), "docs": _narrow(doc[start:end]), **shared}], _PACKED)
+                    "block": number, "words": words[first].tobytes(), "runs": _narrow(np.diff(np.append(first, end - start))),
+                    "contexts": context[tokens].tobytes(), "docs": _narrow(doc[tokens]), **shared}], _PACKED)
     return pack
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 from math import log10
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +70,16 @@ def test_probabilities_after_each_context_sum_to_one(spark):
         assert np.allclose(sums, 1, atol=1e-9)
         for b in blocks:
             b.resample(totals, seed)
+
+
+def test_packing_holds_few_bytes_per_token(monkeypatch):
+    monkeypatch.setattr(lm.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    text = " ".join(f"w{i % 977}" for i in range(1000))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(600)), pa.array([text] * 600), pa.array([i % 10 == 0 for i in range(600)])], names=["doc_id", "text", "held_out"])
+    pack = lm._pack(np.array([], dtype=np.uint64), 20)
+    tracemalloc.start()
+    tokens = sum(len(row["contexts"] or b"") // 2 for packed in pack(iter([batch])) for row in packed.to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokens == 600 * 1001
+    assert peak < 45 * tokens, peak / tokens
