@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from strata.functions import lenient_int, parse_money, repair_text
 from strata.plans import jobs, questions, silver
 from strata.plans.pipeline import MoviePipeline
 from strata.plans.vocabulary import RAW_TABLES
@@ -62,3 +63,16 @@ def test_bucketed_gold_tables_join_without_shuffle(spark, small):
         assert "SortMergeJoin" in text and "Exchange" not in text
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_text_rules_compute_their_steps_once(spark):
+    texts = spark.createDataFrame([("a", "b", "c", "d", "e", dt.datetime(2026, 1, 1))],
+                                  "id string, cast string, directors string, writers string, production_companies string, ingestion_datetime timestamp")
+
+    def count(df, function: str) -> int:
+        return df._jdf.queryExecution().optimizedPlan().toString().count(f"{function}(")
+
+    assert count(texts.select(repair_text("cast").alias("x")), "regexp_replace") == 4
+    assert count(texts.select(parse_money("cast").alias("x")), "regexp_replace") == 1
+    assert count(texts.select(lenient_int("id").alias("x")), "regexp_replace") == 1
+    assert count(silver.build_entities(texts), "initcap") == 1
