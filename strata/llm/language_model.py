@@ -287,26 +287,48 @@ def _score(frequent: np.ndarray, history: list[Totals]):
             counts = block.word_sums(block.counts)
             counts[block.frequent] = totals.frequent_counts[block.frequent_place]
             base = np.log10((counts + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
-            token_type = np.repeat(np.arange(len(block.counts)), _widen(row["type_tokens"]))
-            documents, doc = np.unique(np.frombuffer(row["bases"], np.int64)[_widen(row["token_pieces"])] + _widen(row["token_docs"]), return_inverse=True)
-            word = block.word[token_type]
-            sums = [np.bincount(doc, values, len(documents)) for values in (None, counts[word] > 0, base[word], np.log10(probability)[token_type])]
-            bases = np.unique(np.frombuffer(row["bases"], np.int64))
-            cuts = np.append(np.searchsorted(documents, bases), len(documents))
-            yield pa.RecordBatch.from_pylist([{"base": int(base), "docs": _narrow(documents[start:end] - base), "sums": np.stack(sums)[:, start:end].tobytes()}
-                                              for base, start, end in zip(bases, cuts, cuts[1:]) if end > start], _PARTS)
+            yield pa.RecordBatch.from_pylist(_parts(row, block.word, np.log10(probability), base, counts > 0), _PARTS)
     return run
 
 
-_PARTS = pa.schema([("base", pa.int64()), ("docs", pa.binary()), ("sums", pa.binary())])
+_PARTS = pa.schema([("base", pa.int64()), *[(c, pa.binary()) for c in ("docs", "word_tokens", "known", "base_scores", "type_tokens", "scores")]])
+
+
+def _parts(row: dict, word: np.ndarray, score: np.ndarray, base_score: np.ndarray, known: np.ndarray) -> list[dict]:
+    """For each piece with tokens in the block, the documents of its tokens and their scores.
+
+    Tokens stay sorted by word and context, and each word's and each type's score is written once for all its
+    tokens in the piece. So the size follows the number of tokens, however many blocks they are spread over.
+    The model's scores, averages over a few samples, travel in single precision: seven digits for each token.
+    """
+    piece = _widen(row["token_pieces"])
+    order = np.argsort(piece, kind="stable")
+    types = np.repeat(np.arange(len(word)), _widen(row["type_tokens"]))[order]
+    docs, new = _widen(row["token_docs"])[order], np.diff(piece[order], prepend=-1) != 0
+    type_starts = np.flatnonzero(new | (np.diff(types, prepend=-1) != 0))
+    word_starts = np.flatnonzero(new | (np.diff(word[types], prepend=-1) != 0))
+    type_tokens, word_tokens = (np.diff(np.append(starts, len(docs))) for starts in (type_starts, word_starts))
+    scores, words = score[types[type_starts]], word[types[word_starts]]
+    cuts = np.append(np.flatnonzero(new), len(docs))
+    of_types, of_words = np.searchsorted(type_starts, cuts), np.searchsorted(word_starts, cuts)
+    bases, parts = np.frombuffer(row["bases"], np.int64)[piece[order[cuts[:-1]]]], []
+    for i, base in enumerate(bases.tolist()):
+        t, w = slice(of_types[i], of_types[i + 1]), slice(of_words[i], of_words[i + 1])
+        parts.append({"base": base, "docs": _narrow(docs[cuts[i]:cuts[i + 1]]), "word_tokens": _narrow(word_tokens[w]), "known": known[words[w]].tobytes(),
+                      "base_scores": base_score[words[w]].tobytes(), "type_tokens": _narrow(type_tokens[t]), "scores": scores[t].astype(np.float32).tobytes()})
+    return parts
 
 
 def _add_up(parts: pa.Table) -> pa.Table:
-    """The scores of one piece's documents, summed over the blocks of words."""
-    docs = [_widen(d) for d in parts.column("docs").to_pylist()]
-    total = np.zeros((4, max(d.max() for d in docs) + 1))
-    for doc, sums in zip(docs, parts.column("sums")):
-        total[:, doc] += np.frombuffer(sums.as_py()).reshape(4, -1)
+    """The scores of one piece's documents, summed over their tokens in all blocks of words."""
+    total = np.zeros((4, max(_widen(d.as_py()).max() for d in parts.column("docs")) + 1))
+    for i in range(parts.num_rows):
+        part = parts.slice(i, 1).to_pylist()[0]
+        docs, of_word = _widen(part["docs"]), _widen(part["word_tokens"])
+        np.add.at(total[0], docs, 1.0)
+        np.add.at(total[1], docs, np.repeat(np.frombuffer(part["known"], np.bool_).astype(np.float64), of_word))
+        np.add.at(total[2], docs, np.repeat(np.frombuffer(part["base_scores"]), of_word))
+        np.add.at(total[3], docs, np.repeat(np.frombuffer(part["scores"], np.float32).astype(np.float64), _widen(part["type_tokens"])))
     return pa.table({"row": parts.column("base")[0].as_py() + np.arange(total.shape[1]), "n_tokens": total[0].astype(np.int64), "n_known": total[1].astype(np.int64),
                      "base_score": total[2], "score": total[3]})
 
@@ -345,7 +367,7 @@ def score_documents(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str
     of_words, history = merged.filter("block >= 0"), []
     for _ in range(ROUNDS + 1):
         history.append(_next_totals(of_words, frequent, history))
-    parts = of_words.drop("documents").mapInArrow(_score(frequent, history), "base long, docs binary, sums binary")
+    parts = of_words.drop("documents").mapInArrow(_score(frequent, history), "base long, docs binary, word_tokens binary, known binary, base_scores binary, type_tokens binary, scores binary")
     sums = parts.groupBy("base").applyInArrow(_add_up, "row long, n_tokens long, n_known long, base_score double, score double")
     documents = merged.filter("block < 0").select(F.inline("documents"))
     return sums.join(documents, "row").select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(history[-1].tokens)).cast("long").alias("train_tokens"), "base_score", "score")

@@ -10,6 +10,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +84,21 @@ def test_packing_holds_few_bytes_per_token(monkeypatch):
     tracemalloc.stop()
     assert tokens == 600 * 1001
     assert peak < 45 * tokens, peak / tokens
+
+
+def test_scores_sent_back_do_not_grow_with_the_number_of_blocks():
+    random = np.random.default_rng(5)
+    documents = [" ".join(f"w{w}" for w in random.zipf(1.3, 300) % 5000) for _ in range(200)]
+    rows = pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array(documents), pa.array([False] * 200)], names=["doc_id", "text", "held_out"])
+
+    def sent(blocks: int) -> int:
+        frequent = np.array([], dtype=np.uint64)
+        packed = pa.Table.from_batches(lm._pack(frequent, blocks)(iter([rows])))
+        merged = [lm._merge(packed.filter(pc.equal(packed["block"], b))) for b in range(blocks) if b in packed["block"].to_pylist()]
+        empty = [np.zeros(lm.CONTEXTS)] * 2
+        totals = lm.Totals(60_200, 5000, *empty, 5000, 5000, *[np.array([])] * 3)
+        return sum(part.nbytes for block in merged for part in lm._score(frequent, [totals])(iter(block.to_batches())))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lm.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+        assert sent(100) < 1.3 * sent(5)
