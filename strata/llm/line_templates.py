@@ -19,29 +19,37 @@ LEADING_WORDS = 2
 SEGMENTS = 4
 FIELD = "<*>"
 
-# Anchored at the start of a word and without backtracking, so that very long words take linear time.
-_VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+# In a text with single blanks, one before each word. Without backtracking, so that very long words take linear time.
+_VARIABLE = r" [^ 0-9]*+[0-9][^ ]*+"
 _BLANKS = r"[\x20\x09-\x0D]+"
 
 
 def line_words(line: Column) -> Column:
     """The words of a line in lower case, each word with a digit replaced by one mark."""
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), _VARIABLE, FIELD), _BLANKS, " ")), " ")
+    spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(line), _BLANKS, " ")))
+    return F.split(F.ltrim(F.regexp_replace(spaced, _VARIABLE, f" {FIELD}")), " ")
 
 
-def line_templates(line: Column, words: Column, min_words: int, min_words_variable: int) -> Column:
-    """Hashes of the templates that a line with these ``line_words`` belongs to; none for lines under ``min_words`` words."""
-    n = F.size(words)
-    mostly_fields = 2 * F.size(F.array_remove(words, FIELD)) < n
-    text = F.xxhash64(F.trim(F.regexp_replace(line, _BLANKS, " ")))
-    step = F.ceil((n - LEADING_WORDS) / SEGMENTS).cast("int")
-    lead = F.xxhash64(n, F.slice(words, 1, LEADING_WORDS))
-    parts = [F.xxhash64(F.slice(words, F.lit(LEADING_WORDS + 1) + step * i, step)) for i in range(SEGMENTS)]
-    whole = F.xxhash64(lead, *parts)
-    open_one = [F.xxhash64(lead, F.lit(i), *[p for j, p in enumerate(parts) if j != i]) for i in range(SEGMENTS)]
-    return (F.when((n >= min_words) & mostly_fields, F.array(text))
-            .when(n >= max(min_words_variable, LEADING_WORDS + SEGMENTS), F.array(whole, *open_one))
-            .when(n >= max(min_words, LEADING_WORDS + 1), F.array(whole)).otherwise(F.array().cast("array<bigint>")))
+def with_templates(lines: DataFrame, min_words: int, min_words_variable: int) -> DataFrame:
+    """``lines`` (``doc_id``, ``line`` and ``value``) with their number of words ``n``, one row for each hash of a
+    ``template`` that a line belongs to; lines under ``min_words`` words have none.
+
+    Words and the hashes of segments are columns of their own, so each is worked out once per line.
+    """
+    words = lines.withColumn("words", line_words(F.col("value"))).withColumn("n", F.size("words"))
+    step = F.ceil((F.col("n") - LEADING_WORDS) / SEGMENTS).cast("int")
+    segments = words.withColumn("step", step).select(
+        "doc_id", "line", "value", "n", (2 * F.size(F.array_remove("words", FIELD)) < F.col("n")).alias("mostly_fields"),
+        F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)).alias("lead"),
+        *[F.xxhash64(F.slice("words", F.lit(LEADING_WORDS + 1) + F.col("step") * i, F.col("step"))).alias(f"part{i}") for i in range(SEGMENTS)])
+    parts = [f"part{i}" for i in range(SEGMENTS)]
+    text = F.xxhash64(F.trim(F.regexp_replace("value", _BLANKS, " ")))
+    whole = F.xxhash64("lead", *parts)
+    open_one = [F.xxhash64("lead", F.lit(i), *[p for p in parts if p != parts[i]]) for i in range(SEGMENTS)]
+    templates = (F.when((F.col("n") >= min_words) & F.col("mostly_fields"), F.array(text))
+                 .when(F.col("n") >= max(min_words_variable, LEADING_WORDS + SEGMENTS), F.array(whole, *open_one))
+                 .when(F.col("n") >= max(min_words, LEADING_WORDS + 1), F.array(whole)))
+    return segments.select("doc_id", "line", "n", F.explode(templates).alias("template"))
 
 
 def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_docs: int = 3,
@@ -56,9 +64,8 @@ def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     group of copied documents one stays whole. Documents without such lines have no row.
     """
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "value"))
-    least = F.when(F.size("words") >= min_words_long, min_docs_long).otherwise(min_docs).alias("least")
-    found = (lines.withColumn("words", line_words(F.col("value")))
-             .select("doc_id", "line", least, F.explode(line_templates(F.col("value"), F.col("words"), min_words, min_words_variable)).alias("template")))
+    least = F.when(F.col("n") >= min_words_long, min_docs_long).otherwise(min_docs).alias("least")
+    found = with_templates(lines, min_words, min_words_variable).select("doc_id", "line", least, "template")
     found = stored(found, "line-templates")
     recurring = (found.groupBy("template", "doc_id").agg(F.min("least").alias("least"))
                  .groupBy("template").agg(F.count("least").alias("docs"), F.min("doc_id").alias("first_doc"), F.min("least").alias("least"))

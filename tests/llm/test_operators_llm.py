@@ -158,6 +158,14 @@ def test_rows_of_numbers_recur_only_as_equal_text(spark):
     assert [r.text for r in got] == [rows[0][1]] + [text.removesuffix("\n7 8 9") for _, text in rows[1:]]
 
 
+def test_words_and_segments_of_a_line_are_worked_out_once(spark):
+    lines = spark.createDataFrame([(1, 0, "\tA1  b\x0bc-2d É <*> 7")], "doc_id long, line int, value string")
+    assert lines.select(line_templates.line_words(F.col("value"))).first()[0] == ["<*>", "b", "<*>", "é", "<*>", "<*>"]
+    plan = line_templates.with_templates(lines, 3, 12)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("slice(words") == 1 + line_templates.SEGMENTS
+    assert plan.count("lower(value") == 1
+
+
 def test_two_documents_are_enough_for_a_long_line(spark):
     long, short = " ".join(prose(7, 60)), " ".join(prose(8, 10))
     rows = [(i, f"{long}\n{short}\n{' '.join(prose(200 + i, 15))}") for i in range(2)]
