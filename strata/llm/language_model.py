@@ -93,13 +93,14 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _narrow(values: np.ndarray) -> bytes:
-    """Whole numbers in two bytes each if they fit, else in four; ``_widen`` reads them."""
-    small = not len(values) or values.max() < 1 << 16
-    return (b"2" if small else b"4") + values.astype(np.uint16 if small else np.uint32).tobytes()
+    """Whole numbers in two bytes each if they fit, else in four or eight; ``_widen`` reads them."""
+    most = values.max() if len(values) else 0
+    size = 2 if most < 1 << 16 else 4 if most < 1 << 32 else 8
+    return b"%d" % size + values.astype(f"u{size}").tobytes()
 
 
 def _widen(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint16 if data[:1] == b"2" else np.uint32, offset=1).astype(np.int64)
+    return np.frombuffer(data, f"u{data[:1].decode()}", offset=1).astype(np.int64)
 
 
 def _places(word: np.ndarray, frequent: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -275,7 +276,6 @@ def _next_totals(blocks: DataFrame, frequent: np.ndarray, history: list[Totals])
 
 def _score(frequent: np.ndarray, history: list[Totals]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = history[-1]
         for row in _rows(batches):
             block = Block(row, frequent)
             probability = np.zeros(len(block.counts))
@@ -285,21 +285,19 @@ def _score(frequent: np.ndarray, history: list[Totals]):
                 if seed < len(history) - 1:
                     block.resample(of_seating, seed)
             counts = block.word_sums(block.counts)
-            counts[block.frequent] = totals.frequent_counts[block.frequent_place]
-            base = np.log10((counts + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
-            yield pa.RecordBatch.from_pylist(_parts(row, block.word, np.log10(probability), base, counts > 0), _PARTS)
+            counts[block.frequent] = history[-1].frequent_counts[block.frequent_place]
+            yield pa.RecordBatch.from_pylist(_parts(row, block.word, np.log10(probability), counts), _PARTS)
     return run
 
 
-_PARTS = pa.schema([("base", pa.int64()), *[(c, pa.binary()) for c in ("docs", "word_tokens", "known", "base_scores", "type_tokens", "scores")]])
+_PARTS = pa.schema([("base", pa.int64()), *[(c, pa.binary()) for c in ("docs", "word_tokens", "word_counts", "type_tokens", "scores")]])
 
 
-def _parts(row: dict, word: np.ndarray, score: np.ndarray, base_score: np.ndarray, known: np.ndarray) -> list[dict]:
-    """For each piece with tokens in the block, the documents of its tokens and their scores.
+def _parts(row: dict, word: np.ndarray, score: np.ndarray, counts: np.ndarray) -> list[dict]:
+    """For each piece with tokens in the block, the documents of its tokens, their words' counts and their scores.
 
-    Tokens stay sorted by word and context, and each word's and each type's score is written once for all its
+    Tokens stay sorted by word and context, and each word's count and each type's score is written once for all its
     tokens in the piece. So the size follows the number of tokens, however many blocks they are spread over.
-    The model's scores, averages over a few samples, travel in single precision: seven digits for each token.
     """
     piece = _widen(row["token_pieces"])
     order = np.argsort(piece, kind="stable")
@@ -314,23 +312,26 @@ def _parts(row: dict, word: np.ndarray, score: np.ndarray, base_score: np.ndarra
     bases, parts = np.frombuffer(row["bases"], np.int64)[piece[order[cuts[:-1]]]], []
     for i, base in enumerate(bases.tolist()):
         t, w = slice(of_types[i], of_types[i + 1]), slice(of_words[i], of_words[i + 1])
-        parts.append({"base": base, "docs": _narrow(docs[cuts[i]:cuts[i + 1]]), "word_tokens": _narrow(word_tokens[w]), "known": known[words[w]].tobytes(),
-                      "base_scores": base_score[words[w]].tobytes(), "type_tokens": _narrow(type_tokens[t]), "scores": scores[t].astype(np.float32).tobytes()})
+        parts.append({"base": base, "docs": _narrow(docs[cuts[i]:cuts[i + 1]]), "word_tokens": _narrow(word_tokens[w]), "word_counts": _narrow(counts[words[w]]),
+                      "type_tokens": _narrow(type_tokens[t]), "scores": scores[t].tobytes()})
     return parts
 
 
-def _add_up(parts: pa.Table) -> pa.Table:
-    """The scores of one piece's documents, summed over their tokens in all blocks of words."""
-    total = np.zeros((4, max(_widen(d.as_py()).max() for d in parts.column("docs")) + 1))
-    for i in range(parts.num_rows):
-        part = parts.slice(i, 1).to_pylist()[0]
-        docs, of_word = _widen(part["docs"]), _widen(part["word_tokens"])
-        np.add.at(total[0], docs, 1.0)
-        np.add.at(total[1], docs, np.repeat(np.frombuffer(part["known"], np.bool_).astype(np.float64), of_word))
-        np.add.at(total[2], docs, np.repeat(np.frombuffer(part["base_scores"]), of_word))
-        np.add.at(total[3], docs, np.repeat(np.frombuffer(part["scores"], np.float32).astype(np.float64), _widen(part["type_tokens"])))
-    return pa.table({"row": parts.column("base")[0].as_py() + np.arange(total.shape[1]), "n_tokens": total[0].astype(np.int64), "n_known": total[1].astype(np.int64),
-                     "base_score": total[2], "score": total[3]})
+def _add_up(tokens: float, words: float):
+    """Sum the scores of one piece's documents over their tokens in all blocks, given how many tokens and words were learned from."""
+    def add(parts: pa.Table) -> pa.Table:
+        total = np.zeros((4, max(_widen(d.as_py()).max() for d in parts.column("docs")) + 1))
+        for i in range(parts.num_rows):
+            part = parts.slice(i, 1).to_pylist()[0]
+            docs, counts, of_word = (_widen(part[c]) for c in ("docs", "word_counts", "word_tokens"))
+            base = np.log10((counts + 0.1) / (tokens + 0.1 * (words + 1)))
+            np.add.at(total[0], docs, 1.0)
+            np.add.at(total[1], docs, np.repeat((counts > 0).astype(np.float64), of_word))
+            np.add.at(total[2], docs, np.repeat(base, of_word))
+            np.add.at(total[3], docs, np.repeat(np.frombuffer(part["scores"]), _widen(part["type_tokens"])))
+        return pa.table({"row": parts.column("base")[0].as_py() + np.arange(total.shape[1]), "n_tokens": total[0].astype(np.int64), "n_known": total[1].astype(np.int64),
+                         "base_score": total[2], "score": total[3]})
+    return add
 
 
 def _frequent_words(rows: DataFrame, share: float) -> np.ndarray:
@@ -367,7 +368,7 @@ def score_documents(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str
     of_words, history = merged.filter("block >= 0"), []
     for _ in range(ROUNDS + 1):
         history.append(_next_totals(of_words, frequent, history))
-    parts = of_words.drop("documents").mapInArrow(_score(frequent, history), "base long, docs binary, word_tokens binary, known binary, base_scores binary, type_tokens binary, scores binary")
-    sums = parts.groupBy("base").applyInArrow(_add_up, "row long, n_tokens long, n_known long, base_score double, score double")
+    parts = of_words.drop("documents").mapInArrow(_score(frequent, history), "base long, docs binary, word_tokens binary, word_counts binary, type_tokens binary, scores binary")
+    sums = parts.groupBy("base").applyInArrow(_add_up(history[-1].tokens, history[-1].words), "row long, n_tokens long, n_known long, base_score double, score double")
     documents = merged.filter("block < 0").select(F.inline("documents"))
     return sums.join(documents, "row").select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(history[-1].tokens)).cast("long").alias("train_tokens"), "base_score", "score")
