@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.membership import likely_members
 from strata.llm.sorted_groups import group_starts, whole_groups
 from strata.llm.storage import stored
 from strata.llm.vectors import tree_sum
@@ -282,7 +283,7 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         # Stored, so that its size is known: if it is small, the texts are filtered without a shuffle.
         chosen = stored(classes.join(ends, "node").select("node", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("text_hash")), "chosen")
-        bodies = texts.join(chosen, "text_hash").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["node"])
+        bodies = likely_members(texts, chosen, "text_hash").join(chosen, "text_hash").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["node"])
         sets = stored(bodies.select("node", "text").mapInArrow(_sets(words), "node long, runs binary"), "sets")
         joined = pairs.join(sets.toDF("a", "runs_a"), "a").join(sets.toDF("b", "runs_b"), "b").select("a", "b", "runs_a", "runs_b")
         return joined.mapInArrow(_similar(percent), "a long, b long")

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.membership import likely_members
 from strata.llm.storage import stored
 from strata.llm.workers import ship_library
 from strata.operators.graph import connected_components
@@ -196,7 +197,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         ends = some.select(F.col("a").alias("node")).union(some.select("b")).distinct()
         # Stored, so that its size is known: if it is small, the texts are filtered without a shuffle.
         chosen = stored(classes.join(ends, "node").select("node", F.col("first.doc_id").alias("first_id"), "first.text_hash"), "chosen")
-        bodies = texts.join(chosen, "text_hash").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["node"])
+        bodies = likely_members(texts, chosen, "text_hash").join(chosen, "text_hash").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["node"])
         bodies = stored(bodies.select("node", "text"), "compared-texts")
         joined = some.select("a", "b").join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         return stored(joined.mapInArrow(_similar(percent), "a long, b long"), "links")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from strata.session import materialize
 
+EDGES_PER_TASK = 200_000
+
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Connected components of the undirected graph whose edges join ``a`` and ``b``.
@@ -25,21 +27,24 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     Edges with a NULL end are ignored; loops make a component of one.
     """
     known = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna()
-    nodes = known.select("u").union(known.select("v")).distinct()
-    oriented = known.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u != v").distinct()
-    oriented, before = materialize(oriented), None
-    while True:
-        both = oriented.union(oriented.select("v", "u").toDF("u", "v"))
+    nodes = known.select(F.explode(F.array("u", "v")).alias("u")).distinct()
+    oriented = materialize(known.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u != v").distinct())
+
+    def state() -> tuple:
+        return tuple(oriented.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    before, now = None, state()
+    # Unchanged edges are stars; equal counts and hash sums tell that nothing moved.
+    while now != before:
+        # A round over few edges takes few tasks, however many partitions a shuffle has.
+        few = oriented.coalesce(1 + now[0] // EDGES_PER_TASK)
+        both = few.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         smallest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
         hung = both.join(smallest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         smallest = hung.groupBy("u").agg(F.min("v").alias("m"))
-        moved = hung.join(smallest, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        oriented = materialize(moved.union(smallest.toDF("u", "v")).distinct())
-        # Unchanged edges are stars; equal counts and hash sums tell that nothing moved.
-        state = oriented.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+        moved = hung.join(smallest, "u").select(F.inline(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))))
+        oriented = materialize(moved.filter("u != v").distinct())
+        before, now = now, state()
     stars = oriented.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node")
     return nodes.withColumnRenamed("u", "node").join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 

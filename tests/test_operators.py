@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import keys
 from strata.operators.dedup import keep_best
-from strata.operators.graph import bipartite_components, bipartite_hops
+from strata.operators.graph import bipartite_components, bipartite_hops, connected_components
 from strata.operators.keys import assign_dense_keys, assign_keys_to_wide_rows
 from strata.operators.quality import check_predicate, check_unique
 from strata.plans import gold, questions, silver
@@ -166,3 +166,29 @@ def test_hops_match_breadth_first_search(spark):
                     dist[m] = dist[n] + 1
                     queue.append(m)
     assert got == dist
+
+
+def test_components_of_few_edges_take_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    tracker, group = spark.sparkContext.statusTracker(), "components-of-few-edges"
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        spark.sparkContext.setJobGroup(group, group)
+        found = connected_components(spark.range(40).select("id", (F.col("id") + 1).alias("next")), "id", "next")
+        stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+        assert sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s))) < 400
+        assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i in range(41)}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("edges_per_task", [3, 1000])
+def test_components_do_not_depend_on_the_number_of_tasks(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr("strata.operators.graph.EDGES_PER_TASK", edges_per_task)
+    edges = [(i, i + 1) for i in range(10)] + [(20, 22), (22, 21), (21, 20), (30, 30), (30, None)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
+    assert got == {i: 0 for i in range(11)} | {20: 20, 21: 20, 22: 20, 30: 30}
