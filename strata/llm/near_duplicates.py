@@ -212,8 +212,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     links = tried = pairs.select("a", "b").filter("false")
     groups, left_per_group = links.toDF("node", "component"), 4
+    # Groups only grow, so a pair that a round leaves out stays out.
+    still_open = pairs.filter("possible").select("a", "b", "alike")
     while True:
-        rest = stored(crossing(pairs.filter("possible"), groups).join(tried, ["a", "b"], "left_anti"), "open-pairs")
+        rest = stored(crossing(still_open, groups).join(tried, ["a", "b"], "left_anti"), "open-pairs")
+        still_open = rest.select("a", "b", "alike")
         first_is_later = F.struct(F.xxhash64("group_a"), "group_a") > F.struct(F.xxhash64("group_b"), "group_b")
         picked = rest.groupBy(F.when(first_is_later, F.col("group_a")).otherwise(F.col("group_b")).alias("group")).agg(
             F.max_by(F.struct("a", "b"), F.struct("alike", "a", "b")).alias("pair"))
@@ -230,8 +233,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     ends_of = pairs.select(F.col("a").alias("node"), "alike").union(pairs.select("b", "alike"))
     central = stored(ends_of.groupBy("node").agg(F.sum(F.greatest(F.col("alike") - max(2 * percent - 100, 0), F.lit(0.0))).alias("weight")), "central")
+    apart = pairs
     while True:
-        apart = stored(crossing(pairs, groups).select("a", "b", "group_a", "group_b"), "apart")
+        apart = stored(crossing(apart.select("a", "b"), groups).select("a", "b", "group_a", "group_b"), "apart")
         hubs = groups.join(central, "node").groupBy("component").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("hub"))
         linked = links.union(links.select("b", "a")).toDF("node", "other").join(central.toDF("other", "weight"), "other")
         beside = linked.groupBy("node").agg(F.max_by("other", F.struct("weight", -F.col("other"))).alias("hub"))
